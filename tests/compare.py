@@ -27,10 +27,14 @@ def _norm(v):
         return None
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
         return pd.Timestamp(v)
-    if isinstance(v, float):
-        if math.isnan(v):
+    if isinstance(v, pd.Timestamp):
+        return v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, float)):
+        if isinstance(v, float) and math.isnan(v):
             return None
-        return round(v, 9)
+        return round(float(v), 9)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())

@@ -54,31 +54,35 @@ def unfence(content: Column) -> Column:
     return F.when(s.startswith(FENCE), inner).otherwise(s)
 
 
-def reply_confidence(value: Column) -> tuple[Column, Column]:
-    """Confidence of a reply object and whether it is usable.
+def confidence_value(value: Column) -> Column:
+    """The ``confidence`` member of a reply object, as a variant (NULL when absent)."""
+    return F.variant_get(value, "$.confidence", "variant")
+
+
+def reply_confidence(c: Column) -> Column:
+    """Numeric confidence from the variant ``c``, NULL when it is unusable.
 
     Absent, null, empty string and false give 0; true gives 1; numbers keep
     their value; a string holding a finite decimal gives its value. Any other
     string, an object or an array is unusable.
     """
-    c = F.variant_get(value, "$.confidence", "variant")
     kind = variant_type(c)
     as_text = F.try_variant_get(c, "$", "string")
     stripped = strip_ws(as_text)
     numeric_kinds = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT"]
-    conf = (
+    return (
         F.when(c.isNull() | (kind == "VOID"), F.lit(0.0))
         .when(kind == "BOOLEAN", F.when(F.try_variant_get(c, "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
         .when(kind.isin(numeric_kinds), F.try_variant_get(c, "$", "double"))
         .when((kind == "STRING") & (as_text == ""), F.lit(0.0))
         .when((kind == "STRING") & stripped.rlike(DECIMAL_PATTERN), stripped.cast("double"))
     )
-    return conf, conf.isNotNull()
 
 
 __all__ = [
     "DECIMAL_PATTERN",
     "WHITESPACE",
+    "confidence_value",
     "first_choice_content",
     "lone_json_value",
     "reply_confidence",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ticketflow.functions.replies import (
     first_choice_content,
     lone_json_value,
+    confidence_value,
     reply_confidence,
     unfence,
     usage_tokens,
@@ -32,14 +33,15 @@ def unpack_completions(completions: DataFrame, body_col: str = "body") -> DataFr
     ``content`` is NULL when the body is not one JSON object with a string
     content in a non-empty ``choices``; token counts are 0 when absent.
     """
-    return _unpacked(completions, body_col).select("call_id", "content", "prompt_tokens", "completion_tokens")
+    return (
+        _unpacked(completions.where(F.col(body_col).isNotNull()), body_col)
+        .select("call_id", "content", "prompt_tokens", "completion_tokens")
+    )
 
 
 def _unpacked(completions: DataFrame, body_col: str = "body") -> DataFrame:
-    body = lone_json_value(F.col(body_col))
     return (
-        completions.where(F.col(body_col).isNotNull())
-        .withColumn("_body", body)
+        completions.withColumn("_body", lone_json_value(F.col(body_col)))
         .withColumns(
             {
                 "content": first_choice_content(F.col("_body")),
@@ -51,28 +53,35 @@ def _unpacked(completions: DataFrame, body_col: str = "body") -> DataFrame:
     )
 
 
-def parse_completions(completions: DataFrame, body_col: str = "body") -> DataFrame:
-    """Every non-NULL-body call with its parse outcome and all call columns.
+def with_replies(completions: DataFrame, body_col: str = "body") -> DataFrame:
+    """Every call row with its parse outcome.
 
-    Adds ``parsed``, ``reason`` (NULL when parsed), the five prediction
-    fields (NULL unless parsed) and the token counts.
+    Adds ``content``, the token counts, ``parsed``, ``reason`` (NULL when
+    parsed; ``call_failed`` for a NULL body) and the five prediction fields
+    (NULL unless parsed). Each stage is its own projection, so each JSON text
+    is parsed once per row and the generated code stays small.
     """
-    unpacked = _unpacked(completions, body_col)
-    reply = lone_json_value(unfence(F.col("content")))
-    with_reply = unpacked.withColumn("_reply", reply).withColumn("_is_obj", variant_type(F.col("_reply")) == "OBJECT")
-    conf, conf_ok = reply_confidence(F.col("_reply"))
-    parsed = F.coalesce(F.col("_is_obj") & conf_ok, F.lit(False))
+    staged = (
+        _unpacked(completions, body_col)
+        .withColumn("_text", unfence(F.col("content")))
+        .withColumn("_reply", lone_json_value(F.col("_text")))
+        .withColumn("_is_obj", F.coalesce(variant_type(F.col("_reply")) == "OBJECT", F.lit(False)))
+        .withColumn("_cv", confidence_value(F.col("_reply")))
+        .withColumn("_conf", reply_confidence(F.col("_cv")))
+    )
+    parsed = F.col(body_col).isNotNull() & F.col("_is_obj") & F.col("_conf").isNotNull()
     reason = (
-        F.when(F.col("content").isNull(), F.lit("bad_body"))
-        .when(F.col("_is_obj") & ~conf_ok, F.lit("bad_confidence"))
-        .when(~F.coalesce(F.col("_is_obj"), F.lit(False)), F.lit("bad_content"))
+        F.when(F.col(body_col).isNull(), F.lit("call_failed"))
+        .when(F.col("content").isNull(), F.lit("bad_body"))
+        .when(F.col("_is_obj") & F.col("_conf").isNull(), F.lit("bad_confidence"))
+        .when(~F.col("_is_obj"), F.lit("bad_content"))
     )
 
     def field(name: str):
         return F.when(F.col("parsed"), F.try_variant_get(F.col("_reply"), f"$.{name}", "string"))
 
     return (
-        with_reply.withColumns({"parsed": parsed, "reason": reason, "_conf": conf})
+        staged.withColumns({"parsed": parsed, "reason": reason})
         .withColumns(
             {
                 "pred_category": field("category"),
@@ -82,10 +91,15 @@ def parse_completions(completions: DataFrame, body_col: str = "body") -> DataFra
                 "confidence": F.when(F.col("parsed"), F.col("_conf")),
             }
         )
-        .drop("_reply", "_is_obj", "_conf")
+        .drop("_text", "_reply", "_is_obj", "_cv", "_conf")
     )
 
 
+def parse_completions(completions: DataFrame, body_col: str = "body") -> DataFrame:
+    """Calls with a non-NULL body and their parse outcome (see ``with_replies``)."""
+    return with_replies(completions.where(F.col(body_col).isNotNull()), body_col)
+
+
 def parse_predictions(completions: DataFrame, body_col: str = "body") -> DataFrame:
     """Category, priority, sentiment, confidence and draft response per call.
 
@@ -114,27 +128,22 @@ def quarantine_bad_completions(completions: DataFrame) -> DataFrame:
     choice), ``bad_confidence`` (a valid object with an unusable confidence)
     or ``bad_content`` (anything else).
     """
-    failed = completions.where(F.col("body").isNull()).select(
-        "call_id", "ticket_id", "provider", "model", "variant", F.lit("call_failed").alias("reason"), "error"
-    )
-    unusable = (
-        parse_completions(completions)
+    return (
+        with_replies(completions)
         .where(~F.col("parsed"))
         .select("call_id", "ticket_id", "provider", "model", "variant", "reason", "error")
     )
-    return failed.unionByName(unusable)
 
 
 def call_error_summary(completions: DataFrame) -> DataFrame:
     """Per experiment: calls, failures, unusable responses, retries and latency."""
-    outcome = F.when(F.col("body").isNull(), F.lit("failed")).when(~_parsed_flag(), F.lit("unparsed"))
     return (
-        completions.withColumn("_outcome", outcome)
+        with_replies(completions)
         .groupBy(*EXPERIMENT)
         .agg(
             F.count(F.lit(1)).alias("calls"),
-            F.count_if(F.col("_outcome") == "failed").alias("failed"),
-            F.count_if(F.col("_outcome") == "unparsed").alias("unparsed"),
+            F.count_if(F.col("reason") == "call_failed").alias("failed"),
+            F.count_if(F.col("body").isNotNull() & ~F.col("parsed")).alias("unparsed"),
             F.count_if(F.col("attempts") > 1).alias("retried"),
             F.max("attempts").cast("int").alias("max_attempts"),
             F.avg(F.col("latency_ms").cast("double")).alias("avg_latency_ms"),
@@ -142,19 +151,6 @@ def call_error_summary(completions: DataFrame) -> DataFrame:
     )
 
 
-def _parsed_flag():
-    """Parse outcome of the current row's body as a boolean column."""
-    body = lone_json_value(F.col("body"))
-    reply = lone_json_value(unfence(first_choice_content(body)))
-    _, conf_ok = reply_confidence(reply)
-    return F.coalesce((variant_type(reply) == "OBJECT") & conf_ok, F.lit(False))
-
-
-def with_parse_flag(completions: DataFrame) -> DataFrame:
-    """All call rows with ``parsed`` (false for failed calls too)."""
-    return completions.withColumn("parsed", F.col("body").isNotNull() & _parsed_flag())
-
-
 def failed_call_backlog(completions: DataFrame, results: DataFrame, tickets: DataFrame) -> DataFrame:
     """Ticket and experiment pairs whose every call failed and that have no result.
 
@@ -165,7 +161,7 @@ def failed_call_backlog(completions: DataFrame, results: DataFrame, tickets: Dat
     error = F.when(F.col("body").isNull(), F.col("error"))
     latest = F.struct("requested_at", "call_id", error.alias("err"))
     groups = (
-        with_parse_flag(completions)
+        with_replies(completions)
         .groupBy(*RESULT_KEY)
         .agg(
             F.count(F.lit(1)).alias("failed_calls"),

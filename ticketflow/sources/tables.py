@@ -17,6 +17,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketflow import schemas
@@ -83,28 +84,66 @@ def new_load_id() -> str:
 def append_to_store(df: DataFrame, store: str, name: str, load_id: str) -> None:
     """Append ``df`` to store table ``name`` as load ``load_id``.
 
-    The rows land in their own partition folder and the write replaces only
-    that partition, so repeating an append with the same load id (a retried
-    job, a replayed micro-batch) leaves one copy.
+    The rows land in their own ``load_id`` partition and the write replaces
+    only that partition (dynamic partition overwrite), so repeating an append
+    with the same load id (a retried job, a replayed micro-batch) leaves one
+    copy and never touches other loads.
     """
-    schema = schemas.STORE_SCHEMAS.get(name)
-    out = df.select(*[f.name for f in schema.fields]) if schema else df
     (
-        out.write.mode("overwrite")
+        _with_load(df, name, load_id)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .parquet(f"{store}/{name}/{LOAD_COLUMN}={load_id}")
+        .partitionBy(LOAD_COLUMN)
+        .parquet(f"{store}/{name}")
     )
 
 
-def replace_table(df: DataFrame, store: str, name: str) -> None:
-    """Write ``df`` as the whole of store table ``name``.
+def replace_table(df: DataFrame, store: str, name: str, load_id: str = "base") -> None:
+    """Write ``df`` as the whole of store table ``name``, dropping every earlier load.
 
-    The caller must not be reading the same path: Parquet has no in-place
+    The caller must not be reading the same table: Parquet has no in-place
     update, and overwriting a path that is also the source empties it.
     """
+    (
+        _with_load(df, name, load_id)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(LOAD_COLUMN)
+        .parquet(f"{store}/{name}")
+    )
+
+
+def _with_load(df: DataFrame, name: str, load_id: str) -> DataFrame:
     schema = schemas.STORE_SCHEMAS.get(name)
     out = df.select(*[f.name for f in schema.fields]) if schema else df
-    out.write.mode("overwrite").parquet(f"{store}/{name}/{LOAD_COLUMN}=base")
+    return out.withColumn(LOAD_COLUMN, F.lit(load_id))
+
+
+def current_generation(spark: SparkSession, store: str) -> str:
+    """The store's generation: it changes whenever the tickets are replaced.
+
+    Stream checkpoints live under the generation, so a replace starts every
+    stream afresh without deleting the old checkpoints.
+    """
+    path = f"{store}/_generation"
+    if not path_exists(spark, path):
+        return "g0"
+    rows = spark.read.parquet(path).select("generation").take(1)
+    return rows[0][0] if rows else "g0"
+
+
+def new_generation(spark: SparkSession, store: str) -> str:
+    """Start a new store generation and return its id."""
+    gen = "g" + new_load_id()
+    spark.createDataFrame([(gen,)], "generation string").coalesce(1).write.mode("overwrite").parquet(
+        f"{store}/_generation"
+    )
+    return gen
+
+
+def checkpoint_location(spark: SparkSession, store: str, query_name: str) -> str:
+    """Where stream ``query_name`` over ``store`` keeps its checkpoint."""
+    return f"{store}/_checkpoints/{current_generation(spark, store)}/{query_name}"
 
 
 def setup_store(spark: SparkSession, store: str) -> DataFrame:
@@ -116,8 +155,7 @@ def setup_store(spark: SparkSession, store: str) -> DataFrame:
     """
     for name in ("tickets", "triage_results"):
         if table_path(spark, store, name) is None:
-            empty = spark.createDataFrame([], schemas.STORE_SCHEMAS[name])
-            empty.write.mode("errorifexists").parquet(f"{store}/{name}/{LOAD_COLUMN}=base")
+            replace_table(spark.createDataFrame([], schemas.STORE_SCHEMAS[name]), store, name)
     rows = []
     for name in ("tickets", "triage_results"):
         for pos, field in enumerate(read_table(spark, store, name).schema.fields, start=1):
