@@ -76,6 +76,24 @@ def read_results(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "triage_results", schemas.TRIAGE_RESULTS)
 
 
+def read_store_table_without(spark: SparkSession, store: str, name: str, load_id: str) -> DataFrame:
+    """Store table ``name`` without the rows of load ``load_id``.
+
+    Used when a load is (re)written: its own earlier copy must not count as
+    already stored. The excluded partition is pruned, never scanned.
+    """
+    schema = schemas.STORE_SCHEMAS[name]
+    path = table_path(spark, store, name)
+    if path is None or path.endswith(".parquet"):
+        return read_table(spark, store, name, schema)
+    with_load = T.StructType(schema.fields + [T.StructField(LOAD_COLUMN, T.StringType())])
+    try:
+        df = spark.read.schema(with_load).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return df.where(F.col(LOAD_COLUMN) != load_id).select(*[f.name for f in schema.fields])
+
+
 def new_load_id() -> str:
     """A fresh, unique load id for one append."""
     return uuid.uuid4().hex
