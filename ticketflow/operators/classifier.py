@@ -15,7 +15,7 @@ from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokeni
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 16
 
 
 def fit_text_classifier(train: DataFrame, text_col: str = "text", label_col: str = "true_category",

@@ -22,6 +22,7 @@ from ticketflow.functions.replies import (
     variant_type,
 )
 from ticketflow.operators.evaluation import DEFAULT_THRESHOLD
+from ticketflow.operators.parallelism import spread
 from ticketflow.schemas import EXPERIMENT, RESULT_KEY
 
 PREDICTION_COLUMNS = ("pred_category", "pred_priority", "pred_sentiment", "draft_response", "confidence")
@@ -34,7 +35,7 @@ def unpack_completions(completions: DataFrame, body_col: str = "body") -> DataFr
     content in a non-empty ``choices``; token counts are 0 when absent.
     """
     return (
-        _unpacked(completions.where(F.col(body_col).isNotNull()), body_col)
+        _unpacked(spread(completions.where(F.col(body_col).isNotNull())), body_col)
         .select("call_id", "content", "prompt_tokens", "completion_tokens")
     )
 
@@ -62,7 +63,7 @@ def with_replies(completions: DataFrame, body_col: str = "body") -> DataFrame:
     is parsed once per row and the generated code stays small.
     """
     staged = (
-        _unpacked(completions, body_col)
+        _unpacked(spread(completions), body_col)
         .withColumn("_text", unfence(F.col("content")))
         .withColumn("_reply", lone_json_value(F.col("_text")))
         .withColumn("_is_obj", F.coalesce(variant_type(F.col("_reply")) == "OBJECT", F.lit(False)))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketflow.functions.text import contains_token, replace_token_literally, strip_ws
+from ticketflow.operators.parallelism import spread
 from ticketflow.schemas import CLEAN_TICKET_COLUMNS, PRODUCT_PLACEHOLDER, RAW_REQUIRED_COLUMNS
 
 
@@ -30,7 +31,7 @@ def fill_placeholders(
     NULL description stays NULL. Returns ``keep`` columns plus ``text``.
     """
     text = strip_ws(replace_token_literally(text_col, value_col, token))
-    return raw.select(*[c for c in keep if c in raw.columns], text.alias("text"))
+    return spread(raw).select(*[c for c in keep if c in raw.columns], text.alias("text"))
 
 
 def normalize_tickets(raw: DataFrame, token: str = PRODUCT_PLACEHOLDER) -> DataFrame:
@@ -41,7 +42,7 @@ def normalize_tickets(raw: DataFrame, token: str = PRODUCT_PLACEHOLDER) -> DataF
     ``NA`` stay text.
     """
     desc, product, category, priority, channel = RAW_REQUIRED_COLUMNS
-    return raw.select(
+    return spread(raw).select(
         strip_ws(replace_token_literally(desc, product, token)).alias("text"),
         strip_ws(category).alias("true_category"),
         strip_ws(priority).alias("true_priority"),
@@ -99,7 +100,7 @@ def raw_quality_profile(raw: DataFrame, token: str = PRODUCT_PLACEHOLDER) -> Dat
             F.count_if((stripped != "") & (stripped != F.col(c))).alias(f"{c}__padded"),
             F.count_if(F.coalesce(contains_token(c, token), F.lit(False))).alias(f"{c}__with_placeholder"),
         ]
-    wide = raw.agg(*aggs)
+    wide = spread(raw).agg(*aggs)
     per_column = [
         F.struct(
             F.lit(c).alias("column_name"),

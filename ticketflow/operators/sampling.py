@@ -9,12 +9,11 @@ per-stratum counts are only approximate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketflow.operators.ingest import category_counts
 from ticketflow.operators.ordering import add_positions, seeded_hash
-from ticketflow.schemas import CLEAN_TICKET_COLUMNS
 
 SAMPLE_SALT = "sample"
 SHUFFLE_SALT = "shuffle"
@@ -51,36 +50,63 @@ def check_strata(clean: DataFrame, size: int, by: str = "true_category") -> int:
     return per
 
 
+# Above this many rows per stratum the exact draw ranks hash buckets instead of
+# relying on Spark's per-partition group limit (its default threshold).
+GROUP_LIMIT_MAX = 1000
+
+
 def stratified_sample(
-    clean: DataFrame, size: int = 200, seed: int = 42, by: str = "true_category", validate: bool = True
+    clean: DataFrame,
+    size: int = 200,
+    seed: int = 42,
+    by: str = "true_category",
+    validate: bool = True,
+    materialize: bool = True,
 ) -> DataFrame:
     """Exactly ``size / k`` distinct rows from each of the ``k`` strata.
 
     Rows with the smallest seeded hash in each stratum are kept. A size of 0
     or less returns every row. With ``validate`` the strata are checked first
-    (one small aggregate job) and a clear error is raised when the draw is
-    impossible.
+    and a clear error is raised when the draw is impossible. With
+    ``materialize`` the input is checkpointed once, so the check and the draw
+    do not each recompute it.
+
+    For up to ``GROUP_LIMIT_MAX`` rows per stratum the draw is
+    ``row_number() <= n`` over the stratum, which Spark plans as a
+    per-partition top-n before the shuffle: each input partition sends at
+    most ``n`` rows per stratum, however large the stratum. Larger draws rank
+    hash buckets (``add_positions``).
     """
     cols = list(clean.columns)
     if size <= 0:
         return clean
+    if materialize:
+        clean = clean.checkpoint()
     if validate:
         per = check_strata(clean, size, by)
     else:
         k = clean.select(by).distinct().count()
         per = size // max(k, 1)
     hashed = clean.withColumn("_h", seeded_hash(seed, SAMPLE_SALT, cols))
+    if per <= GROUP_LIMIT_MAX:
+        order = Window.partitionBy(by).orderBy(F.col("_h"), *[F.col(c) for c in cols])
+        return hashed.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per).select(*cols)
     chosen = add_positions(hashed, "_h", tie_cols=cols, group_cols=[by], out="_rank", keep_first=per)
     return chosen.select(*cols)
 
 
-def seeded_shuffle(df: DataFrame, seed: int = 42, start: int = 1, out: str = "position") -> DataFrame:
+def seeded_shuffle(
+    df: DataFrame, seed: int = 42, start: int = 1, out: str = "position", materialize: bool = True
+) -> DataFrame:
     """Number the rows ``start..start+n-1`` in a seeded random order.
 
     The same seed gives every row the same position whatever the partitioning
-    or input order.
+    or input order. Positions need two passes (bucket counts, then ranks);
+    with ``materialize`` the input is checkpointed so it is computed once.
     """
     cols = list(df.columns)
+    if materialize:
+        df = df.checkpoint()
     hashed = df.withColumn("_h", seeded_hash(seed, SHUFFLE_SALT, cols))
     ranked = add_positions(hashed, "_h", tie_cols=cols, out=out, start=start)
     return ranked.select(F.col(out).cast("bigint").alias(out), *cols)
@@ -92,13 +118,7 @@ def next_ticket_id(tickets: DataFrame) -> int:
     return 1 if top is None else int(top) + 1
 
 
-def assign_ids(df: DataFrame, seed: int = 42, start: int = 1) -> DataFrame:
+def assign_ids(df: DataFrame, seed: int = 42, start: int = 1, materialize: bool = True) -> DataFrame:
     """Dense ids ``start..start+n-1`` in the order of ``seeded_shuffle``."""
-    shuffled = seeded_shuffle(df, seed=seed, start=start, out="id")
+    shuffled = seeded_shuffle(df, seed=seed, start=start, out="id", materialize=materialize)
     return shuffled.select("id", *[c for c in df.columns])
-
-
-def sample_tickets(clean: DataFrame, size: int = 200, seed: int = 42, start: int = 1) -> DataFrame:
-    """The ingest draw: an exact stratified sample numbered in shuffled order."""
-    sample = stratified_sample(clean.select(*CLEAN_TICKET_COLUMNS), size=size, seed=seed)
-    return assign_ids(sample, seed=seed, start=start)
