@@ -18,7 +18,7 @@ CHECKED = [
     "join_labels", "score_predictions", "estimate_cost", "variant_summary", "category_accuracy",
     "prediction_distribution", "confusion_rows", "prediction_share", "pivot_variants", "variant_delta",
     "majority_baseline", "flag_escalations", "escalation_queue", "threshold_sweep", "confidence_calibration",
-    "cost_by_day", "paired_variant_delta",
+    "cost_by_day", "paired_variant_delta", "priority_confusion_rows", "sentiment_distribution",
 ]
 
 

@@ -169,6 +169,32 @@ def confusion_rows(joined: DataFrame) -> DataFrame:
     return _ranked_counts(joined, keys, [*EXPERIMENT, "true_category"])
 
 
+def priority_confusion_rows(joined: DataFrame) -> DataFrame:
+    """Long-form priority confusion: results per experiment, true and predicted priority.
+
+    Rows with a NULL predicted priority are left out; a NULL true priority is
+    its own group. Ranked within the true priority by count, then label.
+    """
+    counts = (
+        joined.where(F.col("pred_priority").isNotNull())
+        .groupBy(*EXPERIMENT, "true_priority", "pred_priority")
+        .agg(F.count(F.lit(1)).alias("tickets"))
+    )
+    order = Window.partitionBy(*EXPERIMENT, "true_priority").orderBy(F.desc("tickets"), F.asc("pred_priority"))
+    return counts.withColumn("rank", F.row_number().over(order))
+
+
+def sentiment_distribution(joined: DataFrame) -> DataFrame:
+    """Predicted sentiment per experiment: count and share of non-NULL answers."""
+    counts = (
+        joined.where(F.col("pred_sentiment").isNotNull())
+        .groupBy(*EXPERIMENT, "pred_sentiment")
+        .agg(F.count(F.lit(1)).alias("tickets"))
+    )
+    total = F.sum("tickets").over(Window.partitionBy(*EXPERIMENT))
+    return counts.withColumn("share", F.col("tickets") / total)
+
+
 def prediction_share(distribution: DataFrame) -> DataFrame:
     """Each predicted label's share of its experiment's non-NULL predictions."""
     total = F.sum("tickets").over(Window.partitionBy(*EXPERIMENT))

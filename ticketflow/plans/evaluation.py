@@ -54,6 +54,14 @@ def confusion_rows(spark: SparkSession, folder: str) -> DataFrame:
     return ev.confusion_rows(join_labels(spark, folder))
 
 
+def priority_confusion_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return ev.priority_confusion_rows(join_labels(spark, folder))
+
+
+def sentiment_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return ev.sentiment_distribution(join_labels(spark, folder))
+
+
 def prediction_share(spark: SparkSession, folder: str) -> DataFrame:
     return ev.prediction_share(prediction_distribution(spark, folder))
 
@@ -179,6 +187,23 @@ WHERE pred_category IS NOT NULL
 GROUP BY provider, model, variant, true_category, pred_category
 """
 
+PRIORITY_CONFUSION_ROWS_SQL = f"""
+SELECT provider, model, variant, true_priority, pred_priority, count(*) AS tickets,
+       CAST(row_number() OVER (PARTITION BY provider, model, variant, true_priority
+                               ORDER BY count(*) DESC, pred_priority COLLATE "binary") AS INTEGER) AS rank
+FROM ({JOIN_LABELS_SQL}) j
+WHERE pred_priority IS NOT NULL
+GROUP BY provider, model, variant, true_priority, pred_priority
+"""
+
+SENTIMENT_DISTRIBUTION_SQL = f"""
+SELECT provider, model, variant, pred_sentiment, count(*) AS tickets,
+       count(*) / sum(count(*)) OVER (PARTITION BY provider, model, variant) AS share
+FROM ({JOIN_LABELS_SQL}) j
+WHERE pred_sentiment IS NOT NULL
+GROUP BY provider, model, variant, pred_sentiment
+"""
+
 PREDICTION_SHARE_SQL = f"""
 SELECT provider, model, variant, pred_category, tickets,
        tickets / sum(tickets) OVER (PARTITION BY provider, model, variant) AS share
