@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ticketflow.functions.text import WHITESPACE, strip_ws
+from ticketflow.functions.text import strip_ws
 
 # A string confidence is usable when, after stripping, it is a finite decimal
 # number: optional sign, digits with an optional fraction, optional exponent.
@@ -81,7 +81,6 @@ def reply_confidence(c: Column) -> Column:
 
 __all__ = [
     "DECIMAL_PATTERN",
-    "WHITESPACE",
     "confidence_value",
     "first_choice_content",
     "lone_json_value",
