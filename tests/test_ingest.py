@@ -166,3 +166,13 @@ def test_ingest_replace_then_append(spark, sf001, scratch):
     again = pi.ingest_tickets(spark, raw_path, store, f"{scratch}/csv3").collect()
     assert sorted(r["id"] for r in again) == list(range(1, 201))
     assert spark.read.parquet(f"{store}/tickets").count() == 200
+
+
+def test_ingest_refuses_placeholder_residue(spark, sf001, scratch):
+    raw = spark.read.parquet(f"{sf001}/raw_tickets.parquet")
+    # A made-up product name that itself holds the placeholder, on one raw row.
+    first = raw.limit(1).withColumn("product_purchased", F.lit("Pack {product_purchased}")).withColumn(
+        "ticket_description", F.lit("Issue with {product_purchased}"))
+    raw.unionByName(first).write.parquet(f"{scratch}/raw")
+    with pytest.raises(pi.PlaceholderResidueError):
+        pi.ingest_tickets(spark, f"{scratch}/raw", f"{scratch}/store", f"{scratch}/csv")

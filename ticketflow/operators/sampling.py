@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from ticketflow.operators.ingest import category_counts
 from ticketflow.operators.ordering import add_positions, seeded_hash
 
+# The most strata a draw accepts; the stratum counts are collected to the driver.
+MAX_STRATA = 10_000
 SAMPLE_SALT = "sample"
 SHUFFLE_SALT = "shuffle"
 
@@ -30,11 +32,10 @@ def check_strata(clean: DataFrame, size: int, by: str = "true_category") -> int:
     strata, or on a stratum with fewer rows than its share. Only the small
     table of stratum counts reaches the driver.
     """
-    counts = (
-        category_counts(clean.withColumnRenamed(by, "true_category")).collect()
-        if by != "true_category"
-        else category_counts(clean).collect()
-    )
+    strata = clean.withColumnRenamed(by, "true_category") if by != "true_category" else clean
+    counts = category_counts(strata).limit(MAX_STRATA + 1).collect()
+    if len(counts) > MAX_STRATA:
+        raise SamplingError(f"More than {MAX_STRATA} strata in {by!r}; a stratified draw needs a label column.")
     if not counts:
         raise SamplingError("Cannot sample from an empty input.")
     k = len(counts)

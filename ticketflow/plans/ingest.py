@@ -113,9 +113,13 @@ def ingest_tickets(
     written as headed CSV to ``sample_path``. Returns the rows written.
     """
     raw = read_raw_export(spark, raw_path, fmt=raw_format)
-    check_residue(raw)
-    clean = ig.clean_tickets(raw)
-    sample = sm.stratified_sample(clean, size=size, seed=seed)
+    # One pass over the export: normalize, count placeholder residue and dedupe together.
+    groups = ig.clean_with_residue(raw).checkpoint()
+    residue = groups.agg(F.sum("residue")).first()[0] or 0
+    if residue > 0:
+        raise PlaceholderResidueError(f"{residue} cleaned tickets still contain product placeholders")
+    clean = ig.drop_blank_tickets(groups).select(*CLEAN_TICKET_COLUMNS)
+    sample = sm.stratified_sample(clean, size=size, seed=seed, materialize=False)
     start = 1 if replace else sm.next_ticket_id(read_table(spark, store, "tickets"))
     rows = sm.assign_ids(sample.select(*CLEAN_TICKET_COLUMNS), seed=seed, start=start).withColumn(
         "status", F.lit("pending")
