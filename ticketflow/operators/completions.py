@@ -63,7 +63,7 @@ def with_replies(completions: DataFrame, body_col: str = "body") -> DataFrame:
     is parsed once per row and the generated code stays small.
     """
     staged = (
-        _unpacked(spread(completions), body_col)
+        _unpacked(completions, body_col)
         .withColumn("_text", unfence(F.col("content")))
         .withColumn("_reply", lone_json_value(F.col("_text")))
         .withColumn("_is_obj", F.coalesce(variant_type(F.col("_reply")) == "OBJECT", F.lit(False)))
@@ -111,7 +111,7 @@ def _fence_off(df: DataFrame) -> DataFrame:
 
 def parse_completions(completions: DataFrame, body_col: str = "body") -> DataFrame:
     """Calls with a non-NULL body and their parse outcome (see ``with_replies``)."""
-    return with_replies(completions.where(F.col(body_col).isNotNull()), body_col)
+    return with_replies(spread(completions.where(F.col(body_col).isNotNull())), body_col)
 
 
 def parse_predictions(completions: DataFrame, body_col: str = "body") -> DataFrame:
@@ -143,7 +143,7 @@ def quarantine_bad_completions(completions: DataFrame) -> DataFrame:
     or ``bad_content`` (anything else).
     """
     return (
-        with_replies(completions)
+        with_replies(spread(completions))
         .where(~F.col("parsed"))
         .select("call_id", "ticket_id", "provider", "model", "variant", "reason", "error")
     )
@@ -152,7 +152,7 @@ def quarantine_bad_completions(completions: DataFrame) -> DataFrame:
 def call_error_summary(completions: DataFrame) -> DataFrame:
     """Per experiment: calls, failures, unusable responses, retries and latency."""
     return (
-        with_replies(completions)
+        with_replies(spread(completions))
         .groupBy(*EXPERIMENT)
         .agg(
             F.count(F.lit(1)).alias("calls"),
@@ -174,8 +174,14 @@ def failed_call_backlog(completions: DataFrame, results: DataFrame, tickets: Dat
     """
     error = F.when(F.col("body").isNull(), F.col("error"))
     latest = F.struct("requested_at", "call_id", error.alias("err"))
-    groups = (
-        with_replies(completions)
+    ids = tickets.select(F.col("id").alias("ticket_id"))
+    stored = results.select(*RESULT_KEY)
+    # Key-only joins first, so only calls that could still be listed are parsed.
+    open_calls = (
+        spread(completions).join(ids, "ticket_id", "left_semi").join(stored, list(RESULT_KEY), "left_anti")
+    )
+    return (
+        with_replies(open_calls)
         .groupBy(*RESULT_KEY)
         .agg(
             F.count(F.lit(1)).alias("failed_calls"),
@@ -183,12 +189,6 @@ def failed_call_backlog(completions: DataFrame, results: DataFrame, tickets: Dat
             F.max(latest).alias("_last"),
         )
         .where(F.col("_any_ok") == 0)
-    )
-    ids = tickets.select(F.col("id").alias("ticket_id"))
-    stored = results.select(*RESULT_KEY)
-    return (
-        groups.join(ids, "ticket_id", "left_semi")
-        .join(stored, list(RESULT_KEY), "left_anti")
         .select(*RESULT_KEY, "failed_calls", F.col("_last.err").alias("last_error"))
     )
 
@@ -203,11 +203,14 @@ def score_completions(
     latest call wins, ties to the larger call id. ``escalated`` is 1 when the
     confidence is strictly below ``threshold``.
     """
-    parsed = parse_completions(completions).where(F.col("parsed"))
     ids = tickets.select(F.col("id").alias("ticket_id"))
     stored = results.select(*RESULT_KEY)
-    candidates = parsed.join(ids, "ticket_id", "left_semi").join(stored, list(RESULT_KEY), "left_anti")
-    return latest_call_per_key(candidates, threshold)
+    # Key-only joins first: a rerun parses only calls whose key is not yet stored.
+    open_calls = (
+        spread(completions).join(ids, "ticket_id", "left_semi").join(stored, list(RESULT_KEY), "left_anti")
+    )
+    parsed = with_replies(open_calls.where(F.col("body").isNotNull()))
+    return latest_call_per_key(parsed.where(F.col("parsed")), threshold)
 
 
 def latest_call_per_key(parsed: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

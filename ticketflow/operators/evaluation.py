@@ -293,7 +293,9 @@ def paired_variant_delta(latest: DataFrame, tickets: DataFrame) -> DataFrame:
     Uses the latest result per ticket and experiment. A ticket is paired for a
     model when it has both variants; models with no paired ticket are absent.
     """
-    scored = with_scores(join_labels(latest, tickets))
+    scored = with_scores(join_labels(latest, tickets)).select(
+        "provider", "model", "variant", "ticket_id", "pred_category", "category_correct"
+    )
 
     def pick(variant: str, col: str) -> Column:
         return F.max(F.when(F.col("variant") == variant, F.col(col)))

@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` with at least the default parallelism of partitions."""
+    """``df`` with at least the default parallelism of partitions.
+
+    Pass a table scan or a narrow transformation of one (filters,
+    projections): counting its partitions only lists files. On a plan with
+    joins or aggregates, adaptive execution would run those stages to count
+    the partitions, so such inputs should be repartitioned explicitly instead.
+    """
     if df.isStreaming:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
