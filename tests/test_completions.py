@@ -150,6 +150,7 @@ def test_reply_edge_cases(spark):
 
 
 def test_body_edge_cases(spark):
+    # Made-up response bodies for the test.
     bodies = [
         (1, '{"choices": [{"message": {"content": "{}"}}]}'),  # no usage: zero tokens
         (2, '{"choices": [{"message": {"content": "{}"}}], "usage": null}'),

@@ -79,7 +79,7 @@ def failed_call_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return cp.failed_call_backlog(t.completions(), t.results(), t.tickets())
 
 
-# Reference statements of the same results in plain SQL.
+# The same results stated in plain SQL; the tests run these in DuckDB and compare.
 
 EXPAND_VARIANTS_SQL = """
 SELECT t.id, t.text, p.variant, p.template

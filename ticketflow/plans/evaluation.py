@@ -113,7 +113,7 @@ def approx_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return ev.approx_latency_quantiles(Tables(spark, folder).results())
 
 
-# Reference statements of the same results in plain SQL.
+# The same results stated in plain SQL; the tests run these in DuckDB and compare.
 
 JOIN_LABELS_SQL = """
 SELECT t.id AS ticket_id, t.true_category, t.true_priority, r.variant,

@@ -110,7 +110,7 @@ def merged_log(spark: SparkSession, store: str, threshold: float = ev.DEFAULT_TH
     return st.read_results(spark, store)
 
 
-# Reference statements of the same results in plain SQL.
+# The same results stated in plain SQL; the tests run these in DuckDB and compare.
 
 DUPLICATE_RESULTS_SQL = """
 SELECT ticket_id, provider, model, variant, count(*) AS rows, min(id) AS first_id, max(id) AS last_id
