@@ -121,3 +121,8 @@ def test_one_violation_each(spark):
     assert got[("triage_results", "escalated_allowed")] == 1
     assert got[("triage_results", "ticket_exists")] == 1
     assert sum(got.values()) == 6
+
+
+def test_call_error_counts_match_sql(spark, sf001):
+    got = prs.call_error_summary(spark, sf001).drop("unparsed")
+    assert_same(got, sf001, prs.CALL_ERROR_SUMMARY_COUNTS_SQL)

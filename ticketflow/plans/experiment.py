@@ -43,9 +43,16 @@ def select_work(
     ``limit`` keeps the lowest pending ids per variant (None or <= 0: all).
     """
     t = Tables(spark, store)
-    source = tickets if tickets is not None else t.tickets()
+    results = t.results()
+    if tickets is None:
+        source = t.tickets()
+    else:
+        # A given set of tickets (a micro-batch) is small: filter the log to it before the
+        # anti-join instead of shuffling every stored key.
+        source = tickets
+        results = results.join(tickets.select(F.col("id").alias("ticket_id")).distinct(), "ticket_id", "left_semi")
     work = bl.expand_variants(source, t.templates(), variant)
-    pending = bl.pending_work(work, t.results(), provider, model)
+    pending = bl.pending_work(work, results, provider, model)
     batch = bl.next_batch(pending, limit, bl.selected_variants(variant))
     return bl.render_prompts(batch).select("id", "variant", "prompt")
 

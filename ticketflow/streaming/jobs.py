@@ -58,8 +58,13 @@ def score_completions_stream(
         load_id = f"stream-{batch_id}"
         session = batch.sparkSession
         stored = st.read_store_table_without(session, store, "triage_results", load_id)
+        # Only the log rows and tickets of this batch's tickets take part in the joins; the
+        # batch's distinct ids are small enough to broadcast, so the log is filtered, not shuffled.
+        batch_ids = batch.select("ticket_id").distinct()
+        relevant = stored.join(batch_ids, "ticket_id", "left_semi")
         tickets = Tables(session, store).tickets()
-        new_rows = cp.score_completions(batch, stored, tickets, threshold).checkpoint()
+        tickets = tickets.join(batch_ids.withColumnRenamed("ticket_id", "id"), "id", "left_semi")
+        new_rows = cp.score_completions(batch, relevant, tickets, threshold).checkpoint()
         if new_rows.isEmpty():
             return
         rs.check_new_results(new_rows)
