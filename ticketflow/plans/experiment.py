@@ -20,11 +20,10 @@ from ticketflow import schemas
 from ticketflow.operators import backlog as bl
 from ticketflow.operators import completions as cp
 from ticketflow.operators import evaluation as ev
-from ticketflow.operators import results as rs
 from ticketflow.operators.inference import CallSettings, Reply, classify
 from ticketflow.operators.ordering import add_positions
 from ticketflow.plans.inputs import Tables
-from ticketflow.plans.results import store_status_snapshot
+from ticketflow.plans.results import append_results, store_status_snapshot
 from ticketflow.sources import tables as st
 
 ClientFactory = Callable[[], Callable[[str, int], Reply]]
@@ -105,12 +104,10 @@ def store_new_results(
     stored = st.read_store_table_without(spark, store, "triage_results", load_id)
     new_rows = cp.score_completions(calls, stored, t.tickets(), threshold).checkpoint()
     if new_rows.isEmpty():
-        return new_rows.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.TRIAGE_RESULTS])
-    rs.check_new_results(new_rows)
-    numbered = rs.number_new_results(new_rows, rs.next_result_id(stored))
-    st.append_to_store(numbered, store, "triage_results", load_id)
+        return spark.createDataFrame([], schemas.TRIAGE_RESULTS)
+    added = append_results(spark, store, new_rows, load_id, stored)
     store_status_snapshot(spark, store, load_id)
-    return spark.read.parquet(f"{store}/triage_results/{st.LOAD_COLUMN}={load_id}")
+    return added
 
 
 def run_experiment(

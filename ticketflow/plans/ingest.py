@@ -121,24 +121,31 @@ def ingest_tickets(
     clean = ig.drop_blank_tickets(groups).select(*CLEAN_TICKET_COLUMNS)
     sample = sm.stratified_sample(clean, size=size, seed=seed, materialize=False)
     start = 1 if replace else sm.next_ticket_id(read_table(spark, store, "tickets"))
-    rows = sm.assign_ids(sample.select(*CLEAN_TICKET_COLUMNS), seed=seed, start=start).withColumn(
-        "status", F.lit("pending")
-    )
+    numbered = sm.assign_ids(sample.select(*CLEAN_TICKET_COLUMNS), seed=seed, start=start)
+    written = load_tickets(spark, numbered, store, replace)
+    export_sample(written, sample_path)
+    return written
+
+
+def load_tickets(spark: SparkSession, rows: DataFrame, store: str, replace: bool = True) -> DataFrame:
+    """Store numbered ticket rows (``id`` plus the four fields) as pending; return them as written.
 
+    Replace first clears the store's results and calls, whose ticket ids
+    would otherwise point at the new tickets, and starts a new store
+    generation so streams begin afresh; then it overwrites the tickets.
+    Append adds the rows as a new load and keeps everything stored, without
+    comparing them with stored tickets.
+    """
+    pending = rows.select("id", *CLEAN_TICKET_COLUMNS).withColumn("status", F.lit("pending"))
     load_id = new_load_id()
     if replace:
         replace_table(spark.createDataFrame([], TRIAGE_RESULTS), store, "triage_results")
         replace_table(spark.createDataFrame([], COMPLETIONS), store, "completions")
         new_generation(spark, store)
-        replace_table(rows, store, "tickets", load_id=load_id)
+        replace_table(pending, store, "tickets", load_id=load_id)
     else:
-        append_to_store(rows, store, "tickets", load_id)
-
-    written = spark.read.parquet(f"{store}/tickets/load_id={load_id}").select(
-        "id", *CLEAN_TICKET_COLUMNS, "status"
-    )
-    export_sample(written, sample_path)
-    return written
+        append_to_store(pending, store, "tickets", load_id)
+    return spark.read.parquet(f"{store}/tickets/load_id={load_id}").select("id", *CLEAN_TICKET_COLUMNS, "status")
 
 
 def export_sample(tickets: DataFrame, path: str) -> None:

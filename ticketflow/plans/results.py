@@ -90,10 +90,24 @@ def merge_completions(
     load_id = load_id or st.new_load_id()
     if new_rows.isEmpty():
         return new_rows.limit(0)
+    added = append_results(spark, store, new_rows, load_id, results)
+    store_status_snapshot(spark, store, load_id)
+    return added
+
+
+def append_results(
+    spark: SparkSession, store: str, new_rows: DataFrame, load_id: str, stored: DataFrame
+) -> DataFrame:
+    """Append new result rows to the store's log as load ``load_id``; return them as written.
+
+    ``new_rows`` must already exclude stored result keys (``score_completions``
+    does). They are checked against the table rules first, then given result
+    ids after the largest id in ``stored`` and a creation time. Writing the
+    same load again replaces it, so a retried append leaves one copy.
+    """
     rs.check_new_results(new_rows)
-    numbered = rs.number_new_results(new_rows, rs.next_result_id(results))
+    numbered = rs.number_new_results(new_rows, rs.next_result_id(stored))
     st.append_to_store(numbered, store, "triage_results", load_id)
-    store_status_snapshot(spark, store, load_id)
     return spark.read.parquet(f"{store}/triage_results/{st.LOAD_COLUMN}={load_id}")
 
 

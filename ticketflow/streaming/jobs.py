@@ -25,8 +25,8 @@ from ticketflow import schemas
 from ticketflow.operators import backlog as bl
 from ticketflow.operators import completions as cp
 from ticketflow.operators import evaluation as ev
-from ticketflow.operators import results as rs
 from ticketflow.plans.inputs import Tables
+from ticketflow.plans.results import append_results
 from ticketflow.sources import tables as st
 from ticketflow.streaming.sources import read_stream
 
@@ -65,11 +65,8 @@ def score_completions_stream(
         tickets = Tables(session, store).tickets()
         tickets = tickets.join(batch_ids.withColumnRenamed("ticket_id", "id"), "id", "left_semi")
         new_rows = cp.score_completions(batch, relevant, tickets, threshold).checkpoint()
-        if new_rows.isEmpty():
-            return
-        rs.check_new_results(new_rows)
-        numbered = rs.number_new_results(new_rows, rs.next_result_id(stored))
-        st.append_to_store(numbered, store, "triage_results", load_id)
+        if not new_rows.isEmpty():
+            append_results(session, store, new_rows, load_id, stored)
 
     writer = calls.writeStream.foreachBatch(score_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
