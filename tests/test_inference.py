@@ -142,3 +142,12 @@ def test_triage_stream_scores_arriving_tickets(spark, sf0001, scratch):
     assert scored == calls.where(F.col("body").isNotNull()).count()
     run_to_end(triage_stream(spark, store, store, fake_factory, "m", f"{scratch}/ckpt", available_now=True))
     assert Tables(spark, store).completions().count() == 40
+
+
+def test_fail_on_error_raises_after_storing(spark, sf0001, scratch):
+    store = _small_store(spark, sf0001, scratch)
+    with pytest.raises(px.ModelCallError):
+        px.run_experiment(spark, store, fake_factory, "groq", "m", "both", on_error="fail")
+    calls = Tables(spark, store).completions()
+    assert calls.count() == 80
+    assert Tables(spark, store).results().count() == calls.where(F.col("body").isNotNull()).count()

@@ -28,6 +28,10 @@ from ticketflow.sources import tables as st
 
 ClientFactory = Callable[[], Callable[[str, int], Reply]]
 
+
+class ModelCallError(RuntimeError):
+    """Some model calls of a run failed and the run was asked to fail on errors."""
+
 # Request bounds of the scheduled entry point.
 SCHEDULED_PROVIDERS = ("groq", "openai")
 SCHEDULED_VARIANTS = ("zero_shot", "few_shot", "both")
@@ -122,18 +126,27 @@ def run_experiment(
     settings: CallSettings | None = None,
     parallelism: int | None = None,
     tickets: DataFrame | None = None,
+    on_error: str = "keep",
 ) -> DataFrame:
     """Score the pending tickets of one experiment; return the results added.
 
     The provider name is lower-cased. With ``tickets`` only those tickets are
-    considered (the streaming form passes each micro-batch).
+    considered (the streaming form passes each micro-batch). A failed call is
+    stored with its error and its ticket stays pending (``on_error='keep'``);
+    with ``on_error='fail'`` the run raises after storing every call and
+    result, so nothing already paid for is lost.
     """
     provider = provider.lower()
     settings = settings or CallSettings()
     load_id = st.new_load_id()
     prompts = select_work(spark, store, provider, model, variant, limit, tickets)
     calls = call_and_store(prompts, store, client_factory, provider, model, settings, parallelism, load_id)
-    return store_new_results(spark, store, calls, threshold, load_id)
+    added = store_new_results(spark, store, calls, threshold, load_id)
+    if on_error == "fail":
+        failed = calls.where(F.col("error").isNotNull()).select("ticket_id", "variant", "error").take(5)
+        if failed:
+            raise ModelCallError(f"Model calls failed (first {len(failed)} shown): {failed}")
+    return added
 
 
 def drain_backlog(
