@@ -126,3 +126,11 @@ def test_one_violation_each(spark):
 def test_call_error_counts_match_sql(spark, sf001):
     got = prs.call_error_summary(spark, sf001).drop("unparsed")
     assert_same(got, sf001, prs.CALL_ERROR_SUMMARY_COUNTS_SQL)
+
+
+def test_missing_template_is_an_error(spark, sf0001):
+    t = spark.read.parquet(f"{sf0001}/tickets.parquet")
+    only_zero = spark.read.parquet(f"{sf0001}/prompt_templates.parquet").where("variant = 'zero_shot'")
+    with pytest.raises(ValueError):
+        bl.expand_variants(t, only_zero, "both")
+    assert bl.expand_variants(t, only_zero, "zero_shot").count() == t.count()

@@ -176,3 +176,16 @@ def test_ingest_refuses_placeholder_residue(spark, sf001, scratch):
     raw.unionByName(first).write.parquet(f"{scratch}/raw")
     with pytest.raises(pi.PlaceholderResidueError):
         pi.ingest_tickets(spark, f"{scratch}/raw", f"{scratch}/store", f"{scratch}/csv")
+
+
+def test_large_draws_rank_hash_buckets_exactly(spark, sf001, monkeypatch):
+    # Force the bucket-ranking path that draws above the group-limit threshold use.
+    monkeypatch.setattr(sm, "GROUP_LIMIT_MAX", 10)
+    clean = pi.dedupe_tickets(spark, sf001)
+    a = sorted(tuple(r) for r in sm.stratified_sample(clean.repartition(2), size=500, seed=3).collect())
+    b = sorted(tuple(r) for r in sm.stratified_sample(clean.repartition(9), size=500, seed=3).collect())
+    assert a == b and len(set(a)) == 500
+    assert set(Counter(r[1] for r in a).values()) == {100}
+    monkeypatch.setattr(sm, "GROUP_LIMIT_MAX", 1000)
+    c = sorted(tuple(r) for r in sm.stratified_sample(clean, size=500, seed=3).collect())
+    assert c == a

@@ -35,13 +35,17 @@ def expand_variants(tickets: DataFrame, templates: DataFrame, variant: str | Seq
     Each ticket is exploded into the selected variant names (a narrow step),
     then equi-joined to the template table, which is broadcast: it holds one
     row per variant and is filtered to the selected ones, so its size is
-    bounded by ``MAX_TEMPLATES`` rows.
+    bounded by ``MAX_TEMPLATES`` rows. A selected variant without a template
+    is an error rather than silently missing work.
     """
     names = selected_variants(variant)
     if len(names) > MAX_TEMPLATES:
         raise ValueError(f"At most {MAX_TEMPLATES} variants per run, got {len(names)}.")
-    work = tickets.select("id", "text", F.explode(F.array(*[F.lit(v) for v in names])).alias("variant"))
     chosen = templates.where(F.col("variant").isin(names)).select("variant", "template")
+    found = {r[0] for r in chosen.select("variant").take(len(names) + 1)}
+    if found != set(names):
+        raise ValueError(f"No prompt template for variant(s): {sorted(set(names) - found)}")
+    work = tickets.select("id", "text", F.explode(F.array(*[F.lit(v) for v in names])).alias("variant"))
     return work.join(F.broadcast(chosen), "variant", "inner").select("id", "text", "variant", "template")
 
 
@@ -93,6 +97,8 @@ def next_batch(pending: DataFrame, limit: int | None = None, variants: Sequence[
     names = variants
     if names is None:
         names = [r[0] for r in pending.select("variant").distinct().collect()]
+    if not names:
+        return pending.limit(0)
     parts = [pending.where(F.col("variant") == v).orderBy("id").limit(int(limit)) for v in names]
     out = parts[0]
     for p in parts[1:]:
@@ -110,19 +116,21 @@ def completed_tickets(results: DataFrame, n_variants: int = 2) -> DataFrame:
     )
 
 
-def mark_processed(tickets: DataFrame, results: DataFrame, n_variants: int = 2) -> DataFrame:
-    """Refreshed ``id, status``: processed once complete, never back to pending."""
+def refresh_status(tickets: DataFrame, results: DataFrame, n_variants: int = 2) -> DataFrame:
+    """All ticket columns with the refreshed status, for writing a new version.
+
+    ``processed`` once the ticket is in ``completed_tickets``; otherwise the
+    stored status, so a processed ticket never goes back to pending.
+    """
     done = completed_tickets(results, n_variants).select(F.col("ticket_id").alias("_done"))
     joined = tickets.join(done, tickets["id"] == done["_done"], "left")
     status = F.when(F.col("_done").isNotNull(), F.lit("processed")).otherwise(F.col("status"))
-    return joined.select("id", status.alias("status"))
+    return joined.select(*[status.alias("status") if c == "status" else F.col(c) for c in tickets.columns])
 
 
-def refresh_status(tickets: DataFrame, results: DataFrame, n_variants: int = 2) -> DataFrame:
-    """All ticket columns with the refreshed status, for writing a new version."""
-    status = mark_processed(tickets, results, n_variants).withColumnRenamed("status", "_status")
-    joined = tickets.join(status, "id", "inner")
-    return joined.select(*[F.col("_status").alias("status") if c == "status" else F.col(c) for c in tickets.columns])
+def mark_processed(tickets: DataFrame, results: DataFrame, n_variants: int = 2) -> DataFrame:
+    """Refreshed ``id, status``: processed once complete, never back to pending."""
+    return refresh_status(tickets, results, n_variants).select("id", "status")
 
 
 def backlog_by_experiment(tickets: DataFrame, results: DataFrame, ticket_count: int | None = None) -> DataFrame:
