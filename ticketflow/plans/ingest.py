@@ -123,6 +123,10 @@ def ingest_tickets(
     start = 1 if replace else sm.next_ticket_id(read_table(spark, store, "tickets"))
     numbered = sm.assign_ids(sample.select(*CLEAN_TICKET_COLUMNS), seed=seed, start=start)
     written = load_tickets(spark, numbered, store, replace)
+    if size > 0:
+        stored = written.count()
+        if stored != size:
+            raise sm.SamplingError(f"Expected {size} sampled tickets, stored {stored}.")
     export_sample(written, sample_path)
     return written
 
