@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from compare import assert_same
 from ticketflow.operators import ingest as ig
 from ticketflow.operators import sampling as sm
 from ticketflow.plans import ingest as pi
@@ -27,6 +28,18 @@ def py_strip(v):
     return None if v is None else v.strip(WS)
 
 
+SQL_CHECKED = ["read_raw_tickets", "fill_placeholders", "normalize_tickets", "drop_blank_tickets", "dedupe_tickets",
+               "placeholder_residue", "category_counts", "repeated_raw_rows", "conflicting_labels",
+               "raw_quality_profile"]
+
+
+@pytest.mark.parametrize("name", SQL_CHECKED)
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_cleaning_matches_sql(spark, request, which, name):
+    folder = request.getfixturevalue(which)
+    assert_same(getattr(pi, name)(spark, folder), folder, getattr(pi, name.upper() + "_SQL"))
+
+
 def _raw_rows(spark, folder):
     return [r.asDict() for r in spark.read.parquet(f"{folder}/raw_tickets.parquet").collect()]
 

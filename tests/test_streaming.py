@@ -61,11 +61,7 @@ def test_scored_stream_equals_batch_without_duplicates(spark, sf001, scratch):
 
 def test_hourly_counts_and_summary_streams(spark, sf001, scratch):
     sj.run_to_end(sj.results_per_hour_stream(spark, sf001, f"{scratch}/h", f"{scratch}/c1"))
-    hourly = """
-        SELECT time_bucket(INTERVAL 1 HOUR, created_at) AS window_start,
-               coalesce(provider, 'unknown') AS provider, coalesce(model, 'unknown') AS model, variant,
-               count(*) AS results
-        FROM triage_results GROUP BY 1, 2, 3, 4"""
+    hourly = sj.RESULTS_PER_HOUR_SQL
     assert_same(spark.read.parquet(f"{scratch}/h"), sf001, hourly)
     sj.run_to_end(sj.results_per_hour_stream(spark, sf001, f"{scratch}/h", f"{scratch}/c1"))
     assert_same(spark.read.parquet(f"{scratch}/h"), sf001, hourly)
@@ -81,5 +77,6 @@ def test_pending_prompts_stream(spark, sf001, scratch):
     want = bl.render_prompts(bl.pending_work(work, t.results(), "groq", "lm-swift-8b")).select("id", "prompt")
     got = spark.read.parquet(out)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+    assert_same(got, sf001, sj.PENDING_PROMPTS_SQL)
     sj.run_to_end(sj.pending_prompts_stream(spark, sf001, sf001, out, ckpt))
     assert spark.read.parquet(out).count() == got.count()

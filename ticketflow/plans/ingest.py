@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ticketflow.operators import ingest as ig
 from ticketflow.operators import sampling as sm
 from ticketflow.plans.inputs import Tables
-from ticketflow.schemas import CLEAN_TICKET_COLUMNS, COMPLETIONS, TRIAGE_RESULTS
+from ticketflow.functions.text import WHITESPACE_CODE_POINTS
+from ticketflow.schemas import CLEAN_TICKET_COLUMNS, COMPLETIONS, RAW_REQUIRED_COLUMNS, TRIAGE_RESULTS
 from ticketflow.sources.raw import read_raw_tickets as read_raw_export
 from ticketflow.sources.tables import (
     append_to_store,
@@ -168,3 +169,66 @@ def export_sample(tickets: DataFrame, path: str) -> None:
         .option("quoteAll", True)
         .csv(path)
     )
+
+
+# The same results stated in plain SQL; the tests run these in DuckDB and compare. The strip set
+# is spelled as chr() calls of the same code points; backslashes in the product are doubled so
+# the regex rewrite inserts it literally.
+
+_WS = " || ".join(f"chr({c})" for c in WHITESPACE_CODE_POINTS)
+_FILLED = (
+    "trim(regexp_replace(ticket_description, '(?i)\\{product_purchased\\}', "
+    "replace(coalesce(product_purchased, ''), '\\', '\\\\'), 'g'), " + _WS + ")"
+)
+
+READ_RAW_TICKETS_SQL = """
+SELECT ticket_description, product_purchased, ticket_type, ticket_priority, ticket_channel FROM raw_tickets
+"""
+
+FILL_PLACEHOLDERS_SQL = f"""
+SELECT ticket_id, {_FILLED} AS text FROM raw_tickets
+"""
+
+NORMALIZE_TICKETS_SQL = f"""
+SELECT {_FILLED} AS text, trim(ticket_type, {_WS}) AS true_category,
+       trim(ticket_priority, {_WS}) AS true_priority, trim(ticket_channel, {_WS}) AS source
+FROM raw_tickets
+"""
+
+DROP_BLANK_TICKETS_SQL = f"""
+SELECT * FROM ({NORMALIZE_TICKETS_SQL}) n
+WHERE text IS NOT NULL AND text <> '' AND true_category IS NOT NULL AND true_category <> ''
+"""
+
+DEDUPE_TICKETS_SQL = f"""
+SELECT DISTINCT text, true_category, true_priority, source FROM ({DROP_BLANK_TICKETS_SQL}) b
+"""
+
+PLACEHOLDER_RESIDUE_SQL = f"""
+SELECT count(*) AS rows,
+       count(*) FILTER (WHERE regexp_matches(text, '(?i)\\{{product_purchased\\}}')) AS residue
+FROM ({FILL_PLACEHOLDERS_SQL}) f
+"""
+
+CATEGORY_COUNTS_SQL = f"""
+SELECT true_category, count(*) AS tickets, sum(count(*)) OVER () AS total
+FROM ({DEDUPE_TICKETS_SQL}) d GROUP BY true_category
+"""
+
+REPEATED_RAW_ROWS_SQL = """
+SELECT ticket_id, count(*) AS copies FROM raw_tickets GROUP BY ticket_id HAVING count(*) > 1
+"""
+
+CONFLICTING_LABELS_SQL = f"""
+SELECT text, list_sort(list(DISTINCT true_category)) AS categories, count(*) AS rows
+FROM ({DEDUPE_TICKETS_SQL}) d GROUP BY text HAVING count(DISTINCT true_category) >= 2
+"""
+
+RAW_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls,
+       count(*) FILTER (WHERE {c} IS NOT NULL AND trim({c}, {_WS}) = '') AS blank,
+       count(*) FILTER (WHERE trim({c}, {_WS}) <> '' AND trim({c}, {_WS}) <> {c}) AS padded,
+       count(*) FILTER (WHERE regexp_matches({c}, '(?i)\\{{product_purchased\\}}')) AS with_placeholder
+FROM raw_tickets"""
+    for c in RAW_REQUIRED_COLUMNS
+)

@@ -180,3 +180,20 @@ def run_to_end(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
+
+
+# Final results of the streams stated in plain SQL; the tests run these in DuckDB and compare.
+
+RESULTS_PER_HOUR_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, created_at) AS window_start,
+       coalesce(provider, 'unknown') AS provider, coalesce(model, 'unknown') AS model, variant,
+       count(*) AS results
+FROM triage_results GROUP BY 1, 2, 3, 4
+"""
+
+PENDING_PROMPTS_SQL = """
+SELECT t.id, replace(p.template, '{{ticket_text}}', t.text) AS prompt
+FROM tickets t JOIN prompt_templates p ON p.variant = 'zero_shot'
+WHERE NOT EXISTS (SELECT 1 FROM triage_results r WHERE r.ticket_id = t.id AND r.provider = 'groq'
+                  AND r.model = 'lm-swift-8b' AND r.variant = 'zero_shot')
+"""
