@@ -174,6 +174,7 @@ def test_report_job_refuses_without_results(spark, scratch):
 
 
 def test_report_job_writes_tables(spark, sf001, scratch):
+    assert_same(pr.publish_report(spark, sf001, f"{scratch}/r0"), sf001, pr.METRICS_REPORT_SQL)
     findings = {r["finding"]: r["sentence"] for r in pr.publish_report(spark, sf001, f"{scratch}/r").collect()}
     assert set(findings) == {"ab_delta", "baseline"}
     assert findings["baseline"].startswith("Majority-class baseline accuracy is ")
