@@ -21,6 +21,7 @@ from ticketflow.functions.replies import (
     usage_tokens,
     variant_type,
 )
+from ticketflow.operators.barriers import keep_computed
 from ticketflow.operators.evaluation import DEFAULT_THRESHOLD
 from ticketflow.operators.parallelism import spread
 from ticketflow.schemas import EXPERIMENT, RESULT_KEY
@@ -94,19 +95,7 @@ def with_replies(completions: DataFrame, body_col: str = "body") -> DataFrame:
         )
         .drop("_text", "_reply", "_is_obj", "_cv", "_conf")
     )
-    return _fence_off(out)
-
-
-def _fence_off(df: DataFrame) -> DataFrame:
-    """Re-emit each row through a one-element ``inline``.
-
-    The optimizer pushes a filter through projections by substituting their
-    expressions, which would copy the whole parse chain into every later
-    filter on ``parsed`` or ``reason``. Columns produced by a generator
-    cannot be substituted, so filters stay above the parse and each text is
-    parsed once.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    return keep_computed(out)
 
 
 def parse_completions(completions: DataFrame, body_col: str = "body") -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketflow.functions.text import contains_token, replace_token_literally, strip_ws
+from ticketflow.operators.barriers import keep_computed
 from ticketflow.operators.parallelism import spread
 from ticketflow.schemas import CLEAN_TICKET_COLUMNS, PRODUCT_PLACEHOLDER, RAW_REQUIRED_COLUMNS
 
@@ -31,7 +32,7 @@ def fill_placeholders(
     NULL description stays NULL. Returns ``keep`` columns plus ``text``.
     """
     text = strip_ws(replace_token_literally(text_col, value_col, token))
-    return spread(raw).select(*[c for c in keep if c in raw.columns], text.alias("text"))
+    return keep_computed(spread(raw).select(*[c for c in keep if c in raw.columns], text.alias("text")))
 
 
 def normalize_tickets(raw: DataFrame, token: str = PRODUCT_PLACEHOLDER) -> DataFrame:
@@ -42,12 +43,14 @@ def normalize_tickets(raw: DataFrame, token: str = PRODUCT_PLACEHOLDER) -> DataF
     ``NA`` stay text.
     """
     desc, product, category, priority, channel = RAW_REQUIRED_COLUMNS
-    return spread(raw).select(
+    normalized = spread(raw).select(
         strip_ws(replace_token_literally(desc, product, token)).alias("text"),
         strip_ws(category).alias("true_category"),
         strip_ws(priority).alias("true_priority"),
         strip_ws(channel).alias("source"),
     )
+    # Later blank filters must test the cleaned text, not recompute it.
+    return keep_computed(normalized)
 
 
 def drop_blank_tickets(df: DataFrame) -> DataFrame:
