@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketflow.functions.replies import (
+    confidence_value,
     first_choice_content,
     lone_json_value,
-    confidence_value,
     reply_confidence,
     unfence,
     usage_tokens,
@@ -61,7 +61,9 @@ def with_replies(completions: DataFrame, body_col: str = "body") -> DataFrame:
     Adds ``content``, the token counts, ``parsed``, ``reason`` (NULL when
     parsed; ``call_failed`` for a NULL body) and the five prediction fields
     (NULL unless parsed). Each stage is its own projection, so each JSON text
-    is parsed once per row and the generated code stays small.
+    is parsed once per row and the generated code stays small; the result is
+    passed through ``keep_computed`` so later filters on ``parsed`` or
+    ``reason`` test the stored outcome instead of parsing again.
     """
     staged = (
         _unpacked(completions, body_col)
