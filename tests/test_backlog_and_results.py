@@ -134,3 +134,15 @@ def test_missing_template_is_an_error(spark, sf0001):
     with pytest.raises(ValueError):
         bl.expand_variants(t, only_zero, "both")
     assert bl.expand_variants(t, only_zero, "zero_shot").count() == t.count()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_retry_outcomes(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = prs.retry_outcomes(spark, folder)
+    assert_same(got.drop("usable"), folder, prs.RETRY_OUTCOME_COUNTS_SQL)
+    usable = got.agg(F.sum("usable")).first()[0]
+    assert usable == prs.parse_predictions(spark, folder).where("parsed").count()
+    total = got.agg(F.sum("calls"), F.sum(F.col("answered") + F.col("rate_limited") + F.col("timed_out")
+                                          + F.col("server_error") + F.col("other_failed"))).first()
+    assert total[0] == total[1]

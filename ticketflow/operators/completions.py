@@ -156,6 +156,42 @@ def call_error_summary(completions: DataFrame) -> DataFrame:
     )
 
 
+# Failure kinds read from a failed call's stored error text, first match wins.
+RATE_LIMIT_PATTERN = "(?i)rate limit"
+TIMEOUT_PATTERN = "(?i)timeout|timed out"
+SERVER_ERROR_PATTERN = "HTTP 5[0-9][0-9]"
+
+
+def retry_outcomes(completions: DataFrame) -> DataFrame:
+    """Call outcomes per experiment and attempt count, to size retries and pacing.
+
+    ``answered`` calls returned a body and ``usable`` ones also parsed; failed
+    calls (no body) are split by their error text into ``rate_limited``,
+    ``timed_out``, ``server_error`` and ``other_failed``.
+    """
+    failed = F.col("body").isNull()
+    err = F.coalesce(F.col("error"), F.lit(""))
+    kind = (
+        F.when(~failed, F.lit(None))
+        .when(err.rlike(RATE_LIMIT_PATTERN), F.lit("rate_limited"))
+        .when(err.rlike(TIMEOUT_PATTERN), F.lit("timed_out"))
+        .when(err.rlike(SERVER_ERROR_PATTERN), F.lit("server_error"))
+        .otherwise(F.lit("other_failed"))
+    )
+    return (
+        with_replies(spread(completions))
+        .withColumn("_kind", kind)
+        .groupBy(*EXPERIMENT, "attempts")
+        .agg(
+            F.count(F.lit(1)).alias("calls"),
+            F.count_if(~failed).alias("answered"),
+            F.count_if(F.col("parsed")).alias("usable"),
+            *[F.count_if(F.col("_kind") == k).alias(k) for k in
+              ("rate_limited", "timed_out", "server_error", "other_failed")],
+        )
+    )
+
+
 def failed_call_backlog(completions: DataFrame, results: DataFrame, tickets: DataFrame) -> DataFrame:
     """Ticket and experiment pairs whose every call failed and that have no result.
 

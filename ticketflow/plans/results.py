@@ -36,6 +36,10 @@ def call_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     return cp.call_error_summary(Tables(spark, folder).completions())
 
 
+def retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return cp.retry_outcomes(Tables(spark, folder).completions())
+
+
 def score_completions(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return cp.score_completions(t.completions(), t.results(), t.tickets())
@@ -156,6 +160,20 @@ SELECT provider, model, variant, count(*) AS calls, count(*) FILTER (WHERE body
 FROM completions GROUP BY 1, 2, 3
 """
 
+RETRY_OUTCOME_COUNTS_SQL = """
+SELECT provider, model, variant, attempts, count(*) AS calls, count(*) FILTER (WHERE body IS NOT NULL) AS answered,
+       count(*) FILTER (WHERE body IS NULL AND regexp_matches(coalesce(error, ''), '(?i)rate limit')) AS rate_limited,
+       count(*) FILTER (WHERE body IS NULL AND NOT regexp_matches(coalesce(error, ''), '(?i)rate limit')
+                        AND regexp_matches(coalesce(error, ''), '(?i)timeout|timed out')) AS timed_out,
+       count(*) FILTER (WHERE body IS NULL AND NOT regexp_matches(coalesce(error, ''), '(?i)rate limit')
+                        AND NOT regexp_matches(coalesce(error, ''), '(?i)timeout|timed out')
+                        AND regexp_matches(coalesce(error, ''), 'HTTP 5[0-9][0-9]')) AS server_error,
+       count(*) FILTER (WHERE body IS NULL AND NOT regexp_matches(coalesce(error, ''), '(?i)rate limit')
+                        AND NOT regexp_matches(coalesce(error, ''), '(?i)timeout|timed out')
+                        AND NOT regexp_matches(coalesce(error, ''), 'HTTP 5[0-9][0-9]')) AS other_failed
+FROM completions GROUP BY 1, 2, 3, 4
+"""
+
 CONSTRAINT_VIOLATIONS_SQL = """
 SELECT 'tickets' AS table_name, 'id_not_null' AS rule, count(*) FILTER (WHERE id IS NULL) AS violations FROM tickets
 UNION ALL SELECT 'tickets', 'id_unique', coalesce(sum(n), 0) FROM
