@@ -46,17 +46,20 @@ def test_ingest_size_zero_keeps_every_row(spark, sf001, scratch):
 
 def test_replace_clears_results(spark, sf0001, sf001, scratch):
     store = f"{scratch}/s"
-    st.replace_table(st.read_results(spark, sf0001), store, "triage_results")
+    st.create_table(st.read_results(spark, sf0001), store, "triage_results")
     assert st.read_results(spark, store).count() > 0
+    before = st.read_results(spark, store).count()
     pi.ingest_tickets(spark, f"{sf001}/raw_tickets.parquet", store, f"{scratch}/c")
     assert st.read_results(spark, store).count() == 0
     assert st.read_table(spark, store, "completions").count() == 0
+    # The earlier generation is out of view but still on storage.
+    assert spark.read.parquet(f"{store}/triage_results").count() == before
 
 
 def test_merge_adds_once_and_changes_no_stored_row(spark, sf001, scratch):
     store = f"{scratch}/s"
     for name in ("tickets", "triage_results", "completions"):
-        st.replace_table(st.read_table(spark, sf001, name), store, name)
+        st.create_table(st.read_table(spark, sf001, name), store, name)
     before = {r["id"]: tuple(r) for r in st.read_results(spark, store).collect()}
     added = prs.merge_completions(spark, store).count()
     after = {r["id"]: tuple(r) for r in st.read_results(spark, store).collect()}

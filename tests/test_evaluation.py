@@ -162,10 +162,10 @@ def test_threshold_is_strict(spark):
 
 
 def test_report_job_refuses_without_results(spark, scratch):
-    from ticketflow.sources.tables import replace_table
+    from ticketflow.sources.tables import create_table
 
-    replace_table(spark.createDataFrame([], TICKETS), scratch, "tickets")
-    replace_table(spark.createDataFrame([], TRIAGE_RESULTS), scratch, "triage_results")
+    create_table(spark.createDataFrame([], TICKETS), scratch, "tickets")
+    create_table(spark.createDataFrame([], TRIAGE_RESULTS), scratch, "triage_results")
     spark.createDataFrame([("openai_gpt_4o_mini", 0.00015, 0.0006)],
                           "profile string, prompt_per_1k double, completion_per_1k double").write.parquet(
         f"{scratch}/cost_profiles")

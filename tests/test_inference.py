@@ -94,8 +94,8 @@ def fake_factory():
 def _small_store(spark, folder, scratch):
     store = f"{scratch}/store"
     t = Tables(spark, folder)
-    st.replace_table(t.tickets().limit(40), store, "tickets")
-    st.replace_table(spark.createDataFrame([], st.schemas.TRIAGE_RESULTS), store, "triage_results")
+    st.create_table(t.tickets().limit(40), store, "tickets")
+    st.create_table(spark.createDataFrame([], st.schemas.TRIAGE_RESULTS), store, "triage_results")
     t.templates().write.parquet(f"{store}/prompt_templates")
     return store
 

@@ -12,6 +12,7 @@ from compare import assert_same
 from ticketflow.operators import ingest as ig
 from ticketflow.operators import sampling as sm
 from ticketflow.plans import ingest as pi
+from ticketflow.sources import tables as st
 from ticketflow.sources.raw import MissingColumnsError, select_required
 
 WS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
@@ -175,10 +176,10 @@ def test_ingest_replace_then_append(spark, sf001, scratch):
         blank_as_none((r["text"], r["true_category"], r["true_priority"], r["source"])) for r in rows)
     added = pi.ingest_tickets(spark, raw_path, store, f"{scratch}/csv2", replace=False).collect()
     assert sorted(r["id"] for r in added) == list(range(201, 401))
-    assert spark.read.parquet(f"{store}/tickets").count() == 400
+    assert st.read_table(spark, store, "tickets").count() == 400
     again = pi.ingest_tickets(spark, raw_path, store, f"{scratch}/csv3").collect()
     assert sorted(r["id"] for r in again) == list(range(1, 201))
-    assert spark.read.parquet(f"{store}/tickets").count() == 200
+    assert st.read_table(spark, store, "tickets").count() == 200
 
 
 def test_ingest_refuses_placeholder_residue(spark, sf001, scratch):

@@ -18,7 +18,7 @@ KEY = ["ticket_id", "provider", "model", "variant"]
 def _stage(spark, folder, scratch, names):
     store = f"{scratch}/store"
     for name in names:
-        st.replace_table(st.read_table(spark, folder, name), store, name)
+        st.create_table(st.read_table(spark, folder, name), store, name)
     return store
 
 
@@ -34,7 +34,7 @@ def test_scored_stream_equals_batch_without_duplicates(spark, sf001, scratch):
     store = _stage(spark, sf001, scratch, ("tickets", "triage_results"))
     ckpt = f"{scratch}/ckpt"
     sj.run_to_end(sj.score_completions_stream(spark, sf001, store, ckpt, max_files_per_trigger=1))
-    log = spark.read.parquet(f"{store}/triage_results")
+    log = spark.read.parquet(st.table_dir(spark, store, "triage_results"))
     added = log.where(log.load_id.startswith("stream-"))
     want = {tuple(r) for r in prs.score_completions(spark, sf001).select(*KEY).collect()}
     got = [tuple(r) for r in added.select(*KEY).collect()]
@@ -45,7 +45,7 @@ def test_scored_stream_equals_batch_without_duplicates(spark, sf001, scratch):
 
     # Restart: nothing new arrives, nothing is added.
     sj.run_to_end(sj.score_completions_stream(spark, sf001, store, ckpt))
-    assert spark.read.parquet(f"{store}/triage_results").count() == before
+    assert spark.read.parquet(st.table_dir(spark, store, "triage_results")).count() == before
 
     # Replay: forget the commit of the last batch; it runs again and replaces its own rows.
     commits = sorted(int(n) for n in os.listdir(f"{ckpt}/commits") if n.isdigit())
@@ -53,7 +53,7 @@ def test_scored_stream_equals_batch_without_duplicates(spark, sf001, scratch):
         if os.path.exists(f"{ckpt}/commits/{name}"):
             os.remove(f"{ckpt}/commits/{name}")
     sj.run_to_end(sj.score_completions_stream(spark, sf001, store, ckpt))
-    again = spark.read.parquet(f"{store}/triage_results")
+    again = spark.read.parquet(st.table_dir(spark, store, "triage_results"))
     assert again.count() == before
     replayed = [tuple(r) for r in again.where(again.load_id.startswith("stream-")).select(*KEY).collect()]
     assert len(replayed) == len(set(replayed)) and set(replayed) == want
@@ -62,11 +62,11 @@ def test_scored_stream_equals_batch_without_duplicates(spark, sf001, scratch):
 def test_hourly_counts_and_summary_streams(spark, sf001, scratch):
     sj.run_to_end(sj.results_per_hour_stream(spark, sf001, f"{scratch}/h", f"{scratch}/c1"))
     hourly = sj.RESULTS_PER_HOUR_SQL
-    assert_same(spark.read.parquet(f"{scratch}/h"), sf001, hourly)
+    assert_same(sj.latest_snapshot(spark, f"{scratch}/h"), sf001, hourly)
     sj.run_to_end(sj.results_per_hour_stream(spark, sf001, f"{scratch}/h", f"{scratch}/c1"))
-    assert_same(spark.read.parquet(f"{scratch}/h"), sf001, hourly)
+    assert_same(sj.latest_snapshot(spark, f"{scratch}/h"), sf001, hourly)
     sj.run_to_end(sj.variant_summary_stream(spark, sf001, sf001, f"{scratch}/s", f"{scratch}/c2"))
-    assert_same(spark.read.parquet(f"{scratch}/s"), sf001, pe.VARIANT_SUMMARY_SQL)
+    assert_same(sj.latest_snapshot(spark, f"{scratch}/s"), sf001, pe.VARIANT_SUMMARY_SQL)
 
 
 def test_pending_prompts_stream(spark, sf001, scratch):

@@ -92,7 +92,7 @@ def call_and_store(
         "requested_at",
     )
     st.append_to_store(rows, store, "completions", load_id)
-    return spark.read.parquet(f"{store}/completions/{st.LOAD_COLUMN}={load_id}")
+    return spark.read.parquet(st.load_path(spark, store, "completions", load_id))
 
 
 def _next_call_id(spark: SparkSession, store: str) -> int:

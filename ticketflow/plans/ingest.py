@@ -16,15 +16,9 @@ from ticketflow.operators import ingest as ig
 from ticketflow.operators import sampling as sm
 from ticketflow.plans.inputs import Tables
 from ticketflow.functions.text import WHITESPACE_CODE_POINTS
-from ticketflow.schemas import CLEAN_TICKET_COLUMNS, COMPLETIONS, RAW_REQUIRED_COLUMNS, TRIAGE_RESULTS
+from ticketflow.schemas import CLEAN_TICKET_COLUMNS, RAW_REQUIRED_COLUMNS
 from ticketflow.sources.raw import read_raw_tickets as read_raw_export
-from ticketflow.sources.tables import (
-    append_to_store,
-    new_generation,
-    new_load_id,
-    read_table,
-    replace_table,
-)
+from ticketflow.sources.tables import append_to_store, load_path, new_generation, new_load_id, read_table
 
 SAMPLE_SIZE = 200
 SEED = 42
@@ -107,8 +101,8 @@ def ingest_tickets(
 ) -> DataFrame:
     """Load a fresh stratified sample of the raw export into ``store`` as pending tickets.
 
-    Replace mode numbers from 1 and first clears the store's results and calls
-    (they would point at reused ids) and starts a new stream generation.
+    Replace mode numbers from 1 in a new store generation, so the previous
+    results and calls (which would point at reused ids) drop out of view.
     Append mode numbers after the largest stored id and keeps everything
     stored; new rows are not compared with stored tickets. The sample is also
     written as headed CSV to ``sample_path``. Returns the rows written.
@@ -135,34 +129,32 @@ def ingest_tickets(
 def load_tickets(spark: SparkSession, rows: DataFrame, store: str, replace: bool = True) -> DataFrame:
     """Store numbered ticket rows (``id`` plus the four fields) as pending; return them as written.
 
-    Replace first clears the store's results and calls, whose ticket ids
-    would otherwise point at the new tickets, and starts a new store
-    generation so streams begin afresh; then it overwrites the tickets.
-    Append adds the rows as a new load and keeps everything stored, without
-    comparing them with stored tickets.
+    Replace starts a new store generation and writes the tickets there: the
+    previous tickets, results, calls and stream checkpoints drop out of view
+    (their ticket ids would otherwise point at the new tickets) but are kept
+    on storage. Append adds the rows as a new load of the current generation
+    and keeps everything stored, without comparing them with stored tickets.
     """
     pending = rows.select("id", *CLEAN_TICKET_COLUMNS).withColumn("status", F.lit("pending"))
     load_id = new_load_id()
     if replace:
-        replace_table(spark.createDataFrame([], TRIAGE_RESULTS), store, "triage_results")
-        replace_table(spark.createDataFrame([], COMPLETIONS), store, "completions")
         new_generation(spark, store)
-        replace_table(pending, store, "tickets", load_id=load_id)
-    else:
-        append_to_store(pending, store, "tickets", load_id)
-    return spark.read.parquet(f"{store}/tickets/load_id={load_id}").select("id", *CLEAN_TICKET_COLUMNS, "status")
+    append_to_store(pending, store, "tickets", load_id)
+    return spark.read.parquet(load_path(spark, store, "tickets", load_id)).select(
+        "id", *CLEAN_TICKET_COLUMNS, "status"
+    )
 
 
 def export_sample(tickets: DataFrame, path: str) -> None:
-    """Write ``text, true_category, true_priority, source`` as headed CSV.
+    """Write ``text, true_category, true_priority, source`` as headed CSV to a new ``path``.
 
     Quotes are doubled inside quoted fields, so texts with commas, quotes and
     newlines read back unchanged with ``read_raw_tickets(fmt='csv')``-style
-    options.
+    options. An existing ``path`` is an error, never overwritten.
     """
     (
         tickets.select(*CLEAN_TICKET_COLUMNS)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

@@ -71,11 +71,16 @@ def setup_store(spark: SparkSession, store: str) -> DataFrame:
     return st.setup_store(spark, store)
 
 
-def quarantine_completions(spark: SparkSession, store: str) -> DataFrame:
-    """Write the store's unusable calls to its ``quarantine`` table and return them."""
+def quarantine_completions(spark: SparkSession, store: str, load_id: str | None = None) -> DataFrame:
+    """Write the store's unusable calls as a new load of its ``quarantine`` table; return them.
+
+    Each run adds a snapshot of the calls that failed or cannot be used, with
+    the reason; they never reach the prediction log.
+    """
+    load_id = load_id or st.new_load_id()
     bad = cp.quarantine_bad_completions(Tables(spark, store).completions())
-    bad.write.mode("overwrite").parquet(f"{store}/quarantine")
-    return spark.read.parquet(f"{store}/quarantine")
+    st.append_to_store(bad, store, "quarantine", load_id)
+    return spark.read.parquet(st.load_path(spark, store, "quarantine", load_id))
 
 
 def merge_completions(
@@ -107,19 +112,19 @@ def append_results(
     ``new_rows`` must already exclude stored result keys (``score_completions``
     does). They are checked against the table rules first, then given result
     ids after the largest id in ``stored`` and a creation time. Writing the
-    same load again replaces it, so a retried append leaves one copy.
+    same load again is skipped, so a retried append leaves one copy.
     """
     rs.check_new_results(new_rows)
     numbered = rs.number_new_results(new_rows, rs.next_result_id(stored))
     st.append_to_store(numbered, store, "triage_results", load_id)
-    return spark.read.parquet(f"{store}/triage_results/{st.LOAD_COLUMN}={load_id}")
+    return spark.read.parquet(st.load_path(spark, store, "triage_results", load_id))
 
 
 def store_status_snapshot(spark: SparkSession, store: str, load_id: str) -> None:
     """Write the refreshed ``id, status`` of every ticket as a new snapshot."""
     t = Tables(spark, store)
     status = bl.mark_processed(t.tickets(), t.results())
-    status.write.mode("errorifexists").parquet(f"{store}/ticket_status/{st.LOAD_COLUMN}={load_id}")
+    st.append_to_store(status, store, "ticket_status", load_id)
 
 
 def merged_log(spark: SparkSession, store: str, threshold: float = ev.DEFAULT_THRESHOLD) -> DataFrame:

@@ -2,9 +2,16 @@
 
 A *table folder* is any folder holding tables either as single Parquet files
 (``<folder>/<name>.parquet``) or as Parquet directories (``<folder>/<name>``).
-A *store* is a table folder this library writes to. Appends to a store go into
-their own ``load_id=<id>`` partition, so a replayed write overwrites only its
-own rows and a reader never sees a half-finished replace of another load.
+A *store* is a table folder this library writes to, and it is append-only:
+nothing the library writes there is ever deleted or overwritten.
+
+* Every append lands in its own ``load_id=<id>`` partition; an append whose
+  partition already exists was committed before (a retried job, a replayed
+  micro-batch) and is skipped, so it is never written twice.
+* Replacing the tickets starts a new *generation*: a fresh set of tables under
+  ``<store>/<generation>/``, recorded by a new marker in
+  ``<store>/_generations``. Readers use the newest generation, so results and
+  calls of the old tickets disappear from view without being deleted.
 
 Store tables are always read with the fixed schemas of ``ticketflow.schemas``:
 columns missing from older files read as NULL, extra columns are dropped, and
@@ -13,6 +20,7 @@ a table that was never written reads as an empty DataFrame.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -26,8 +34,9 @@ LOAD_COLUMN = "load_id"
 
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str | None:
-    """The path of table ``name`` under ``folder``, or None if it does not exist."""
-    for candidate in (f"{folder}/{name}.parquet", f"{folder}/{name}"):
+    """The path of table ``name`` under ``folder`` (or its newest generation), or None."""
+    root = store_root(spark, folder)
+    for candidate in (f"{root}/{name}.parquet", f"{root}/{name}"):
         if path_exists(spark, candidate):
             return candidate
     return None
@@ -99,36 +108,36 @@ def new_load_id() -> str:
     return uuid.uuid4().hex
 
 
-def append_to_store(df: DataFrame, store: str, name: str, load_id: str) -> None:
-    """Append ``df`` to store table ``name`` as load ``load_id``.
+def append_to_store(df: DataFrame, store: str, name: str, load_id: str) -> bool:
+    """Append ``df`` to store table ``name`` as load ``load_id``; False if already there.
 
-    The rows land in their own ``load_id`` partition and the write replaces
-    only that partition (dynamic partition overwrite), so repeating an append
-    with the same load id (a retried job, a replayed micro-batch) leaves one
-    copy and never touches other loads.
+    The rows land in their own ``load_id`` partition. A load that already
+    exists was committed by an earlier attempt with the same id (a retried job
+    or a replayed micro-batch) and is left as it is, so a load is written at
+    most once and nothing is overwritten.
     """
-    (
-        _with_load(df, name, load_id)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LOAD_COLUMN)
-        .parquet(f"{store}/{name}")
-    )
+    spark = df.sparkSession
+    target = table_dir(spark, store, name)
+    if path_exists(spark, f"{target}/{LOAD_COLUMN}={load_id}"):
+        return False
+    _with_load(df, name, load_id).write.mode("append").partitionBy(LOAD_COLUMN).parquet(target)
+    return True
 
 
-def replace_table(df: DataFrame, store: str, name: str, load_id: str = "base") -> None:
-    """Write ``df`` as the whole of store table ``name``, dropping every earlier load.
+def create_table(df: DataFrame, store: str, name: str, load_id: str = "base") -> None:
+    """Write the first rows of store table ``name``; fails if the table exists."""
+    target = table_dir(df.sparkSession, store, name)
+    _with_load(df, name, load_id).write.mode("errorifexists").partitionBy(LOAD_COLUMN).parquet(target)
 
-    The caller must not be reading the same table: Parquet has no in-place
-    update, and overwriting a path that is also the source empties it.
-    """
-    (
-        _with_load(df, name, load_id)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(LOAD_COLUMN)
-        .parquet(f"{store}/{name}")
-    )
+
+def load_path(spark: SparkSession, store: str, name: str, load_id: str) -> str:
+    """Where load ``load_id`` of store table ``name`` lives."""
+    return f"{table_dir(spark, store, name)}/{LOAD_COLUMN}={load_id}"
+
+
+def table_dir(spark: SparkSession, store: str, name: str) -> str:
+    """The directory of store table ``name`` in the store's newest generation."""
+    return f"{store_root(spark, store)}/{name}"
 
 
 def _with_load(df: DataFrame, name: str, load_id: str) -> DataFrame:
@@ -137,31 +146,42 @@ def _with_load(df: DataFrame, name: str, load_id: str) -> DataFrame:
     return out.withColumn(LOAD_COLUMN, F.lit(load_id))
 
 
-def current_generation(spark: SparkSession, store: str) -> str:
-    """The store's generation: it changes whenever the tickets are replaced.
+GENERATIONS = "_generations"
 
-    Stream checkpoints live under the generation, so a replace starts every
-    stream afresh without deleting the old checkpoints.
+
+def current_generation(spark: SparkSession, store: str) -> str | None:
+    """The store's newest generation, or None for a store never replaced.
+
+    Generation names start with a zero-padded start time, so the newest sorts
+    last; markers are only ever added.
     """
-    path = f"{store}/_generation"
-    if not path_exists(spark, path):
-        return "g0"
-    rows = spark.read.parquet(path).select("generation").take(1)
-    return rows[0][0] if rows else "g0"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{store}/{GENERATIONS}")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    names = sorted(status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory())
+    return names[-1] if names else None
+
+
+def store_root(spark: SparkSession, folder: str) -> str:
+    """``folder`` itself, or its newest generation when it has one."""
+    gen = current_generation(spark, folder)
+    return f"{folder}/{gen}" if gen else folder
 
 
 def new_generation(spark: SparkSession, store: str) -> str:
-    """Start a new store generation and return its id."""
-    gen = "g" + new_load_id()
-    spark.createDataFrame([(gen,)], "generation string").coalesce(1).write.mode("overwrite").parquet(
-        f"{store}/_generation"
+    """Start a new, empty store generation and return its name."""
+    gen = f"g{time.time_ns():020d}-{new_load_id()[:8]}"
+    spark.createDataFrame([(gen,)], "generation string").coalesce(1).write.mode("errorifexists").parquet(
+        f"{store}/{GENERATIONS}/{gen}"
     )
     return gen
 
 
 def checkpoint_location(spark: SparkSession, store: str, query_name: str) -> str:
-    """Where stream ``query_name`` over ``store`` keeps its checkpoint."""
-    return f"{store}/_checkpoints/{current_generation(spark, store)}/{query_name}"
+    """Where stream ``query_name`` over ``store`` keeps its checkpoint (per generation)."""
+    return f"{store_root(spark, store)}/_checkpoints/{query_name}"
 
 
 def setup_store(spark: SparkSession, store: str) -> DataFrame:
@@ -173,7 +193,7 @@ def setup_store(spark: SparkSession, store: str) -> DataFrame:
     """
     for name in ("tickets", "triage_results"):
         if table_path(spark, store, name) is None:
-            replace_table(spark.createDataFrame([], schemas.STORE_SCHEMAS[name]), store, name)
+            create_table(spark.createDataFrame([], schemas.STORE_SCHEMAS[name]), store, name)
     rows = []
     for name in ("tickets", "triage_results"):
         for pos, field in enumerate(read_table(spark, store, name).schema.fields, start=1):

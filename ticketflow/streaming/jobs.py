@@ -6,10 +6,11 @@ micro-batch. Exactly-once output comes from the sink:
 * append-only outputs (prompts, alerts) use the Parquet file sink, which
   commits each batch once through its own log;
 * appends to the prediction log go through ``foreachBatch`` and land in a load
-  partition named after the batch id, written with dynamic partition
-  overwrite, so a replayed batch replaces its own rows instead of adding them;
+  partition named after the batch id; a replayed batch finds its load already
+  committed and adds nothing;
 * running aggregates (hourly counts, the experiment summary) keep their
-  state in the checkpoint and rewrite their small result table each batch.
+  state in the checkpoint and write their small, complete result table once
+  per batch into ``batch_id=<id>``; ``latest_snapshot`` reads the newest.
 
 No watermark is used: results arriving days late must still be counted, and
 the aggregate state is bounded by hours x experiments, not by rows.
@@ -115,13 +116,24 @@ def escalation_alerts_stream(
     return _trigger(writer, available_now, interval).start()
 
 
-def _rewrite_each_batch(out_path: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+def _snapshot_each_batch(out_path: str):
+    """Write each batch's complete result once, as ``<out_path>/batch_id=<id>``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        target = f"{out_path}/batch_id={batch_id}"
+        if not st.path_exists(batch.sparkSession, target):
+            batch.write.mode("errorifexists").parquet(target)
 
     return write
 
 
+def latest_snapshot(spark: SparkSession, out_path: str) -> DataFrame:
+    """The newest complete result written by a running-aggregate stream."""
+    snapshots = spark.read.parquet(out_path)
+    newest = snapshots.agg(F.max("batch_id")).first()[0]
+    return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
+
+
 def results_per_hour_stream(
     spark: SparkSession,
     results_folder: str,
@@ -133,7 +145,7 @@ def results_per_hour_stream(
     """Results written per UTC hour and experiment, late rows included.
 
     Windows are one hour, aligned to whole hours. The counts live in the
-    checkpointed state; each batch rewrites the (small) table at ``out_path``.
+    checkpointed state; each batch writes the complete (small) table once.
     """
     results = read_stream(spark, results_folder, "triage_results", schemas.TRIAGE_RESULTS)
     counts = (
@@ -144,7 +156,7 @@ def results_per_hour_stream(
     )
     writer = (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(_rewrite_each_batch(out_path))
+        .foreachBatch(_snapshot_each_batch(out_path))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, available_now, interval).start()
@@ -168,7 +180,7 @@ def variant_summary_stream(
     summary = ev.variant_summary(scored)
     writer = (
         summary.writeStream.outputMode("complete")
-        .foreachBatch(_rewrite_each_batch(out_path))
+        .foreachBatch(_snapshot_each_batch(out_path))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, available_now, interval).start()
