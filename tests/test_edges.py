@@ -105,3 +105,27 @@ def test_unpaired_delta_uses_only_small_windows(spark, sf0001):
     plan = pe.variant_delta(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     window_at = plan.find("Window")
     assert window_at >= 0 and "Aggregate" in plan[window_at:]
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_plan_properties(spark, sf0001):
+    sample = _plan(pi.stratified_sample(spark, sf0001, size=100))
+    assert "WindowGroupLimit" in sample
+    pending = _plan(pb.pending_tickets(spark, sf0001))
+    assert "PushedFilters: [IsNotNull(provider), IsNotNull(model), IsNotNull(variant), EqualTo(provider,groq)" in pending
+    summary = _plan(pe.variant_summary(spark, sf0001))
+    assert "partial_count" in summary and "partial_avg" in summary
+    assert "ReadSchema: struct<ticket_id:bigint,variant:string,provider:string,model:string" in summary
+
+
+def test_shipped_archive_lands_in_the_shared_folder(spark):
+    import ticketflow
+    from ticketflow.session import _write_archive, _zip_package
+
+    path = _write_archive(spark, "ticketflow", _zip_package(ticketflow))
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert path.endswith("ticketflow.zip") and st.path_exists(spark, path)
+    assert path.startswith(shared.rstrip("/")) or shared.startswith("file:")
