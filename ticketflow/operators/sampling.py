@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketflow.operators.barriers import materialize as compute_once
 from ticketflow.operators.ingest import category_counts
 from ticketflow.operators.ordering import add_positions, seeded_hash
 
@@ -69,8 +70,8 @@ def stratified_sample(
     Rows with the smallest seeded hash in each stratum are kept. A size of 0
     or less returns every row. With ``validate`` the strata are checked first
     and a clear error is raised when the draw is impossible. With
-    ``materialize`` the input is checkpointed once, so the check and the draw
-    do not each recompute it.
+    ``materialize`` the input is computed once (checkpointed when the session
+    has a checkpoint folder), so the check and the draw do not each recompute it.
 
     For up to ``GROUP_LIMIT_MAX`` rows per stratum the draw is
     ``row_number() <= n`` over the stratum, which Spark plans as a
@@ -82,7 +83,7 @@ def stratified_sample(
     if size <= 0:
         return clean
     if materialize:
-        clean = clean.checkpoint()
+        clean = compute_once(clean)
     if validate:
         per = check_strata(clean, size, by)
     else:
@@ -103,11 +104,11 @@ def seeded_shuffle(
 
     The same seed gives every row the same position whatever the partitioning
     or input order. Positions need two passes (bucket counts, then ranks);
-    with ``materialize`` the input is checkpointed so it is computed once.
+    with ``materialize`` the input is computed once (see ``compute_once``).
     """
     cols = list(df.columns)
     if materialize:
-        df = df.checkpoint()
+        df = compute_once(df)
     hashed = df.withColumn("_h", seeded_hash(seed, SHUFFLE_SALT, cols))
     ranked = add_positions(hashed, "_h", tie_cols=cols, out=out, start=start)
     return ranked.select(F.col(out).cast("bigint").alias(out), *cols)

@@ -20,6 +20,7 @@ from ticketflow import schemas
 from ticketflow.operators import backlog as bl
 from ticketflow.operators import completions as cp
 from ticketflow.operators import evaluation as ev
+from ticketflow.operators.barriers import materialize
 from ticketflow.operators.inference import CallSettings, Reply, classify
 from ticketflow.operators.ordering import add_positions
 from ticketflow.plans.inputs import Tables
@@ -106,7 +107,7 @@ def store_new_results(
     """Parse stored calls and append their results to the log; return the rows added."""
     t = Tables(spark, store)
     stored = st.read_store_table_without(spark, store, "triage_results", load_id)
-    new_rows = cp.score_completions(calls, stored, t.tickets(), threshold).checkpoint()
+    new_rows = materialize(cp.score_completions(calls, stored, t.tickets(), threshold))
     if new_rows.isEmpty():
         return spark.createDataFrame([], schemas.TRIAGE_RESULTS)
     added = append_results(spark, store, new_rows, load_id, stored)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketflow.operators import ingest as ig
+from ticketflow.operators.barriers import materialize
 from ticketflow.operators import sampling as sm
 from ticketflow.plans.inputs import Tables
 from ticketflow.functions.text import WHITESPACE_CODE_POINTS
@@ -109,7 +110,7 @@ def ingest_tickets(
     """
     raw = read_raw_export(spark, raw_path, fmt=raw_format)
     # One pass over the export: normalize, count placeholder residue and dedupe together.
-    groups = ig.clean_with_residue(raw).checkpoint()
+    groups = materialize(ig.clean_with_residue(raw))
     residue = groups.agg(F.sum("residue")).first()[0] or 0
     if residue > 0:
         raise PlaceholderResidueError(f"{residue} cleaned tickets still contain product placeholders")

@@ -16,6 +16,7 @@ from ticketflow.operators import backlog as bl
 from ticketflow.operators import completions as cp
 from ticketflow.operators import evaluation as ev
 from ticketflow.operators import results as rs
+from ticketflow.operators.barriers import materialize
 from ticketflow.plans.inputs import Tables
 from ticketflow.sources import tables as st
 
@@ -95,7 +96,7 @@ def merge_completions(
     """
     t = Tables(spark, store)
     results = t.results()
-    new_rows = cp.score_completions(t.completions(), results, t.tickets(), threshold).checkpoint()
+    new_rows = materialize(cp.score_completions(t.completions(), results, t.tickets(), threshold))
     load_id = load_id or st.new_load_id()
     if new_rows.isEmpty():
         return new_rows.limit(0)

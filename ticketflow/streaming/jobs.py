@@ -26,6 +26,7 @@ from ticketflow import schemas
 from ticketflow.operators import backlog as bl
 from ticketflow.operators import completions as cp
 from ticketflow.operators import evaluation as ev
+from ticketflow.operators.barriers import materialize
 from ticketflow.plans.inputs import Tables
 from ticketflow.plans.results import append_results
 from ticketflow.sources import tables as st
@@ -65,7 +66,7 @@ def score_completions_stream(
         relevant = stored.join(batch_ids, "ticket_id", "left_semi")
         tickets = Tables(session, store).tickets()
         tickets = tickets.join(batch_ids.withColumnRenamed("ticket_id", "id"), "id", "left_semi")
-        new_rows = cp.score_completions(batch, relevant, tickets, threshold).checkpoint()
+        new_rows = materialize(cp.score_completions(batch, relevant, tickets, threshold))
         if not new_rows.isEmpty():
             append_results(session, store, new_rows, load_id, stored)
 
