@@ -63,6 +63,9 @@ def read_raw_tickets(
 
     CSV is read with every column as a string, quoted newlines and doubled
     quotes intact, and no NULL token other than an unquoted empty field.
+    Quoted newlines need multi-line parsing, which cannot split a file, so
+    each CSV file is read by one task: deliver a large export as many files,
+    or convert it to Parquet once and read that.
     """
     if fmt == "csv":
         df = (
