@@ -142,14 +142,16 @@ def repeated_raw_rows(raw: DataFrame) -> DataFrame:
 def conflicting_labels(clean: DataFrame) -> DataFrame:
     """Texts carrying two or more distinct categories, a measure of label noise.
 
-    ``categories`` is sorted by code point; ``rows`` counts the text's rows.
-    The distinct set is built map-side, so a hot text stays cheap.
+    ``categories`` is sorted by code point; ``rows`` counts the distinct
+    cleaned tickets with that text. Exact repeats in the input count once, so
+    cleaned rows need not be deduplicated first: one shuffle by text collects
+    each text's distinct label triples, a set bounded by the label values and
+    built map-side, so a text repeated on a third of all rows stays cheap.
     """
+    labels = F.struct("true_category", "true_priority", "source")
+    grouped = clean.groupBy("text").agg(F.collect_set(labels).alias("_labels"))
+    categories = F.array_sort(F.array_distinct(F.transform("_labels", lambda x: x["true_category"])))
     return (
-        clean.groupBy("text")
-        .agg(
-            F.array_sort(F.collect_set("true_category")).alias("categories"),
-            F.count(F.lit(1)).alias("rows"),
-        )
+        grouped.select("text", categories.alias("categories"), F.size("_labels").cast("bigint").alias("rows"))
         .where(F.size("categories") >= 2)
     )

@@ -66,7 +66,8 @@ def repeated_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conflicting_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return ig.conflicting_labels(dedupe_tickets(spark, folder))
+    """Label noise over the cleaned tickets; repeats collapse inside the operator."""
+    return ig.conflicting_labels(drop_blank_tickets(spark, folder))
 
 
 def stratified_sample(spark: SparkSession, folder: str, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
