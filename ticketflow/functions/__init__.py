@@ -1,0 +1 @@
+"""Column expressions: text cleaning and strict reading of model replies."""

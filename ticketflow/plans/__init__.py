@@ -1,0 +1 @@
+"""Queries and jobs over a folder of tables, one function per query."""
