@@ -129,3 +129,29 @@ def test_shipped_archive_lands_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert path.endswith("ticketflow.zip") and st.path_exists(spark, path)
     assert path.startswith(shared.rstrip("/")) or shared.startswith("file:")
+
+
+def test_materialize_without_a_checkpoint_folder_keeps_the_plan():
+    from types import SimpleNamespace
+
+    from ticketflow.operators.barriers import materialize
+
+    class Plan:
+        def checkpoint(self):
+            raise AssertionError("no checkpoint folder: the plan must be kept, not checkpointed")
+
+    plan = Plan()
+    plan.sparkSession = SimpleNamespace(
+        conf=SimpleNamespace(get=lambda key, default=None: default),
+        sparkContext=SimpleNamespace(getCheckpointDir=lambda: None),
+    )
+    assert materialize(plan) is plan
+
+
+def test_materialize_with_a_checkpoint_folder_cuts_lineage(spark, sf0001):
+    from ticketflow.operators.barriers import materialize
+
+    df = pi.dedupe_tickets(spark, sf0001)
+    done = materialize(df)
+    assert done is not df and done.count() == df.count()
+    assert "Exchange" not in done._jdf.queryExecution().executedPlan().toString()
