@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketflow.schemas import EXPERIMENT, TICKET_SLOT, VARIANTS
@@ -86,14 +86,25 @@ def pending_work(work: DataFrame, results: DataFrame, provider: str, model: str)
     return work.join(done, cond, "left_anti")
 
 
+# Up to this many rows per variant the batch is a group-limited window (one
+# pass); larger batches take a per-variant top-k.
+GROUP_LIMIT_MAX = 1000
+
+
 def next_batch(pending: DataFrame, limit: int | None = None, variants: Sequence[str] | None = None) -> DataFrame:
     """The ``limit`` lowest pending ids per variant; None, 0 or less means all.
 
-    Each variant's slice is an ``orderBy(id).limit(n)``, which Spark runs as a
-    per-partition top-k merged once, never as a full sort.
+    Up to ``GROUP_LIMIT_MAX`` rows per variant this is ``row_number() <= limit``
+    over each variant, which Spark runs with a per-partition group limit: each
+    partition sends at most ``limit`` rows per variant to the final ranking.
+    Larger batches take an ``orderBy(id).limit(n)`` per variant.
     """
     if not limit or limit <= 0:
         return pending
+    if limit <= GROUP_LIMIT_MAX:
+        lowest = Window.partitionBy("variant").orderBy("id")
+        ranked = pending.withColumn("_rank", F.row_number().over(lowest))
+        return ranked.where(F.col("_rank") <= int(limit)).drop("_rank")
     names = variants
     if names is None:
         names = [r[0] for r in pending.select("variant").distinct().collect()]

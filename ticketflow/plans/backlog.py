@@ -8,6 +8,7 @@ ticket status, always to a new location.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketflow.operators import backlog as bl
 from ticketflow.operators import completions as cp
@@ -39,12 +40,9 @@ def next_batch(
     spark: SparkSession, folder: str, provider: str = PROVIDER, model: str = MODEL, limit: int | None = BATCH_LIMIT
 ) -> DataFrame:
     t = Tables(spark, folder)
-    work = t.tickets().select("id", "text")
-    parts = [
-        bl.pending_tickets(work, t.results(), provider, model, v).selectExpr(f"'{v}' AS variant", "id", "text")
-        for v in VARIANTS
-    ]
-    pending = parts[0].unionByName(parts[1])
+    # Both variants in one anti-join on (id, variant), then the lowest ids per variant.
+    work = t.tickets().select("id", "text", F.explode(F.array(*[F.lit(v) for v in VARIANTS])).alias("variant"))
+    pending = bl.pending_work(work, t.results(), provider, model)
     return bl.next_batch(pending, limit, VARIANTS).select("variant", "id", "text")
 
 
