@@ -146,3 +146,13 @@ def test_retry_outcomes(spark, request, which):
     total = got.agg(F.sum("calls"), F.sum(F.col("answered") + F.col("rate_limited") + F.col("timed_out")
                                           + F.col("server_error") + F.col("other_failed"))).first()
     assert total[0] == total[1]
+
+
+def test_interrupted_load_is_reported_not_skipped(spark, sf0001, scratch):
+    rows = st.read_results(spark, sf0001).limit(3)
+    # An interrupted write: the load's partition without its commit marker.
+    rows.withColumn("load_id", F.lit("x")).write.partitionBy("load_id").parquet(f"{scratch}/triage_results")
+    with pytest.raises(st.PartialLoadError):
+        st.append_to_store(rows, scratch, "triage_results", "x")
+    assert st.append_to_store(rows, scratch, "triage_results", "y") is True
+    assert st.append_to_store(rows, scratch, "triage_results", "y") is False

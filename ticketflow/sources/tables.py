@@ -5,9 +5,10 @@ A *table folder* is any folder holding tables either as single Parquet files
 A *store* is a table folder this library writes to, and it is append-only:
 nothing the library writes there is ever deleted or overwritten.
 
-* Every append lands in its own ``load_id=<id>`` partition; an append whose
-  partition already exists was committed before (a retried job, a replayed
-  micro-batch) and is skipped, so it is never written twice.
+* Every append lands in its own ``load_id=<id>`` partition and leaves a
+  commit marker; an append whose marker exists was committed before (a
+  retried job, a replayed micro-batch) and is skipped, so it is never
+  written twice.
 * Replacing the tickets starts a new *generation*: a fresh set of tables under
   ``<store>/<generation>/``, recorded by a new marker in
   ``<store>/_generations``. Readers use the newest generation, so results and
@@ -108,22 +109,39 @@ def new_load_id() -> str:
     return uuid.uuid4().hex
 
 
+class PartialLoadError(RuntimeError):
+    """A load's partition exists but its commit marker does not."""
+
+
 def append_to_store(df: DataFrame, store: str, name: str, load_id: str) -> bool:
     """Append ``df`` to store table ``name`` as load ``load_id``; False if already there.
 
-    The rows land in their own ``load_id`` partition. A load that already
-    exists was committed by an earlier attempt with the same id (a retried job
-    or a replayed micro-batch) and is left as it is, so a load is written at
-    most once and nothing is overwritten.
+    The rows land in their own ``load_id`` partition, and a marker in the
+    table's hidden ``_committed`` folder records the finished write. A load
+    with a marker was committed by an earlier attempt with the same id (a
+    retried job or a replayed micro-batch) and is skipped, so a load is
+    written at most once and nothing is overwritten. A partition without a
+    marker is an interrupted write; it is reported rather than skipped or
+    written twice.
     """
     spark = df.sparkSession
     target = table_dir(spark, store, name)
-    if path_exists(spark, f"{target}/{LOAD_COLUMN}={load_id}"):
+    marker = f"{target}/_committed/{load_id}"
+    if path_exists(spark, marker):
         return False
+    if path_exists(spark, f"{target}/{LOAD_COLUMN}={load_id}"):
+        raise PartialLoadError(f"Load {load_id!r} of {target} exists without its commit marker; inspect it.")
     _with_load(df, name, load_id).write.mode("append").partitionBy(LOAD_COLUMN).parquet(target)
+    _touch(spark, marker)
     return True
 
 
+def _touch(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, False).close()
+
+
 def create_table(df: DataFrame, store: str, name: str, load_id: str = "base") -> None:
     """Write the first rows of store table ``name``; fails if the table exists."""
     target = table_dir(df.sparkSession, store, name)
