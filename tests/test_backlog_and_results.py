@@ -156,3 +156,18 @@ def test_interrupted_load_is_reported_not_skipped(spark, sf0001, scratch):
         st.append_to_store(rows, scratch, "triage_results", "x")
     assert st.append_to_store(rows, scratch, "triage_results", "y") is True
     assert st.append_to_store(rows, scratch, "triage_results", "y") is False
+
+
+def test_generations_switch_tables_and_checkpoints(spark, sf0001, scratch):
+    rows = st.read_table(spark, sf0001, "tickets")
+    st.create_table(rows.limit(4), scratch, "tickets")
+    assert st.checkpoint_location(spark, scratch, "q") == f"{scratch}/_checkpoints/q"
+    first = st.new_generation(spark, scratch)
+    st.append_to_store(rows.limit(2), scratch, "tickets", "a")
+    second = st.new_generation(spark, scratch)
+    assert second > first and st.current_generation(spark, scratch) == second
+    assert st.read_table(spark, scratch, "tickets").count() == 0
+    assert st.checkpoint_location(spark, scratch, "q") == f"{scratch}/{second}/_checkpoints/q"
+    # Earlier generations stay on storage.
+    assert spark.read.parquet(f"{scratch}/{first}/tickets").count() == 2
+    assert spark.read.parquet(f"{scratch}/tickets").count() == 4
