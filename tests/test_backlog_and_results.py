@@ -105,7 +105,28 @@ def test_appends_are_idempotent_per_load(spark, sf0001, scratch):
     st.append_to_store(rows.limit(7), scratch, "triage_results", "a")
     st.append_to_store(rows.limit(3), scratch, "triage_results", "b")
     assert st.read_results(spark, scratch).count() == 10
-    assert st.read_store_table_without(spark, scratch, "triage_results", "a").count() == 3
+    assert st.read_loads(spark, scratch, "triage_results", "a").count() == 7
+
+
+def test_merging_twice_into_delivered_files_adds_rows_once(spark, sf0001, scratch):
+    for name in ("tickets", "triage_results", "completions"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    before, new = st.read_results(spark, scratch).count(), prs.score_completions(spark, scratch).count()
+    assert prs.merge_completions(spark, scratch).count() == new > 0
+    assert prs.merge_completions(spark, scratch).count() == 0
+    assert st.read_results(spark, scratch).count() == before + new
+
+
+def test_quarantine_of_good_calls_is_empty(spark, sf0001, scratch):
+    good = prs.parse_predictions(spark, sf0001).where("parsed").select("call_id")
+    st.create_table(st.read_table(spark, sf0001, "completions").join(good, "call_id", "left_semi"), scratch, "completions")
+    assert prs.quarantine_completions(spark, scratch).count() == 0
+
+
+def test_setup_refuses_a_stored_column_of_another_type(spark, scratch):
+    spark.createDataFrame([("1", "a")], "id string, text string").write.parquet(f"{scratch}/tickets.parquet")
+    with pytest.raises(st.StoredTypeError):
+        prs.setup_store(spark, scratch)
 
 
 def test_one_violation_each(spark):
@@ -148,26 +169,26 @@ def test_retry_outcomes(spark, request, which):
     assert total[0] == total[1]
 
 
-def test_interrupted_load_is_reported_not_skipped(spark, sf0001, scratch):
+def test_interrupted_load_is_invisible_and_written_again(spark, sf0001, scratch):
     rows = st.read_results(spark, sf0001).limit(3)
-    # An interrupted write: the load's partition without its commit marker.
-    rows.withColumn("load_id", F.lit("x")).write.partitionBy("load_id").parquet(f"{scratch}/triage_results")
-    with pytest.raises(st.PartialLoadError):
-        st.append_to_store(rows, scratch, "triage_results", "x")
-    assert st.append_to_store(rows, scratch, "triage_results", "y") is True
-    assert st.append_to_store(rows, scratch, "triage_results", "y") is False
+    # An interrupted write: the attempt's partition without its commit marker.
+    rows.withColumn("load_id", F.lit("x~1")).write.partitionBy("load_id").parquet(f"{scratch}/triage_results")
+    assert st.read_results(spark, scratch).count() == 0
+    assert st.append_to_store(rows, scratch, "triage_results", "x").count() == 3
+    assert st.append_to_store(rows, scratch, "triage_results", "x").count() == 3
+    assert st.read_results(spark, scratch).count() == 3
 
 
 def test_generations_switch_tables_and_checkpoints(spark, sf0001, scratch):
     rows = st.read_table(spark, sf0001, "tickets")
     st.create_table(rows.limit(4), scratch, "tickets")
     assert st.checkpoint_location(spark, scratch, "q") == f"{scratch}/_checkpoints/q"
-    first = st.new_generation(spark, scratch)
-    st.append_to_store(rows.limit(2), scratch, "tickets", "a")
-    second = st.new_generation(spark, scratch)
-    assert second > first and st.current_generation(spark, scratch) == second
-    assert st.read_table(spark, scratch, "tickets").count() == 0
-    assert st.checkpoint_location(spark, scratch, "q") == f"{scratch}/{second}/_checkpoints/q"
+    new = st.new_generation()
+    st.append_to_store(rows.limit(2), scratch, "tickets", "a", f"{scratch}/{new}")
+    assert st.read_table(spark, scratch, "tickets").count() == 4
+    st.publish_generation(spark, scratch, new)
+    assert st.current_generation(spark, scratch) == new < st.new_generation()
+    assert st.read_table(spark, scratch, "tickets").count() == 2
+    assert st.checkpoint_location(spark, scratch, "q") == f"{scratch}/{new}/_checkpoints/q"
     # Earlier generations stay on storage.
-    assert spark.read.parquet(f"{scratch}/{first}/tickets").count() == 2
     assert spark.read.parquet(f"{scratch}/tickets").count() == 4

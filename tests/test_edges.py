@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,8 +113,13 @@ def _plan(df) -> str:
 
 
 def test_plan_properties(spark, sf0001):
-    sample = _plan(pi.stratified_sample(spark, sf0001, size=100))
-    assert "WindowGroupLimit" in sample
+    # Rows are only ever ranked within a bucket of their stratum, never a whole stratum in one task.
+    sample = pi.stratified_sample(spark, sf0001, size=100)._jdf.queryExecution().optimizedPlan().toString()
+    ranking = next(line for line in sample.splitlines() if "row_number()" in line and "Window" in line)
+    assert re.search(r"windowspecdefinition\(true_category#\d+, _bucket#\d+L?,", ranking)
+    # The next batch is ranked by keys; no text is shuffled before the last join.
+    batch = pb.next_batch(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert all("text#" not in line for line in batch.splitlines() if "LeftAnti" in line or "row_number()" in line)
     pending = _plan(pb.pending_tickets(spark, sf0001))
     assert "PushedFilters: [IsNotNull(provider), IsNotNull(model), IsNotNull(variant), EqualTo(provider,groq)" in pending
     summary = _plan(pe.variant_summary(spark, sf0001))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import sys
+import uuid
 
 import pytest
 from pyspark import cloudpickle
@@ -77,7 +79,8 @@ def _h(text, salt):
 class FakeModel:
     """A made-up model for the test: fails for some prompts, answers the rest by hash."""
 
-    def __call__(self, prompt, timeout):
+    def __call__(self, request, timeout):
+        prompt = request["messages"][0]["content"]
         if _h(prompt, "fail") % 7 == 0:
             return Reply(500)
         content = json.dumps({"category": "Refund request", "priority": "Low", "sentiment": "Calm",
@@ -87,6 +90,18 @@ class FakeModel:
         return Reply(200, json.dumps(body))
 
 
+class LoggingModel(FakeModel):
+    """Leaves one empty file per request in ``folder``."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self, request, timeout):
+        assert request["temperature"] == 0.1 and request["response_format"] == {"type": "json_object"}
+        open(f"{self.folder}/{uuid.uuid4().hex}", "w").close()
+        return super().__call__(request, timeout)
+
+
 def fake_factory():
     return FakeModel()
 
@@ -119,6 +134,42 @@ def test_run_experiment_is_resumable(spark, sf0001, scratch):
     assert sum(r["pending"] for r in left.collect()) == failed
 
 
+def test_one_request_per_prompt_and_none_when_finished(spark, sf0001, scratch):
+    store, log = _small_store(spark, sf0001, scratch), f"{scratch}/requests"
+    os.mkdir(log)
+    px.run_experiment(spark, store, lambda: LoggingModel(log), "groq", "m", batch_size=7)
+    assert len(os.listdir(log)) == Tables(spark, store).completions().count() == 80
+    t = Tables(spark, store)
+    done = t.results().select(F.col("ticket_id").alias("id")).distinct()
+    finished = t.tickets().join(done, "id", "left_semi")
+    scored = finished.join(t.results().groupBy(F.col("ticket_id").alias("id")).count().where("count = 2"), "id", "left_semi")
+    again = px.run_experiment(spark, store, lambda: LoggingModel(log), "groq", "m", tickets=scored.select("id", "text"))
+    assert again.count() == 0 and len(os.listdir(log)) == 80
+    with pytest.raises(ValueError):
+        px.run_experiment(spark, store, lambda: LoggingModel(log), "groq", "m", "one_shot")
+    assert len(os.listdir(log)) == 80
+
+
+class BreaksDown(FakeModel):
+    """Answers the first batch, whose file it finds, and then takes the run down."""
+
+    def __init__(self, marker):
+        if os.path.exists(marker):
+            raise RuntimeError("made-up breakdown")
+
+
+def test_a_broken_run_keeps_its_finished_batches(spark, sf0001, scratch):
+    store, marker = _small_store(spark, sf0001, scratch), f"{scratch}/down"
+    px.run_experiment(spark, store, fake_factory, "groq", "m", "zero_shot", limit=10)
+    open(marker, "w").close()
+    before = Tables(spark, store).results().count()
+    with pytest.raises(Exception, match="made-up breakdown"):
+        px.run_experiment(spark, store, lambda: BreaksDown(marker), "groq", "m", "zero_shot")
+    assert Tables(spark, store).results().count() == before > 0
+    px.run_experiment(spark, store, fake_factory, "groq", "m", "zero_shot")
+    assert Tables(spark, store).completions().select("ticket_id").distinct().count() == 40
+
+
 def test_scheduled_batch_bounds_and_limit(spark, sf0001, scratch):
     store = _small_store(spark, sf0001, scratch)
     for bad in ({"limit": 0}, {"provider": "other"}, {"variant": "one_shot"}):

@@ -12,6 +12,8 @@ from compare import assert_same
 from ticketflow.operators import ingest as ig
 from ticketflow.operators import sampling as sm
 from ticketflow.plans import ingest as pi
+from ticketflow.plans.experiment import select_work
+from ticketflow.sources.tables import read_table
 from ticketflow.sources import tables as st
 from ticketflow.sources.raw import MissingColumnsError, select_required
 
@@ -192,14 +194,33 @@ def test_ingest_refuses_placeholder_residue(spark, sf001, scratch):
         pi.ingest_tickets(spark, f"{scratch}/raw", f"{scratch}/store", f"{scratch}/csv")
 
 
-def test_large_draws_rank_hash_buckets_exactly(spark, sf001, monkeypatch):
-    # Force the bucket-ranking path that draws above the group-limit threshold use.
-    monkeypatch.setattr(sm, "GROUP_LIMIT_MAX", 10)
+def test_draws_do_not_depend_on_partitioning(spark, sf001):
     clean = pi.dedupe_tickets(spark, sf001)
     a = sorted(tuple(r) for r in sm.stratified_sample(clean.repartition(2), size=500, seed=3).collect())
     b = sorted(tuple(r) for r in sm.stratified_sample(clean.repartition(9), size=500, seed=3).collect())
     assert a == b and len(set(a)) == 500
     assert set(Counter(r[1] for r in a).values()) == {100}
-    monkeypatch.setattr(sm, "GROUP_LIMIT_MAX", 1000)
-    c = sorted(tuple(r) for r in sm.stratified_sample(clean, size=500, seed=3).collect())
-    assert c == a
+
+
+def test_strata_by_another_column(spark):
+    rows = spark.createDataFrame([(f"t{i}", "c", "ab"[i % 2]) for i in range(10)],
+                                 "text string, true_category string, source string")
+    drawn = sm.stratified_sample(rows, size=4, by="source").collect()
+    assert Counter(r["source"] for r in drawn) == {"a": 2, "b": 2}
+    with pytest.raises(sm.SamplingError):
+        sm.stratified_sample(rows, size=5, by="source")
+    with pytest.raises(sm.SamplingError):
+        sm.stratified_sample(rows, size=12, by="source")
+
+
+def test_failed_ingest_leaves_the_store_and_a_good_one_can_be_scored(spark, sf001, scratch):
+    """An ingest whose export cannot be written changes nothing; after a good one, templates are still found."""
+    store = f"{scratch}/store"
+    spark.read.parquet(f"{sf001}/prompt_templates.parquet").write.parquet(f"{store}/prompt_templates")
+    raw = f"{sf001}/raw_tickets.parquet"
+    pi.ingest_tickets(spark, raw, store, f"{scratch}/csv", size=50)
+    first = sorted(tuple(r) for r in read_table(spark, store, "tickets").collect())
+    with pytest.raises(Exception):
+        pi.ingest_tickets(spark, raw, store, f"{scratch}/csv", size=100)
+    assert sorted(tuple(r) for r in read_table(spark, store, "tickets").collect()) == first
+    assert select_work(spark, store, "groq", "m", "both").count() == 100

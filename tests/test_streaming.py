@@ -25,9 +25,9 @@ def _stage(spark, folder, scratch, names):
 def test_escalation_alerts_equal_batch_and_survive_restart(spark, sf001, scratch):
     out, ckpt = f"{scratch}/alerts", f"{scratch}/ckpt"
     sj.run_to_end(sj.escalation_alerts_stream(spark, sf001, sf001, out, ckpt))
-    assert_same(spark.read.parquet(out), sf001, pe.ESCALATION_QUEUE_SQL)
+    assert_same(sj.read_output(spark, out, pe.escalation_queue(spark, sf001).schema.toDDL()), sf001, pe.ESCALATION_QUEUE_SQL)
     sj.run_to_end(sj.escalation_alerts_stream(spark, sf001, sf001, out, ckpt))
-    assert_same(spark.read.parquet(out), sf001, pe.ESCALATION_QUEUE_SQL)
+    assert_same(sj.read_output(spark, out, pe.escalation_queue(spark, sf001).schema.toDDL()), sf001, pe.ESCALATION_QUEUE_SQL)
 
 
 def test_scored_stream_equals_batch_without_duplicates(spark, sf001, scratch):
@@ -75,8 +75,27 @@ def test_pending_prompts_stream(spark, sf001, scratch):
     t = Tables(spark, sf001)
     work = bl.expand_variants(t.tickets(), t.templates(), "zero_shot")
     want = bl.render_prompts(bl.pending_work(work, t.results(), "groq", "lm-swift-8b")).select("id", "prompt")
-    got = spark.read.parquet(out)
+    got = sj.read_output(spark, out, "id long, prompt string")
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
     assert_same(got, sf001, sj.PENDING_PROMPTS_SQL)
     sj.run_to_end(sj.pending_prompts_stream(spark, sf001, sf001, out, ckpt))
-    assert spark.read.parquet(out).count() == got.count()
+    assert sj.read_output(spark, out, "id long, prompt string").count() == want.count()
+
+
+def test_two_scoring_streams_share_a_store(spark, sf0001, scratch):
+    store = _stage(spark, sf0001, scratch, ("tickets", "triage_results"))
+    calls = spark.read.parquet(f"{sf0001}/completions.parquet")
+    for part in (0, 1):
+        st.create_table(calls.where(f"ticket_id % 2 = {part}"), f"{scratch}/calls{part}", "completions")
+        sj.run_to_end(sj.score_completions_stream(spark, f"{scratch}/calls{part}", store, f"{scratch}/ckpt{part}"))
+    got = st.read_loads(spark, store, "triage_results", "stream-").select(*KEY).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, prs.score_completions(spark, sf0001).select(*KEY).collect()))
+
+
+def test_aggregate_stream_restarts_after_an_uncommitted_batch(spark, sf0001, scratch):
+    out, ckpt = f"{scratch}/h", f"{scratch}/c"
+    sj.run_to_end(sj.results_per_hour_stream(spark, sf0001, out, ckpt))
+    for name in os.listdir(f"{ckpt}/commits"):
+        os.remove(f"{ckpt}/commits/{name}")
+    sj.run_to_end(sj.results_per_hour_stream(spark, sf0001, out, ckpt))
+    assert_same(sj.latest_snapshot(spark, out), sf0001, sj.RESULTS_PER_HOUR_SQL)

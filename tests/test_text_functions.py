@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from ticketflow.functions.text import WHITESPACE, contains_token, replace_token_literally, strip_ws
+from ticketflow.functions.text import WHITESPACE, contains_token, folded_equal, replace_token_literally, strip_ws
 from ticketflow.schemas import PRODUCT_PLACEHOLDER
 
 TOKEN = re.compile(re.escape(PRODUCT_PLACEHOLDER), re.IGNORECASE | re.ASCII)
@@ -43,3 +43,9 @@ def test_fill_and_strip_match_python(spark):
         want_has = None if t is None else bool(TOKEN.search(t))
         assert (row["stripped"], row["filled"], row["has"]) == (want_strip, want_fill, want_has), (t, p)
     assert df.where(F.col("t").isNotNull()).count() == len(rows) - 1
+
+
+def test_dotless_i_is_a_letter_of_its_own(spark):
+    row = spark.range(1).select(folded_equal(F.lit("\u0131"), F.lit("i")), folded_equal(F.lit("\u0131A"), F.lit("\u0131a")),
+                                folded_equal(F.lit("I"), F.lit("i"))).first()
+    assert tuple(row) == (False, True, True)

@@ -51,8 +51,13 @@ def replace_token_literally(text: Column | str, value: Column | str, token: str)
 
 
 def casefold(c: Column | str) -> Column:
-    """Approximate Unicode case folding: upper-case, then lower-case."""
-    return F.lower(F.upper(_col(c)))
+    """Approximate Unicode case folding: upper-case, then lower-case.
+
+    Dotless i folds to itself, but its upper case is the common I; a private-use
+    character stands in for it meanwhile.
+    """
+    shielded = F.translate(_col(c), "\u0131", "\ue000")
+    return F.translate(F.lower(F.upper(shielded)), "\ue000", "\u0131")
 
 
 def folded_equal(pred: Column | str, truth: Column | str) -> Column:

@@ -12,16 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketflow.operators.ordering import add_positions
 from ticketflow.schemas import EXPERIMENT, TICKET_SLOT, VARIANTS
 
-# The largest template table that is broadcast to every task. Templates are
-# keyed by variant, so this bounds the number of variants in one run.
-MAX_TEMPLATES = 1000
-
-
 def selected_variants(variant: str | Sequence[str] = "both") -> list[str]:
     """``both`` means zero-shot and few-shot; otherwise the named variant(s)."""
     if isinstance(variant, str):
@@ -33,18 +29,15 @@ def expand_variants(tickets: DataFrame, templates: DataFrame, variant: str | Seq
     """One work row per ticket and selected variant, carrying that variant's template.
 
     Each ticket is exploded into the selected variant names (a narrow step),
-    then equi-joined to the template table, which is broadcast: it holds one
-    row per variant and is filtered to the selected ones, so its size is
-    bounded by ``MAX_TEMPLATES`` rows. A selected variant without a template
-    is an error rather than silently missing work.
+    then equi-joined to the selected templates. They are broadcast after a check
+    that there is exactly one for each selected variant, since a missing one
+    would lose work and a repeated one would pay for each prompt again.
     """
     names = selected_variants(variant)
-    if len(names) > MAX_TEMPLATES:
-        raise ValueError(f"At most {MAX_TEMPLATES} variants per run, got {len(names)}.")
     chosen = templates.where(F.col("variant").isin(names)).select("variant", "template")
-    found = {r[0] for r in chosen.select("variant").take(len(names) + 1)}
-    if found != set(names):
-        raise ValueError(f"No prompt template for variant(s): {sorted(set(names) - found)}")
+    found = sorted(row["variant"] for row in chosen.select("variant").take(len(names) + 1))
+    if found != sorted(names):
+        raise ValueError(f"Expected one prompt template for each of {sorted(names)}, found {found}.")
     work = tickets.select("id", "text", F.explode(F.array(*[F.lit(v) for v in names])).alias("variant"))
     return work.join(F.broadcast(chosen), "variant", "inner").select("id", "text", "variant", "template")
 
@@ -86,35 +79,21 @@ def pending_work(work: DataFrame, results: DataFrame, provider: str, model: str)
     return work.join(done, cond, "left_anti")
 
 
-# Up to this many rows per variant the batch is a group-limited window (one
-# pass); larger batches take a per-variant top-k.
-GROUP_LIMIT_MAX = 1000
+# Ticket ids are ranked within ranges of this many.
+ID_RANGE = 10_000
 
 
-def next_batch(pending: DataFrame, limit: int | None = None, variants: Sequence[str] | None = None) -> DataFrame:
+def next_batch(pending: DataFrame, limit: int | None = None) -> DataFrame:
     """The ``limit`` lowest pending ids per variant; None, 0 or less means all.
 
-    Up to ``GROUP_LIMIT_MAX`` rows per variant this is ``row_number() <= limit``
-    over each variant, which Spark runs with a per-partition group limit: each
-    partition sends at most ``limit`` rows per variant to the final ranking.
-    Larger batches take an ``orderBy(id).limit(n)`` per variant.
+    Only ids and variants are ranked, range by range, up to the range that the
+    last row lies in; other columns are joined to the chosen rows.
     """
     if not limit or limit <= 0:
         return pending
-    if limit <= GROUP_LIMIT_MAX:
-        lowest = Window.partitionBy("variant").orderBy("id")
-        ranked = pending.withColumn("_rank", F.row_number().over(lowest))
-        return ranked.where(F.col("_rank") <= int(limit)).drop("_rank")
-    names = variants
-    if names is None:
-        names = [r[0] for r in pending.select("variant").distinct().collect()]
-    if not names:
-        return pending.limit(0)
-    parts = [pending.where(F.col("variant") == v).orderBy("id").limit(int(limit)) for v in names]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    keys = add_positions(pending.select("id", "variant"), "id", group_cols=["variant"], out="_rank",
+                         keep_first=int(limit), bucket=F.floor(F.col("id") / ID_RANGE)).select("id", "variant")
+    return keys if set(pending.columns) == {"id", "variant"} else pending.join(keys, ["id", "variant"], "left_semi")
 
 
 def completed_tickets(results: DataFrame, n_variants: int = 2) -> DataFrame:

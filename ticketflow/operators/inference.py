@@ -65,13 +65,13 @@ def retry_wait(reply: Reply, attempt: int) -> int:
 
 
 def call_with_retries(
-    send: Callable[[str, int], Reply],
-    prompt: str,
+    send: Callable[[dict, int], Reply],
+    request: dict,
     settings: CallSettings,
     clock: Callable[[], float] = time.perf_counter,
     sleep: Callable[[float], None] = time.sleep,
 ) -> tuple[str | None, int, int, str | None]:
-    """One prompt through the retry loop: ``(body, latency_ms, attempts, error)``.
+    """One request through the retry loop: ``(body, latency_ms, attempts, error)``.
 
     Latency includes the waits. No wait follows the last attempt.
     """
@@ -82,7 +82,7 @@ def call_with_retries(
     for attempt in range(settings.max_retries + 1):
         attempts = attempt + 1
         try:
-            reply = send(prompt, settings.timeout)
+            reply = send(request, settings.timeout)
         except Exception as exc:  # a transport failure is a row error
             error = f"{type(exc).__name__}: {exc}"
             break
@@ -116,7 +116,8 @@ CALL_FIELDS = [
 
 def classify(
     prompts: DataFrame,
-    client_factory: Callable[[], Callable[[str, int], Reply]],
+    client_factory: Callable[[], Callable[[dict, int], Reply]],
+    model: str,
     settings: CallSettings | None = None,
     parallelism: int | None = None,
     prompt_col: str = "prompt",
@@ -124,7 +125,8 @@ def classify(
     """Send each prompt to the model; add ``body, latency_ms, attempts, error, requested_at``.
 
     ``client_factory`` is called once per partition on the executor and must
-    return ``send(prompt, timeout) -> Reply``; its module must be importable
+    return ``send(request, timeout) -> Reply``, where ``request`` is the complete
+    body that ``chat_request`` builds for ``model``; its module must be importable
     there (see ``ticketflow.session.ship_packages``). The rows are spread over
     ``parallelism`` partitions first (round-robin), which is also the number
     of concurrent callers.
@@ -148,7 +150,7 @@ def classify(
                     time.sleep(settings.sleep_seconds)
                 first = False
                 requested = pd.Timestamp.now(tz="UTC")
-                body, latency, attempts, error = call_with_retries(send, prompt, settings)
+                body, latency, attempts, error = call_with_retries(send, chat_request(model, prompt), settings)
                 out["body"].append(body)
                 out["latency_ms"].append(latency)
                 out["attempts"].append(attempts)

@@ -48,6 +48,7 @@ def add_positions(
     start: int = 1,
     keep_first: int | None = None,
     bucket_bits: int | None = None,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add ``out``: dense positions ``start, start+1, ...`` per group.
 
@@ -55,10 +56,12 @@ def add_positions(
     ``tie_cols`` so equal hashes still order the same way on every run. With
     ``keep_first`` only rows whose position within the group is at most that
     many are returned, and buckets past the cutoff are dropped before the
-    window, so a sample of ``n`` rows ranks about ``n`` rows per group.
+    window, so a sample of ``n`` rows ranks about ``n`` rows per group. An
+    ``order_col`` that is no uniform hash needs its own ``bucket``, an expression
+    that never falls as ``order_col`` rises.
     """
-    bits = bucket_bits or default_bucket_bits(df)
-    bucket = F.shiftright(F.col(order_col), 64 - bits)
+    if bucket is None:
+        bucket = F.shiftright(F.col(order_col), 64 - (bucket_bits or default_bucket_bits(df)))
     with_bucket = df.withColumn("_bucket", bucket)
 
     counts = with_bucket.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))

@@ -9,15 +9,12 @@ per-stratum counts are only approximate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketflow.operators.barriers import materialize as compute_once
-from ticketflow.operators.ingest import category_counts
 from ticketflow.operators.ordering import add_positions, seeded_hash
 
-# The most strata a draw accepts; the stratum counts are collected to the driver.
-MAX_STRATA = 10_000
 SAMPLE_SALT = "sample"
 SHUFFLE_SALT = "shuffle"
 
@@ -27,34 +24,22 @@ class SamplingError(ValueError):
 
 
 def check_strata(clean: DataFrame, size: int, by: str = "true_category") -> int:
-    """Validate a stratified draw of ``size`` rows and return the per-stratum count.
+    """The number of rows to draw from each stratum, for ``size`` rows in all.
 
-    Fails on empty input, on a size that is not a multiple of the number of
-    strata, or on a stratum with fewer rows than its share. Only the small
-    table of stratum counts reaches the driver.
+    Fails on empty input, on a size that the strata cannot share equally, and on
+    a stratum with fewer rows than its share. One row, with the number of strata
+    and the smallest of them, reaches the driver.
     """
-    strata = clean.withColumnRenamed(by, "true_category") if by != "true_category" else clean
-    counts = category_counts(strata).limit(MAX_STRATA + 1).collect()
-    if len(counts) > MAX_STRATA:
-        raise SamplingError(f"More than {MAX_STRATA} strata in {by!r}; a stratified draw needs a label column.")
-    if not counts:
-        raise SamplingError("Cannot sample from an empty input.")
-    k = len(counts)
-    if size % k != 0:
-        raise SamplingError(f"Sample size {size} must divide evenly across {k} categories.")
-    per = size // k
-    for row in sorted(counts, key=lambda r: (r["true_category"] is None, r["true_category"] or "")):
-        if row["tickets"] < per:
-            raise SamplingError(
-                f"Category {row['true_category']!r} has only {row['tickets']} rows; "
-                f"need {per} for stratified sampling."
-            )
-    return per
-
-
-# Above this many rows per stratum the exact draw ranks hash buckets instead of
-# relying on Spark's per-partition group limit (its default threshold).
-GROUP_LIMIT_MAX = 1000
+    strata = clean.groupBy(F.col(by).cast("string").alias("name")).agg(F.count(F.lit(1)).alias("rows"))
+    found = strata.agg(F.count(F.lit(1)).alias("strata"), F.min(F.struct("rows", "name")).alias("smallest")).first()
+    if not found["strata"]:
+        raise SamplingError("There are no rows to draw from.")
+    share, rest = divmod(size, found["strata"])
+    if rest:
+        raise SamplingError(f"{size} rows cannot be shared equally by {found['strata']} values of {by!r}.")
+    if found["smallest"]["rows"] < share:
+        raise SamplingError(f"{by} = {found['smallest']['name']!r} can give {found['smallest']['rows']} of {share} rows.")
+    return share
 
 
 def stratified_sample(
@@ -73,11 +58,8 @@ def stratified_sample(
     ``materialize`` the input is computed once (checkpointed when the session
     has a checkpoint folder), so the check and the draw do not each recompute it.
 
-    For up to ``GROUP_LIMIT_MAX`` rows per stratum the draw is
-    ``row_number() <= n`` over the stratum, which Spark plans as a
-    per-partition top-n before the shuffle: each input partition sends at
-    most ``n`` rows per stratum, however large the stratum. Larger draws rank
-    hash buckets (``add_positions``).
+    The draw ranks only the hash buckets that its last row can lie in (see
+    ``add_positions``), so no task holds a whole stratum.
     """
     cols = list(clean.columns)
     if size <= 0:
@@ -90,9 +72,6 @@ def stratified_sample(
         k = clean.select(by).distinct().count()
         per = size // max(k, 1)
     hashed = clean.withColumn("_h", seeded_hash(seed, SAMPLE_SALT, cols))
-    if per <= GROUP_LIMIT_MAX:
-        order = Window.partitionBy(by).orderBy(F.col("_h"), *[F.col(c) for c in cols])
-        return hashed.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per).select(*cols)
     chosen = add_positions(hashed, "_h", tie_cols=cols, group_cols=[by], out="_rank", keep_first=per)
     return chosen.select(*cols)
 

@@ -40,10 +40,10 @@ def next_batch(
     spark: SparkSession, folder: str, provider: str = PROVIDER, model: str = MODEL, limit: int | None = BATCH_LIMIT
 ) -> DataFrame:
     t = Tables(spark, folder)
-    # Both variants in one anti-join on (id, variant), then the lowest ids per variant.
-    work = t.tickets().select("id", "text", F.explode(F.array(*[F.lit(v) for v in VARIANTS])).alias("variant"))
-    pending = bl.pending_work(work, t.results(), provider, model)
-    return bl.next_batch(pending, limit, VARIANTS).select("variant", "id", "text")
+    # Keys first: both variants in one anti-join, then the lowest ids; the text joins only the chosen rows.
+    work = t.tickets().select("id", F.explode(F.array(*[F.lit(v) for v in VARIANTS])).alias("variant"))
+    chosen = bl.next_batch(bl.pending_work(work, t.results(), provider, model), limit)
+    return chosen.join(t.tickets(), "id").select("variant", "id", "text")
 
 
 def completed_tickets(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """The resumable scoring job and its scheduled and draining forms.
 
-``run_experiment`` picks the pending work of one ``(provider, model)`` for the
-chosen variants, renders prompts, calls the model, stores every raw response
-in ``completions`` *before* parsing (model calls must not be repeated by a
-second action), then parses, flags escalations, appends new results and
-stores a refreshed ticket status. A second run of a finished experiment finds
-no pending work and makes no calls. Calls that fail stay out of the log, so a
-later run retries them.
+``run_experiment`` works through the pending tickets of one ``(provider, model)``
+in batches. Each batch picks keys first, joins text and template to the chosen
+ones, numbers the prompts and calls the model once per prompt; the raw responses
+are stored in ``completions`` before they are parsed, and the batch's results are
+appended to the log before the next batch starts. A run that breaks off keeps
+everything it has stored. A second run of a finished experiment finds no pending
+work and makes no calls. Calls that fail stay out of the log and are tried once
+per run, so a later run retries them.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from ticketflow.plans.inputs import Tables
 from ticketflow.plans.results import append_results, store_status_snapshot
 from ticketflow.sources import tables as st
 
-ClientFactory = Callable[[], Callable[[str, int], Reply]]
+ClientFactory = Callable[[], Callable[[dict, int], Reply]]
 
 
 class ModelCallError(RuntimeError):
@@ -38,27 +39,32 @@ SCHEDULED_PROVIDERS = ("groq", "openai")
 SCHEDULED_VARIANTS = ("zero_shot", "few_shot", "both")
 
 
+# Prompts per variant between two commits.
+BATCH_SIZE = 5000
+
+
 def select_work(
     spark: SparkSession, store: str, provider: str, model: str, variant: str = "both", limit: int | None = None,
-    tickets: DataFrame | None = None,
+    tickets: DataFrame | None = None, skip: DataFrame | None = None,
 ) -> DataFrame:
     """Rendered prompts of the pending work: ``id, variant, prompt``.
 
-    ``limit`` keeps the lowest pending ids per variant (None or <= 0: all).
+    ``limit`` keeps the lowest pending ids per variant (None or <= 0: all),
+    ``skip`` leaves out its ``ticket_id, variant`` rows.
     """
     t = Tables(spark, store)
-    results = t.results()
-    if tickets is None:
-        source = t.tickets()
-    else:
+    results, source = t.results(), t.tickets() if tickets is None else tickets
+    if tickets is not None:
         # A given set of tickets (a micro-batch) is small: filter the log to it before the
         # anti-join instead of shuffling every stored key.
-        source = tickets
         results = results.join(tickets.select(F.col("id").alias("ticket_id")).distinct(), "ticket_id", "left_semi")
-    work = bl.expand_variants(source, t.templates(), variant)
-    pending = bl.pending_work(work, results, provider, model)
-    batch = bl.next_batch(pending, limit, bl.selected_variants(variant))
-    return bl.render_prompts(batch).select("id", "variant", "prompt")
+    variants = F.array(*[F.lit(name) for name in bl.selected_variants(variant)])
+    keys = bl.pending_work(source.select("id", F.explode(variants).alias("variant")), results, provider, model)
+    if skip is not None:
+        keys = keys.join(skip.select(F.col("ticket_id").alias("id"), "variant"), ["id", "variant"], "left_anti")
+    chosen = bl.next_batch(keys, limit)
+    work = bl.expand_variants(source.join(chosen.select("id").distinct(), "id", "left_semi"), t.templates(), variant)
+    return bl.render_prompts(work.join(chosen, ["id", "variant"], "left_semi")).select("id", "variant", "prompt")
 
 
 def call_and_store(
@@ -71,16 +77,16 @@ def call_and_store(
     parallelism: int | None,
     load_id: str,
 ) -> DataFrame:
-    """Call the model for every prompt and append the raw calls to ``completions``.
+    """Call the model once for every prompt and append the raw calls to ``completions``.
 
-    Returns the stored calls of this load, read back from the store.
+    Prompts are numbered before the calls, because numbering reads its input
+    twice. Returns the stored calls of this load, read back from the store.
     """
-    spark = prompts.sparkSession
-    calls = classify(prompts, client_factory, settings, parallelism)
-    first_call = _next_call_id(spark, store)
-    keyed = calls.withColumn("_h", F.xxhash64("id", "variant"))
-    numbered = add_positions(keyed, "_h", tie_cols=["id", "variant"], out="call_id", start=first_call)
-    rows = numbered.select(
+    keyed = prompts.withColumn("_h", F.xxhash64("id", "variant"))
+    numbered = materialize(add_positions(keyed, "_h", tie_cols=["id", "variant"], out="call_id",
+                                         start=_next_call_id(prompts.sparkSession, store)).drop("_h"))
+    calls = classify(numbered, client_factory, model, settings, parallelism)
+    rows = calls.select(
         "call_id",
         F.col("id").alias("ticket_id"),
         F.lit(provider).alias("provider"),
@@ -92,8 +98,7 @@ def call_and_store(
         "error",
         "requested_at",
     )
-    st.append_to_store(rows, store, "completions", load_id)
-    return spark.read.parquet(st.load_path(spark, store, "completions", load_id))
+    return st.append_to_store(rows, store, "completions", load_id)
 
 
 def _next_call_id(spark: SparkSession, store: str) -> int:
@@ -106,12 +111,12 @@ def store_new_results(
 ) -> DataFrame:
     """Parse stored calls and append their results to the log; return the rows added."""
     t = Tables(spark, store)
-    stored = st.read_store_table_without(spark, store, "triage_results", load_id)
+    stored = t.results()
     new_rows = materialize(cp.score_completions(calls, stored, t.tickets(), threshold))
     if new_rows.isEmpty():
         return spark.createDataFrame([], schemas.TRIAGE_RESULTS)
     added = append_results(spark, store, new_rows, load_id, stored)
-    store_status_snapshot(spark, store, load_id)
+    store_status_snapshot(spark, store, added, load_id)
     return added
 
 
@@ -128,26 +133,39 @@ def run_experiment(
     parallelism: int | None = None,
     tickets: DataFrame | None = None,
     on_error: str = "keep",
+    batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
     """Score the pending tickets of one experiment; return the results added.
 
     The provider name is lower-cased. With ``tickets`` only those tickets are
-    considered (the streaming form passes each micro-batch). A failed call is
-    stored with its error and its ticket stays pending (``on_error='keep'``);
-    with ``on_error='fail'`` the run raises after storing every call and
-    result, so nothing already paid for is lost.
+    considered (the streaming form passes each micro-batch). ``limit`` bounds the
+    tickets per variant, ``batch_size`` how many of them are committed together.
+    A failed call is stored with its error and its ticket stays pending
+    (``on_error='keep'``); with ``on_error='fail'`` the run raises after storing
+    every call and result, so nothing already paid for is lost.
     """
+    unknown = set(bl.selected_variants(variant)).difference(schemas.VARIANTS)
+    if unknown:
+        raise ValueError(f"The result log has no variant {', '.join(sorted(unknown))}.")
     provider = provider.lower()
     settings = settings or CallSettings()
-    load_id = st.new_load_id()
-    prompts = select_work(spark, store, provider, model, variant, limit, tickets)
-    calls = call_and_store(prompts, store, client_factory, provider, model, settings, parallelism, load_id)
-    added = store_new_results(spark, store, calls, threshold, load_id)
+    run_id, number, left = st.new_load_id(), 0, limit if limit and limit > 0 else None
+    while left is None or left > 0:
+        size = batch_size if left is None else min(batch_size, left)
+        tried = st.read_loads(spark, store, "completions", run_id)
+        prompts = materialize(select_work(spark, store, provider, model, variant, size, tickets, tried))
+        if prompts.isEmpty():
+            break
+        load_id = f"{run_id}-{number}"
+        calls = call_and_store(prompts, store, client_factory, provider, model, settings, parallelism, load_id)
+        store_new_results(spark, store, calls, threshold, load_id)
+        number, left = number + 1, None if left is None else left - size
     if on_error == "fail":
+        calls = st.read_loads(spark, store, "completions", run_id)
         failed = calls.where(F.col("error").isNotNull()).select("ticket_id", "variant", "error").take(5)
         if failed:
             raise ModelCallError(f"Model calls failed (first {len(failed)} shown): {failed}")
-    return added
+    return st.read_loads(spark, store, "triage_results", run_id)
 
 
 def drain_backlog(
@@ -157,24 +175,18 @@ def drain_backlog(
     provider: str,
     model: str,
     variant: str = "both",
-    batch_size: int | None = None,
+    batch_size: int = BATCH_SIZE,
     threshold: float = ev.DEFAULT_THRESHOLD,
     settings: CallSettings | None = None,
     parallelism: int | None = None,
-    max_rounds: int = 1000,
 ) -> DataFrame:
-    """Repeat ``run_experiment`` until nothing is pending or a round adds nothing.
+    """Try every pending ticket of an experiment once, batch by batch.
 
-    A round that adds no result means only failing tickets remain. Returns
-    the backlog of the experiment afterwards (one row per variant).
+    What is pending afterwards are tickets whose calls fail. Returns the backlog
+    of the experiment (one row per variant).
     """
-    for _ in range(max_rounds):
-        if select_work(spark, store, provider.lower(), model, variant, 1).isEmpty():
-            break
-        added = run_experiment(spark, store, client_factory, provider, model, variant, batch_size, threshold,
-                               settings, parallelism)
-        if added.isEmpty():
-            break
+    run_experiment(spark, store, client_factory, provider, model, variant, None, threshold, settings, parallelism,
+                   batch_size=batch_size)
     t = Tables(spark, store)
     return experiment_backlog(t.tickets(), t.results(), provider.lower(), model, bl.selected_variants(variant))
 

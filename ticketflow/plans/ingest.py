@@ -4,7 +4,7 @@ The query functions read ``raw_tickets`` from a table folder and return one
 cleaning stage each. ``ingest_tickets`` is the job: validate, clean, check for
 placeholder residue, draw an exact stratified sample, number it in shuffled
 order and store it as pending tickets, either replacing the store's tickets
-(clearing results, calls and stream checkpoints first) or appending to them.
+(results, calls and stream checkpoints then start anew) or appending to them.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from ticketflow.plans.inputs import Tables
 from ticketflow.functions.text import WHITESPACE_CODE_POINTS
 from ticketflow.schemas import CLEAN_TICKET_COLUMNS, RAW_REQUIRED_COLUMNS
 from ticketflow.sources.raw import read_raw_tickets as read_raw_export
-from ticketflow.sources.tables import append_to_store, load_path, new_generation, new_load_id, read_table
+from ticketflow.sources.tables import append_to_store, new_generation, new_load_id, publish_generation, read_table
 
 SAMPLE_SIZE = 200
 SEED = 42
@@ -29,6 +29,10 @@ class PlaceholderResidueError(ValueError):
     """Cleaned descriptions still hold the product placeholder."""
 
 
+def _unfilled(rows: int) -> PlaceholderResidueError:
+    return PlaceholderResidueError(f"The product name was not filled in everywhere: {rows} descriptions keep the token.")
+
+
 def read_raw_tickets(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).raw()
 
@@ -88,7 +92,7 @@ def check_residue(raw: DataFrame) -> None:
     """Fail when any filled description still holds the placeholder."""
     row = ig.placeholder_residue(ig.fill_placeholders(raw, keep=())).collect()[0]
     if row["residue"] > 0:
-        raise PlaceholderResidueError(f"{row['residue']} cleaned tickets still contain product placeholders")
+        raise _unfilled(row["residue"])
 
 
 def ingest_tickets(
@@ -114,37 +118,34 @@ def ingest_tickets(
     groups = materialize(ig.clean_with_residue(raw))
     residue = groups.agg(F.sum("residue")).first()[0] or 0
     if residue > 0:
-        raise PlaceholderResidueError(f"{residue} cleaned tickets still contain product placeholders")
+        raise _unfilled(residue)
     clean = ig.drop_blank_tickets(groups).select(*CLEAN_TICKET_COLUMNS)
     sample = sm.stratified_sample(clean, size=size, seed=seed, materialize=False)
     start = 1 if replace else sm.next_ticket_id(read_table(spark, store, "tickets"))
-    numbered = sm.assign_ids(sample.select(*CLEAN_TICKET_COLUMNS), seed=seed, start=start)
-    written = load_tickets(spark, numbered, store, replace)
-    if size > 0:
-        stored = written.count()
-        if stored != size:
-            raise sm.SamplingError(f"Expected {size} sampled tickets, stored {stored}.")
-    export_sample(written, sample_path)
-    return written
+    numbered = materialize(sm.assign_ids(sample.select(*CLEAN_TICKET_COLUMNS), seed=seed, start=start))
+    drawn = numbered.count()
+    if size > 0 and drawn != size:
+        raise sm.SamplingError(f"The draw gave {drawn} tickets where {size} were asked for.")
+    export_sample(numbered, sample_path)
+    return load_tickets(spark, numbered, store, replace)
 
 
 def load_tickets(spark: SparkSession, rows: DataFrame, store: str, replace: bool = True) -> DataFrame:
     """Store numbered ticket rows (``id`` plus the four fields) as pending; return them as written.
 
-    Replace starts a new store generation and writes the tickets there: the
-    previous tickets, results, calls and stream checkpoints drop out of view
-    (their ticket ids would otherwise point at the new tickets) but are kept
-    on storage. Append adds the rows as a new load of the current generation
-    and keeps everything stored, without comparing them with stored tickets.
+    Replace writes the tickets as a new store generation and publishes it when
+    they are complete: the previous tickets, results, calls and stream
+    checkpoints then drop out of view (their ticket ids would otherwise point at
+    the new tickets) but are kept on storage. Append adds the rows as a new load
+    of the current generation and keeps everything stored, without comparing
+    them with stored tickets.
     """
     pending = rows.select("id", *CLEAN_TICKET_COLUMNS).withColumn("status", F.lit("pending"))
-    load_id = new_load_id()
-    if replace:
-        new_generation(spark, store)
-    append_to_store(pending, store, "tickets", load_id)
-    return spark.read.parquet(load_path(spark, store, "tickets", load_id)).select(
-        "id", *CLEAN_TICKET_COLUMNS, "status"
-    )
+    generation = new_generation() if replace else None
+    written = append_to_store(pending, store, "tickets", new_load_id(), f"{store}/{generation}" if generation else None)
+    if generation:
+        publish_generation(spark, store, generation)
+    return written.select("id", *CLEAN_TICKET_COLUMNS, "status")
 
 
 def export_sample(tickets: DataFrame, path: str) -> None:

@@ -11,6 +11,7 @@ writes unusable calls to their own table; they never reach the log.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketflow.operators import backlog as bl
 from ticketflow.operators import completions as cp
@@ -80,8 +81,7 @@ def quarantine_completions(spark: SparkSession, store: str, load_id: str | None
     """
     load_id = load_id or st.new_load_id()
     bad = cp.quarantine_bad_completions(Tables(spark, store).completions())
-    st.append_to_store(bad, store, "quarantine", load_id)
-    return spark.read.parquet(st.load_path(spark, store, "quarantine", load_id))
+    return st.append_to_store(bad, store, "quarantine", load_id)
 
 
 def merge_completions(
@@ -101,7 +101,7 @@ def merge_completions(
     if new_rows.isEmpty():
         return new_rows.limit(0)
     added = append_results(spark, store, new_rows, load_id, results)
-    store_status_snapshot(spark, store, load_id)
+    store_status_snapshot(spark, store, added, load_id)
     return added
 
 
@@ -117,14 +117,15 @@ def append_results(
     """
     rs.check_new_results(new_rows)
     numbered = rs.number_new_results(new_rows, rs.next_result_id(stored))
-    st.append_to_store(numbered, store, "triage_results", load_id)
-    return spark.read.parquet(st.load_path(spark, store, "triage_results", load_id))
+    return st.append_to_store(numbered, store, "triage_results", load_id)
 
 
-def store_status_snapshot(spark: SparkSession, store: str, load_id: str) -> None:
-    """Write the refreshed ``id, status`` of every ticket as a new snapshot."""
+def store_status_snapshot(spark: SparkSession, store: str, added: DataFrame, load_id: str) -> None:
+    """Append the refreshed ``id, status`` of the tickets that ``added`` results belong to."""
     t = Tables(spark, store)
-    status = bl.mark_processed(t.tickets(), t.results())
+    ids = added.select("ticket_id").distinct()
+    status = bl.mark_processed(t.tickets().join(ids, F.col("id") == F.col("ticket_id"), "left_semi"),
+                               t.results().join(ids, "ticket_id", "left_semi"))
     st.append_to_store(status, store, "ticket_status", load_id)
 
 

@@ -5,14 +5,15 @@ A *table folder* is any folder holding tables either as single Parquet files
 A *store* is a table folder this library writes to, and it is append-only:
 nothing the library writes there is ever deleted or overwritten.
 
-* Every append lands in its own ``load_id=<id>`` partition and leaves a
-  commit marker; an append whose marker exists was committed before (a
-  retried job, a replayed micro-batch) and is skipped, so it is never
-  written twice.
-* Replacing the tickets starts a new *generation*: a fresh set of tables under
-  ``<store>/<generation>/``, recorded by a new marker in
-  ``<store>/_generations``. Readers use the newest generation, so results and
-  calls of the old tickets disappear from view without being deleted.
+* Every append is written as its own ``load_id=<load>~<attempt>`` partition and
+  then named by a commit marker. Readers skip attempts without a marker, so an
+  interrupted write stays invisible and its load can simply be written again;
+  a load that has a marker (a retried job, a replayed micro-batch) is skipped.
+* Replacing the tickets starts a new *generation*: tickets, results, calls and
+  stream checkpoints live under ``<store>/<generation>/``, published by a marker
+  in ``<store>/_generations`` once they are complete. Readers use the newest
+  generation, so results and calls of the old tickets disappear from view
+  without being deleted. Templates, prices and raw exports belong to all generations.
 
 Store tables are always read with the fixed schemas of ``ticketflow.schemas``:
 columns missing from older files read as NULL, extra columns are dropped, and
@@ -24,7 +25,6 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,25 +32,42 @@ from pyspark.sql import types as T
 from ticketflow import schemas
 
 LOAD_COLUMN = "load_id"
+ATTEMPT = "~"
+COMMITTED = "_committed"
+GENERATIONS = "_generations"
 
+# Tables that every generation of a store shares.
+SHARED_TABLES = ("prompt_templates", "cost_profiles", "raw_tickets")
 
-def table_path(spark: SparkSession, folder: str, name: str) -> str | None:
-    """The path of table ``name`` under ``folder`` (or its newest generation), or None."""
-    root = store_root(spark, folder)
-    for candidate in (f"{root}/{name}.parquet", f"{root}/{name}"):
-        if path_exists(spark, candidate):
-            return candidate
-    return None
+
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of files and folders in ``path``; none when it does not exist."""
+    fs, hpath = _file_system(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def table_paths(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """Where the rows of table ``name`` lie: a delivered file, a folder of loads, or both."""
+    root = folder if name in SHARED_TABLES else store_root(spark, folder)
+    return [path for path in (f"{root}/{name}.parquet", f"{root}/{name}") if path_exists(spark, path)]
+
+
+def table_path(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The first of ``table_paths``, or None."""
+    return next(iter(table_paths(spark, folder, name)), None)
+
+
 def read_table(
     spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None
 ) -> DataFrame:
@@ -58,22 +75,30 @@ def read_table(
 
     With no schema the store schema of that name is used when there is one;
     other tables (templates, cost profiles, raw exports) read as stored. A
-    missing table with a known schema reads as empty.
+    missing table with a known schema reads as empty. Rows appended to a table
+    that was delivered as a file are read together with the file.
     """
     schema = schema or schemas.STORE_SCHEMAS.get(name)
-    path = table_path(spark, folder, name)
-    if path is None:
+    paths = table_paths(spark, folder, name)
+    if not paths:
         if schema is None:
             raise FileNotFoundError(f"table {name!r} not found under {folder}")
         return spark.createDataFrame([], schema)
-    if schema is None:
-        return spark.read.parquet(path)
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        # A folder that exists but holds no data files yet.
-        return spark.createDataFrame([], schema)
-    return df.select(*[f.name for f in schema.fields])
+    parts = [_read_loads(spark, path, schema).drop(LOAD_COLUMN) for path in paths]
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def _read_loads(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
+    """The committed rows under ``path``, with their load when it holds loads."""
+    if path.endswith(".parquet") or schema is None:
+        return spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path)
+    loads = [n.partition("=")[2] for n in names_in(spark, path) if n.startswith(f"{LOAD_COLUMN}=")]
+    committed = set(names_in(spark, f"{path}/{COMMITTED}"))
+    interrupted = [load for load in loads if ATTEMPT in load and load not in committed]
+    rows = spark.read.schema(T.StructType(schema.fields + [T.StructField(LOAD_COLUMN, T.StringType())])).parquet(path)
+    if interrupted:
+        rows = rows.where(F.col(LOAD_COLUMN).isNull() | ~F.col(LOAD_COLUMN).isin(interrupted))
+    return rows
 
 
 def read_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,22 +111,20 @@ def read_results(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "triage_results", schemas.TRIAGE_RESULTS)
 
 
-def read_store_table_without(spark: SparkSession, store: str, name: str, load_id: str) -> DataFrame:
-    """Store table ``name`` without the rows of load ``load_id``.
+def read_loads(spark: SparkSession, store: str, name: str, load: str, schema: T.StructType | None = None) -> DataFrame:
+    """Committed rows of store table ``name`` whose load id starts with ``load``; empty when there are none."""
+    schema = schema or schemas.STORE_SCHEMAS[name]
+    path = table_dir(spark, store, name)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return _read_loads(spark, path, schema).where(F.col(LOAD_COLUMN).startswith(load)).drop(LOAD_COLUMN)
 
-    Used when a load is (re)written: its own earlier copy must not count as
-    already stored. The excluded partition is pruned, never scanned.
-    """
-    schema = schemas.STORE_SCHEMAS[name]
-    path = table_path(spark, store, name)
-    if path is None or path.endswith(".parquet"):
-        return read_table(spark, store, name, schema)
-    with_load = T.StructType(schema.fields + [T.StructField(LOAD_COLUMN, T.StringType())])
-    try:
-        df = spark.read.schema(with_load).parquet(path)
-    except AnalysisException:
+
+def read_committed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The committed rows of all loads under ``path``; empty when there are none."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return df.where(F.col(LOAD_COLUMN) != load_id).select(*[f.name for f in schema.fields])
+    return _read_loads(spark, path, schema).drop(LOAD_COLUMN)
 
 
 def new_load_id() -> str:
@@ -109,37 +132,27 @@ def new_load_id() -> str:
     return uuid.uuid4().hex
 
 
-class PartialLoadError(RuntimeError):
-    """A load's partition exists but its commit marker does not."""
-
+def append_to_store(df: DataFrame, store: str, name: str, load_id: str, root: str | None = None) -> DataFrame:
+    """Append ``df`` to store table ``name`` as load ``load_id``, once; return the load's rows as stored.
 
-def append_to_store(df: DataFrame, store: str, name: str, load_id: str) -> bool:
-    """Append ``df`` to store table ``name`` as load ``load_id``; False if already there.
-
-    The rows land in their own ``load_id`` partition, and a marker in the
-    table's hidden ``_committed`` folder records the finished write. A load
-    with a marker was committed by an earlier attempt with the same id (a
-    retried job or a replayed micro-batch) and is skipped, so a load is
-    written at most once and nothing is overwritten. A partition without a
-    marker is an interrupted write; it is reported rather than skipped or
-    written twice.
+    ``root`` names a generation that is not published yet.
     """
     spark = df.sparkSession
-    target = table_dir(spark, store, name)
-    marker = f"{target}/_committed/{load_id}"
-    if path_exists(spark, marker):
-        return False
-    if path_exists(spark, f"{target}/{LOAD_COLUMN}={load_id}"):
-        raise PartialLoadError(f"Load {load_id!r} of {target} exists without its commit marker; inspect it.")
-    _with_load(df, name, load_id).write.mode("append").partitionBy(LOAD_COLUMN).parquet(target)
-    _touch(spark, marker)
-    return True
+    schema = schemas.STORE_SCHEMAS.get(name, df.schema)
+    target = f"{root}/{name}" if root else table_dir(spark, store, name)
+    done = [n for n in names_in(spark, f"{target}/{COMMITTED}") if n.startswith(load_id + ATTEMPT)]
+    attempt = done[0] if done else f"{load_id}{ATTEMPT}{uuid.uuid4().hex[:8]}"
+    if not done:
+        _with_load(df, name, attempt).write.mode("append").partitionBy(LOAD_COLUMN).parquet(target)
+        _touch(spark, f"{target}/{COMMITTED}/{attempt}")
+    written = f"{target}/{LOAD_COLUMN}={attempt}"
+    # An append without rows leaves no partition.
+    return spark.read.schema(schema).parquet(written) if path_exists(spark, written) else spark.createDataFrame([], schema)
 
 
 def _touch(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, False).close()
+    fs, hpath = _file_system(spark, path)
+    fs.create(hpath, False).close()
 
 
 def create_table(df: DataFrame, store: str, name: str, load_id: str = "base") -> None:
@@ -148,11 +161,6 @@ def create_table(df: DataFrame, store: str, name: str, load_id: str = "base") ->
     _with_load(df, name, load_id).write.mode("errorifexists").partitionBy(LOAD_COLUMN).parquet(target)
 
 
-def load_path(spark: SparkSession, store: str, name: str, load_id: str) -> str:
-    """Where load ``load_id`` of store table ``name`` lives."""
-    return f"{table_dir(spark, store, name)}/{LOAD_COLUMN}={load_id}"
-
-
 def table_dir(spark: SparkSession, store: str, name: str) -> str:
     """The directory of store table ``name`` in the store's newest generation."""
     return f"{store_root(spark, store)}/{name}"
@@ -164,21 +172,13 @@ def _with_load(df: DataFrame, name: str, load_id: str) -> DataFrame:
     return out.withColumn(LOAD_COLUMN, F.lit(load_id))
 
 
-GENERATIONS = "_generations"
-
-
 def current_generation(spark: SparkSession, store: str) -> str | None:
     """The store's newest generation, or None for a store never replaced.
 
     Generation names start with a zero-padded start time, so the newest sorts
     last; markers are only ever added.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{store}/{GENERATIONS}")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    names = sorted(status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory())
+    names = names_in(spark, f"{store}/{GENERATIONS}")
     return names[-1] if names else None
 
 
@@ -188,13 +188,14 @@ def store_root(spark: SparkSession, folder: str) -> str:
     return f"{folder}/{gen}" if gen else folder
 
 
-def new_generation(spark: SparkSession, store: str) -> str:
-    """Start a new, empty store generation and return its name."""
-    gen = f"g{time.time_ns():020d}-{new_load_id()[:8]}"
-    spark.createDataFrame([(gen,)], "generation string").coalesce(1).write.mode("errorifexists").parquet(
-        f"{store}/{GENERATIONS}/{gen}"
-    )
-    return gen
+def new_generation() -> str:
+    """The name of a new generation; ``publish_generation`` makes it current."""
+    return f"g{time.time_ns():020d}-{new_load_id()[:8]}"
+
+
+def publish_generation(spark: SparkSession, store: str, generation: str) -> None:
+    """Let readers use ``generation``, whose tables are complete."""
+    _touch(spark, f"{store}/{GENERATIONS}/{generation}")
 
 
 def checkpoint_location(spark: SparkSession, store: str, query_name: str) -> str:
@@ -202,20 +203,34 @@ def checkpoint_location(spark: SparkSession, store: str, query_name: str) -> str
     return f"{store_root(spark, store)}/_checkpoints/{query_name}"
 
 
+class StoredTypeError(ValueError):
+    """A stored column has another type than the store's schema."""
+
+
 def setup_store(spark: SparkSession, store: str) -> DataFrame:
     """Create missing store tables empty and describe the resulting schemas.
 
     Idempotent: existing tables are never rewritten; older result tables that
     lack ``provider`` and ``model`` read them as NULL through ``read_table``.
+    A stored column whose type differs from the store's schema is an error.
     Returns one row per column: ``table_name, position, column_name, data_type``.
     """
-    for name in ("tickets", "triage_results"):
-        if table_path(spark, store, name) is None:
-            create_table(spark.createDataFrame([], schemas.STORE_SCHEMAS[name]), store, name)
     rows = []
     for name in ("tickets", "triage_results"):
-        for pos, field in enumerate(read_table(spark, store, name).schema.fields, start=1):
-            rows.append((name, pos, field.name, field.dataType.simpleString()))
+        schema = schemas.STORE_SCHEMAS[name]
+        if not table_paths(spark, store, name):
+            create_table(spark.createDataFrame([], schema), store, name)
+        stored = {}
+        for path in table_paths(spark, store, name):
+            if path.endswith(".parquet") or any(n.startswith(f"{LOAD_COLUMN}=") or n.endswith(".parquet")
+                                                for n in names_in(spark, path)):
+                stored |= {f.name: f.dataType for f in spark.read.option("mergeSchema", True).parquet(path).schema}
+        for position, field in enumerate(schema.fields, start=1):
+            found = stored.get(field.name, field.dataType)
+            if found != field.dataType:
+                raise StoredTypeError(f"{name}.{field.name} is stored as {found.simpleString()}, "
+                                      f"not {field.dataType.simpleString()}")
+            rows.append((name, position, field.name, found.simpleString()))
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string"
     )

@@ -3,14 +3,15 @@
 Every job keeps a checkpoint, so a restart resumes from the last committed
 micro-batch. Exactly-once output comes from the sink:
 
-* append-only outputs (prompts, alerts) use the Parquet file sink, which
-  commits each batch once through its own log;
-* appends to the prediction log go through ``foreachBatch`` and land in a load
-  partition named after the batch id; a replayed batch finds its load already
-  committed and adds nothing;
+* appended rows (results, prompts, alerts) go through ``foreachBatch`` and land
+  in a load named after the stream and the batch; a replayed batch finds its
+  load committed and adds nothing, an interrupted one is written again;
 * running aggregates (hourly counts, the experiment summary) keep their
-  state in the checkpoint and write their small, complete result table once
-  per batch into ``batch_id=<id>``; ``latest_snapshot`` reads the newest.
+  state in the checkpoint and write their small, complete result table in a new
+  folder for every attempt at a batch; ``latest_snapshot`` reads the newest complete one.
+
+Stored tables that a batch is compared with are read inside the batch, so rows
+that arrive while a stream runs are seen.
 
 No watermark is used: results arriving days late must still be counted, and
 the aggregate state is bounded by hours x experiments, not by rows.
@@ -18,15 +19,19 @@ the aggregate state is bounded by hours x experiments, not by rows.
 
 from __future__ import annotations
 
+import json
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketflow import schemas
-from ticketflow.operators import backlog as bl
 from ticketflow.operators import completions as cp
 from ticketflow.operators import evaluation as ev
 from ticketflow.operators.barriers import materialize
+from ticketflow.plans.experiment import select_work
 from ticketflow.plans.inputs import Tables
 from ticketflow.plans.results import append_results
 from ticketflow.sources import tables as st
@@ -37,6 +42,27 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when its checkpoint was started."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
+def _append_each_batch(rows_of, out_path: str, checkpoint: str):
+    """Append what ``rows_of`` makes of each batch to ``out_path``, once per batch."""
+    folder, _, name = out_path.rstrip("/").rpartition("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        load_id = f"stream-{_stream_id(batch.sparkSession, checkpoint)}-{batch_id}"
+        st.append_to_store(rows_of(batch), folder, name, load_id, root=folder)
+
+    return write
+
+
+def read_output(spark: SparkSession, out_path: str, schema: str) -> DataFrame:
+    """The rows a stream has appended to ``out_path``."""
+    return st.read_committed(spark, out_path, T.StructType.fromDDL(schema))
+
+
 def score_completions_stream(
     spark: SparkSession,
     calls_folder: str,
@@ -52,14 +78,14 @@ def score_completions_stream(
     Each micro-batch is parsed and checked against the store's tickets and
     results; a key already in the log is skipped, so a key is written at most
     once over the life of the stream. The batch's rows are written as load
-    ``stream-<batch id>``, which makes a replayed batch idempotent.
+    ``stream-<stream id>-<batch id>``, which makes a replayed batch idempotent.
     """
     calls = read_stream(spark, calls_folder, "completions", schemas.COMPLETIONS, max_files_per_trigger)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"stream-{batch_id}"
         session = batch.sparkSession
-        stored = st.read_store_table_without(session, store, "triage_results", load_id)
+        load_id = f"stream-{_stream_id(session, checkpoint)}-{batch_id}"
+        stored = st.read_results(session, store)
         # Only the log rows and tickets of this batch's tickets take part in the joins; the
         # batch's distinct ids are small enough to broadcast, so the log is filtered, not shuffled.
         batch_ids = batch.select("ticket_id").distinct()
@@ -88,16 +114,17 @@ def pending_prompts_stream(
 ) -> StreamingQuery:
     """Emit the rendered prompt of each arriving ticket the model has not scored.
 
-    Tickets stream in; results and templates are static. The anti-join and
-    the template lookup are stream-static joins, so no state is kept and a
-    ticket arriving late or out of id order is emitted like any other.
+    Tickets stream in; each batch is compared with the results stored by then,
+    so no state is kept and a ticket arriving late or out of id order is emitted
+    like any other. ``read_output`` reads the ``id, prompt`` rows.
     """
     tickets = read_stream(spark, tickets_folder, "tickets", schemas.TICKETS)
-    t = Tables(spark, results_folder)
-    work = bl.expand_variants(tickets, t.templates(), variant)
-    pending = bl.pending_work(work, t.results(), provider, model)
-    prompts = bl.render_prompts(pending).select("id", "prompt")
-    writer = prompts.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out_path)
+
+    def prompts(batch: DataFrame) -> DataFrame:
+        return select_work(batch.sparkSession, results_folder, provider, model, variant, tickets=batch).select("id", "prompt")
+
+    writer = tickets.writeStream.foreachBatch(_append_each_batch(prompts, out_path, checkpoint)).option(
+        "checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
@@ -110,29 +137,37 @@ def escalation_alerts_stream(
     available_now: bool = True,
     interval: str = "30 seconds",
 ) -> StreamingQuery:
-    """Emit each escalated result with its ticket text as results land."""
+    """Emit each escalated result with its ticket text as results land.
+
+    ``read_output`` reads the rows, which have the columns of ``escalation_queue``.
+    """
     results = read_stream(spark, results_folder, "triage_results", schemas.TRIAGE_RESULTS)
-    alerts = ev.escalation_queue(results, Tables(spark, tickets_folder).tickets())
-    writer = alerts.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out_path)
+
+    def alerts(batch: DataFrame) -> DataFrame:
+        ids = batch.where("escalated = 1").select(F.col("ticket_id").alias("id")).distinct()
+        tickets = Tables(batch.sparkSession, tickets_folder).tickets().join(ids, "id", "left_semi")
+        return ev.escalation_queue(batch, tickets)
+
+    writer = results.writeStream.foreachBatch(_append_each_batch(alerts, out_path, checkpoint)).option(
+        "checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
 def _snapshot_each_batch(out_path: str):
-    """Write each batch's complete result once, as ``<out_path>/batch_id=<id>``."""
+    """Write each batch's complete result in a folder of its own; a repeated batch writes another."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{out_path}/batch_id={batch_id}"
-        if not st.path_exists(batch.sparkSession, target):
-            batch.write.mode("errorifexists").parquet(target)
+        batch.write.parquet(f"{out_path}/{batch_id:020d}-{time.time_ns():020d}")
 
     return write
 
 
 def latest_snapshot(spark: SparkSession, out_path: str) -> DataFrame:
     """The newest complete result written by a running-aggregate stream."""
-    snapshots = spark.read.parquet(out_path)
-    newest = snapshots.agg(F.max("batch_id")).first()[0]
-    return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
+    complete = [name for name in st.names_in(spark, out_path) if st.path_exists(spark, f"{out_path}/{name}/_SUCCESS")]
+    if not complete:
+        raise FileNotFoundError(f"The stream has not finished a batch in {out_path} yet.")
+    return spark.read.parquet(f"{out_path}/{complete[-1]}")
 
 
 def results_per_hour_stream(
