@@ -32,7 +32,7 @@ from ticketflow.llm.words import SPACE, buffer_of, plain_strings, slices, spans,
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Texts are encoded in slices of about this many bytes; equal words of a slice are encoded once.
-SLICE_BYTES = 12_000_000
+SLICE_BYTES = 3_000_000
 
 # Bytes 0 to 255 stand as the characters U+0100 to U+01FF, none of which is white space or a control character.
 _TO_CHARACTERS = {byte: 0x100 + byte for byte in range(256)}

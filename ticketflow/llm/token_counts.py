@@ -82,7 +82,7 @@ def count_tokens(documents: DataFrame, scores: dict[str, float]) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch, size=16_000_000):
+            for part in slices(batch, size=6_000_000):
                 words = split_words(part.column("text"))
                 coded = words.values.dictionary_encode()
                 pretokens = [MARK + word for word in coded.dictionary.to_pylist()]
