@@ -23,7 +23,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 # Texts are handled in slices of about this many bytes, so that the work arrays stay small.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 
 def plain_strings(column: pa.Array) -> pa.StringArray:
