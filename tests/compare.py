@@ -9,7 +9,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("tickets", "triage_results", "completions", "prompt_templates", "cost_profiles", "raw_tickets")
+TABLES = ("tickets", "triage_results", "completions", "prompt_templates", "cost_profiles", "raw_tickets",
+          "ticket_arrivals")
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:

@@ -26,6 +26,8 @@ SWEEP_THRESHOLDS = (0.50, 0.55, 0.60, 0.65, 0.70, 0.75, 0.80, 0.85, 0.90, 0.95)
 # Latency quantiles reported per experiment, with the sketch accuracy used.
 LATENCY_QUANTILES = (0.50, 0.90, 0.99)
 QUANTILE_ACCURACY = 10_000
+# What judging the latest category of each ticket takes from the prediction log.
+LATEST_CATEGORY_COLUMNS = ("id", "ticket_id", "provider", "model", "variant", "created_at", "pred_category")
 
 
 def experiment_cols(provider: str = "provider", model: str = "model") -> list[Column]:
@@ -287,15 +289,21 @@ def latest_results(results: DataFrame) -> DataFrame:
     return top.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
+def correct_categories(results: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Each result's predicted category and whether it is the ticket's (orphans drop out)."""
+    truth = tickets.select(F.col("id").alias("ticket_id"), "true_category")
+    return results.join(truth, "ticket_id").select(
+        *experiment_cols(), "variant", "ticket_id", "pred_category",
+        folded_equal("pred_category", "true_category").alias("category_correct"))
+
+
 def paired_variant_delta(latest: DataFrame, tickets: DataFrame) -> DataFrame:
     """A/B on the same tickets: few-shot vs zero-shot accuracy and agreement.
 
     Uses the latest result per ticket and experiment. A ticket is paired for a
     model when it has both variants; models with no paired ticket are absent.
     """
-    scored = with_scores(join_labels(latest, tickets)).select(
-        "provider", "model", "variant", "ticket_id", "pred_category", "category_correct"
-    )
+    scored = correct_categories(latest, tickets)
 
     def pick(variant: str, col: str) -> Column:
         return F.max(F.when(F.col("variant") == variant, F.col(col)))

@@ -84,10 +84,7 @@ def flag_escalations(spark: SparkSession, folder: str, threshold: float = ev.DEF
 
 def paired_variant_delta(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    needed = ["id", "ticket_id", "provider", "model", "variant", "pred_category", "pred_priority",
-              "pred_sentiment", "confidence", "escalated", "latency_ms", "prompt_tokens", "completion_tokens",
-              "created_at"]
-    return ev.paired_variant_delta(ev.latest_results(t.results().select(*needed)), t.tickets())
+    return ev.paired_variant_delta(ev.latest_results(t.results().select(*ev.LATEST_CATEGORY_COLUMNS)), t.tickets())
 
 
 def escalation_queue(spark: SparkSession, folder: str) -> DataFrame:
