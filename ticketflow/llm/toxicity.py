@@ -2,7 +2,8 @@
 
 Each model takes an absolute discount off its class's word counts and gives the
 freed probability to words in proportion to backoff counts that both classes
-share: in how many different contexts a word occurs anywhere in the corpus. Rare
+share: in how many different contexts a word occurs anywhere in the corpus. (Their
+square root is used, so that the commonest words do not take all of it.) Rare
 expressions are thereby judged alike by both models, and words that are typical
 of one class stand out. (Class models of word pairs were tried and rank held-out
 texts far worse: pairs are too rare in toxic text to tell the classes apart.)
@@ -29,16 +30,13 @@ from pyspark.sql import functions as F
 
 from ticketflow.llm.batches import map_batches
 from ticketflow.llm.labelled import fit_sigmoid, labelled_sample, probability
-from ticketflow.llm.words import Words, distinct, hash_words, mix, plain_strings, slices, split_words
+from ticketflow.llm.words import Words, distinct, hash_words, plain_strings, slices, split_words
 
 # Words are hashed into this many slots, so that the models' size is fixed.
 SLOT_BITS = 21
 SIZE = 2**SLOT_BITS
 MAX_TRAINING_ROWS = 10_000
 
-# Different contexts of a word are counted in a bitmap of this many bits.
-CONTEXT_BITS = 6
-
 
 def _lower_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     words = split_words(pc.utf8_lower(plain_strings(texts)))
@@ -52,48 +50,32 @@ def different_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys >> SLOT_BITS, keys & (SIZE - 1)
 
 
-def contexts_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word slots that occur, and for each a bitmap of (the hashes of) the words before it."""
+def contexts_of(texts: pa.Array) -> np.ndarray:
+    """Every different pair of a word's slot (the upper bits) and the slot of the word before it."""
     words, slots = _lower_words(texts)
-    if len(slots) == 0:
-        return slots, slots.astype(np.uint64)
-    before = np.concatenate([[SIZE], slots[:-1]])
+    before = np.concatenate([[SIZE], slots[:-1]])[: len(slots)]
     before[words.firsts[:-1][words.counts > 0]] = SIZE
-    context = mix(before.astype(np.uint64)) >> np.uint64(64 - CONTEXT_BITS)
-    keys = distinct((slots << CONTEXT_BITS) | context.astype(np.int64))
-    slots = keys >> CONTEXT_BITS
-    first = np.flatnonzero(np.diff(slots, prepend=-1))
-    bits = np.uint64(1) << (keys & (2**CONTEXT_BITS - 1)).astype(np.uint64)
-    return slots[first], np.bitwise_or.reduceat(bits, first)
+    return distinct((slots << (SLOT_BITS + 1)) | before)
 
 
 def shared_backoff(documents: DataFrame) -> np.ndarray:
-    """Each word slot's share of all different contexts in the corpus.
+    """Each word slot's share of the freed probability, from its different contexts in the corpus.
 
-    Every task ORs the contexts it sees into one bitmap per slot, so the tasks'
-    results, and the table of ``2^SLOT_BITS`` rows that reaches the driver, stay
-    small while every document counts.
+    Spark counts the different pairs of all documents; only the table of at
+    most ``2^SLOT_BITS`` counts reaches the driver.
     """
 
     def run(batches):
-        seen = np.zeros(SIZE, np.uint64)
         for batch in batches:
             for part in slices(batch):
-                slots, contexts = contexts_of(part.column("text"))
-                seen[slots] |= contexts
-        slots = np.flatnonzero(seen)
-        for start in range(0, len(slots), 100_000):
-            own = slots[start : start + 100_000]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(own.astype(np.int32)), pa.array(seen[own].view(np.int64))], ["slot", "contexts"])
-
-    rows = map_batches(documents.select("text"), run, "slot int, contexts long").groupBy("slot").agg(
-        F.bit_count(F.bit_or("contexts")).alias("used")).toArrow()
-    size = 2**CONTEXT_BITS
-    used = np.zeros(SIZE)
-    used[rows["slot"].to_numpy()] = rows["used"].to_numpy()
-    counts = 0.5 - size * np.log1p(-np.minimum(used, size - 0.5) / size)
-    return counts / counts.sum()
+                yield pa.RecordBatch.from_arrays([pa.array(contexts_of(part.column("text")))], ["pair"])
+
+    rows = map_batches(documents.select("text"), run, "pair long").distinct().groupBy(
+        F.shiftright("pair", SLOT_BITS + 1).cast("int").alias("slot")).count().toArrow()
+    counts = np.full(SIZE, 0.5)
+    counts[rows["slot"].to_numpy()] += rows["count"].to_numpy()
+    damped = np.sqrt(counts)
+    return damped / damped.sum()
 
 
 def _discount(counts: np.ndarray) -> float:
