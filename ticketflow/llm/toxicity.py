@@ -67,7 +67,8 @@ def shared_backoff(documents: DataFrame) -> np.ndarray:
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch):
+            # Larger slices give denser sorted pairs, which compress better on their way.
+            for part in slices(batch, size=6_000_000):
                 yield pa.RecordBatch.from_arrays([pa.array(contexts_of(part.column("text")))], ["pair"])
 
     rows = map_batches(documents.select("text"), run, "pair long").distinct().groupBy(
