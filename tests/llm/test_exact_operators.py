@@ -175,6 +175,18 @@ def test_patterns_of_known_identifiers_find_new_ones(spark):
     assert all(got[i]["spans"] == "" for i in range(13, len(texts)))
 
 
+def test_patterns_reach_over_brackets_and_stop_at_lines(spark):
+    """Made-up phone numbers make what else follows 'reach me' or the label 'Phone:' personal."""
+    texts = [f"please reach me +1 (415) 555-{1000 + i} today" for i in range(20)]
+    texts += [f"{chr(97 + i)} name\nPhone: +1 (415) 555-{2000 + i}" for i in range(12)]
+    texts += ["so reach me (x415-99b) now", 'or reach me "x415-99c"', "reach me\nx415-99d", "Phone: x415-99e",
+              "other words\nPhone: <x415-99f>", "the Phone: x415-99g", f"reach me{' ' * 500}x415-99h", "x415-99i"]
+    got = {r["doc_id"]: r["spans"] for r in pii.find_personal_data(frame(spark, numbered(texts))).collect()}
+    assert [got[i] for i in range(32, len(texts))] == [
+        "context:13:21", "context:13:21", "context:9:17", "context:7:15", "context:20:28", "", "context:508:516", ""]
+    assert pii.patterns_before("mail,", 5) == [] and pii.patterns_before("one (", 5) == ["one"]
+
+
 def test_checksums_and_redaction(spark):
     """The token is made up; its last six characters are the right checksum."""
     body = "abcDEF0123456789abcDEF01234567"

@@ -4,6 +4,8 @@ Email and IP addresses, card numbers and phone numbers are found by their
 format. They are the seeds of a bootstrap over the whole corpus: the two words
 before an identifier-like word (one with a digit) form a lexical pattern, and
 Spark scores the graph of patterns and the values they introduce in turns. A
+single word between the line's start and the value, such as a label, is a
+pattern too. Brackets and quotes around a value do not count. A
 pattern is trusted when nearly all the different values it introduces are known
 to be personal; a value is taken for personal when trusted patterns introduce
 it. What trusted patterns introduce is reported as kind ``context``, unless it
@@ -42,8 +44,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _VALUE = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*")
-_BEFORE = re.compile(r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+$")
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_SPACES = " \t\n\v\f\r"
 _EDGES = ".,;:!?\"'()[]<>"
+# Words before a value are looked for in so many characters first, and further back if need be.
 CONTEXT_CHARACTERS = 80
 
 
@@ -85,8 +89,29 @@ def find_formats(text: str) -> list[Span]:
     return found
 
 
+def patterns_before(text: str, start: int) -> list[str]:
+    """The patterns that introduce the value at ``start``: two words, and a word that stands alone before it on its line."""
+    while start and text[start - 1] in _EDGES:
+        start -= 1
+    if start and text[start - 1] not in _SPACES:
+        return []
+    reach, words = CONTEXT_CHARACTERS, []
+    while len(words) < 3:
+        # The first of three words may be cut off; the two after it are whole.
+        first = max(start - reach, 0)
+        words = list(_WORD.finditer(text, first, start))
+        if first == 0:
+            break
+        reach *= 2
+    found = [" ".join(word[0] for word in words[-2:])] if len(words) > 1 else []
+    if words and "\n" not in text[words[-1].end() : start] and (
+            len(words) == 1 or "\n" in text[words[-2].end() : words[-1].start()]):
+        found.append(words[-1][0])
+    return [pattern.lower() for pattern in found if not _DIGIT.search(pattern)]
+
+
 def _candidates(text: str, formats: list[Span]) -> Iterator[dict]:
-    """Format spans, and other words with a digit, each with the two words before it."""
+    """Format spans, and other words with a digit, with each pattern that introduces them."""
     places = [(start, end, True) for start, _, end in formats]
     if _DIGIT.search(text):
         for match in _VALUE.finditer(text):
@@ -95,10 +120,8 @@ def _candidates(text: str, formats: list[Span]) -> Iterator[dict]:
             if value and not any(s < match.end() and match.start() < e for s, _, e in formats):
                 places.append((start, start + len(value), False))
     for start, end, known in places:
-        before = _BEFORE.search(text[max(start - CONTEXT_CHARACTERS, 0) : start])
-        if before and not _DIGIT.search(before[0]):
-            yield {"start": start, "end": end, "value": digest(text[start:end])[:24],
-                   "pattern": f"{before[1]} {before[2]}".lower(), "known": known}
+        for pattern in patterns_before(text, start):
+            yield {"start": start, "end": end, "value": digest(text[start:end])[:24], "pattern": pattern, "known": known}
 
 
 def scan_documents(documents: DataFrame) -> DataFrame:
