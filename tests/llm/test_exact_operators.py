@@ -187,6 +187,15 @@ def test_patterns_reach_over_brackets_and_stop_at_lines(spark):
     assert pii.patterns_before("mail,", 5) == [] and pii.patterns_before("one (", 5) == ["one"]
 
 
+def test_patterns_are_learned_from_one_another_to_the_end(spark):
+    """Each step's patterns are known only by the made-up identifiers that the step before introduces."""
+    values = [[f"+1 (415) 555-{1000 + i}" for i in range(5)], *[[f"m{step}-{i}b" for i in range(5)] for step in range(1, 8)]]
+    texts = [f"so step{'abcdefg'[step]} way{'abcde'[i]} {value}" for step in range(7) for i in range(5)
+             for value in [*values[step], values[step + 1][i]]]
+    got = pii.find_personal_data(frame(spark, numbered(texts))).collect()
+    assert len(got) == len(texts) and all(r["spans"] for r in got)
+
+
 def test_checksums_and_redaction(spark):
     """The token is made up; its last six characters are the right checksum."""
     body = "abcDEF0123456789abcDEF01234567"

@@ -35,7 +35,6 @@ KINDS = (*BASE_KINDS, "context")
 # A pattern is trusted with this share of known values among at least this many different known ones.
 TRUSTED_SHARE = 0.8
 TRUSTED_VALUES = 5
-TURNS = 3
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -154,14 +153,19 @@ def scan_documents(documents: DataFrame) -> DataFrame:
 
 
 def trusted_patterns(candidates: DataFrame) -> DataFrame:
-    """Patterns that introduce personal data, found by scoring patterns and values in turns."""
+    """Patterns that introduce personal data, found by scoring patterns and values in turns.
+
+    Known values only ever grow, and trusted patterns with them, so the turns end
+    when no pattern was added. Only their number reaches the driver.
+    """
     edges = materialize(candidates.groupBy("pattern", "value").agg(F.max("known").alias("known")))
-    scored = edges
-    for turn in range(TURNS):
-        trusted = scored.groupBy("pattern").agg(
+    scored, count = edges, 0
+    while True:
+        trusted = materialize(scored.groupBy("pattern").agg(
             F.avg(F.col("known").cast("int")).alias("share"), F.count_if("known").alias("values")
-        ).where((F.col("share") >= TRUSTED_SHARE) & (F.col("values") >= TRUSTED_VALUES)).select("pattern")
-        if turn == TURNS - 1:
+        ).where((F.col("share") >= TRUSTED_SHARE) & (F.col("values") >= TRUSTED_VALUES)).select("pattern"))
+        before, count = count, trusted.count()
+        if count == before:
             return trusted
         learned = edges.join(trusted, "pattern", "left_semi").select("value").distinct().withColumn("learned", F.lit(True))
         scored = edges.join(learned, "value", "left").select(
