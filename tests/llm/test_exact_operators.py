@@ -90,6 +90,14 @@ def test_leaks_with_substituted_words_are_found(spark):
     assert decontamination.find_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_go_whatever_their_ids(spark):
+    item = " ".join(f"w{i}" for i in range(30))
+    rows = [(None, f"a {item}"), (None, f"a {item}"), (None, "clean"), (None, None), (1, f"b {item}"), (1, "clean too"), (1, None)]
+    left = decontamination.remove_leaks(frame(spark, rows), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {(r["doc_id"], r["text"]) for r in left.collect()} == {(None, "clean"), (None, None), (1, "clean too"), (1, None)}
+    assert left.count() == 4 and len(left.columns) == 13
+
+
 def test_masks_find_any_two_substitutions_in_a_stretch():
     for a in range(decontamination.STRETCH):
         for b in range(a):

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketflow.llm.batches import map_batches
+from ticketflow.llm.keys import row_key
 from ticketflow.llm.words import (Words, buffer_of, hash_words, mix, plain_strings, slices, split_words, strings_from)
 
 MASKS = ("11010111", "11110011")
@@ -158,6 +159,11 @@ def find_leaks(
 
 
 def remove_leaks(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """The documents that leak no benchmark item, with all their columns."""
-    leaks = find_leaks(documents, benchmark, **settings).select(F.col("doc_id").alias("leaking_id")).distinct()
-    return documents.join(leaks, documents["doc_id"] == leaks["leaking_id"], "left_anti")
+    """The documents that leak no benchmark item, with all their columns.
+
+    Rows are judged one by one, also when they share an id or have none.
+    """
+    key = row_key(documents["doc_id"], documents["text"])
+    leaks = find_leaks(documents.select(key.alias("doc_id"), "text"), benchmark, **settings).select(
+        F.col("doc_id").alias("leaking_key")).distinct()
+    return documents.join(leaks, key == leaks["leaking_key"], "left_anti")
