@@ -72,6 +72,16 @@ def test_near_duplicate_groups(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group)) and len(kept.columns) == 13
 
 
+def test_one_row_of_each_group_stays_whatever_its_ids(spark):
+    rng = random.Random(12)
+    a, b, c, d = (sentence(rng, 100, 200) for _ in range(4))
+    rows = [(None, a), (None, a), (None, a.replace("b", "B")), (5, b), (5, b), (5, b.replace("b", "B")),
+            (6, b), (None, b), (5, c), (7, d), (None, None), (None, "")]
+    kept = simhash.drop_near_duplicates(frame(spark, rows)).collect()
+    assert sorted((r["doc_id"] or 0, (r["text"] or "").lower()) for r in kept) == sorted(
+        [(0, a.lower()), (5, b.lower()), (5, c.lower()), (7, d.lower()), (0, "")])
+
+
 def test_leaks_with_substituted_words_are_found(spark):
     rng = random.Random(7)
     items = [(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(30))) for i in range(6)] + [(6, "too short"), (7, None)]

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ticketflow.llm.batches import map_batches
 from ticketflow.llm.components import connected
+from ticketflow.llm.keys import row_key
 from ticketflow.llm.storage import materialize
 from ticketflow.llm.words import plain_strings, slices, spans
 
@@ -196,7 +197,16 @@ def group_near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, max_
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents, with all their columns, that have the smallest id of their component."""
-    extra = group_near_duplicates(documents, width, max_bits).where("doc_id != component_id").select(
-        F.col("doc_id").alias("extra_id")).distinct()
-    return documents.join(extra, documents["doc_id"] == extra["extra_id"], "left_anti")
+    """One document of each component, with all its columns: the one with the smallest id.
+
+    Documents without an id come last. Of several texts with that id one stays,
+    and of rows that repeat both id and text any one.
+    """
+    # Repeated rows are dropped first, by a partial aggregate, so that they never meet in one task.
+    keyed = documents.select(
+        row_key(documents["doc_id"], documents["text"]).alias("key"), F.struct(*documents.columns).alias("row")
+    ).dropDuplicates(["key"])
+    extra = group_near_duplicates(
+        documents.select(row_key(documents["doc_id"], documents["text"]).alias("doc_id"), "text"), width, max_bits
+    ).where("doc_id != component_id").select(F.col("doc_id").alias("extra_key")).distinct()
+    return keyed.join(extra, keyed["key"] == extra["extra_key"], "left_anti").select("row.*")
