@@ -12,11 +12,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketflow.llm import (byte_bpe, decontamination, pii, quality_classifier, quality_rules, secret_scan, simhash,
-                            substring_dedup, token_counts, toxicity)
+from ticketflow.llm import (alignment, byte_bpe, context_tree, decontamination, pii, quality_classifier, quality_rules,
+                            secret_scan, simhash, substring_dedup, token_counts, toxicity)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECE_FILE = "piece_bpe_32k.model"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 
 # Scores from here on predict label 1.
 PREDICT_FROM = 0.3
@@ -95,3 +96,16 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds credentials."""
     return secret_scan.scan_secrets(table(spark, folder, "documents"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each text is under a model learned from six sevenths of the documents."""
+    held_out = _fold(7, 2)
+    scores = context_tree.score_texts(table(spark, folder, "documents"), learn=~held_out)
+    return scores.withColumn("held_out", held_out)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document."""
+    with open(tokenizer_file(BYTE_LEVEL_FILE), encoding="utf-8") as first, open(tokenizer_file(PIECE_FILE), "rb") as second:
+        return alignment.align_tokens(table(spark, folder, "documents"), first.read(), second.read())
