@@ -43,6 +43,9 @@ BLOCK_BYTES = 8_000_000
 # Words handed to a tokenizer at once; its results are larger than the ids taken from them.
 ENCODED_AT_ONCE = 20_000
 
+# Words whose pairs are told apart at once.
+COUNTED_AT_ONCE = 200_000
+
 SPACE_MARK = "▁"
 
 # Ids of both tokenizers fit in so many bits.
@@ -250,15 +253,19 @@ def align(codecs: tuple[Codec, Codec], part: pa.RecordBatch, block: int) -> pa.R
     counts = np.where(whole, counts, 0)
     groups = group_tokens(ids, tuple(codec.sizes for codec in codecs))
     row, pair, _ = links(ids, groups)
-    # Different words of each document, and from them its different pairs.
-    used = distinct(rows << 32 | order)
+    # Each document's different words, and from them its different pairs, some documents at a time.
     upto = np.searchsorted(row, np.arange(len(coded.dictionary) + 1))
     found = distinct(pair)
-    number = np.searchsorted(found, pair)
-    word = used & 0xFFFFFFFF
-    held = distinct(np.repeat(used >> 32, np.diff(upto)[word]) << 32 | number[spans(upto[word], np.diff(upto)[word])])
-    amount = np.bincount(held & 0xFFFFFFFF, minlength=len(found))
-    ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+    number, amount = np.searchsorted(found, pair).astype(np.int32), np.zeros(len(found), np.int64)
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    cuts = np.searchsorted(ends, np.arange(0, ends[-1], COUNTED_AT_ONCE))
+    for start, end in zip(ends[cuts], [*ends[cuts[1:]], ends[-1]]):
+        used = distinct(rows[start:end] << 32 | order[start:end])
+        word = used & 0xFFFFFFFF
+        size = upto[word + 1] - upto[word]
+        held = distinct(np.repeat(used >> 32 << 32, size) | number[spans(upto[word], size)])
+        amount += np.bincount(held & 0xFFFFFFFF, minlength=len(found))
+    ends = pa.array(ends, pa.int32())
     listed = pc.binary_join(pa.ListArray.from_arrays(ends, _listed_groups(ids, groups).take(pa.array(order))), ";")
     digests = [sha256(text.encode()).hexdigest() if own else "" for text, own in zip(listed.to_pylist(), whole)]
     documents = pa.table({
