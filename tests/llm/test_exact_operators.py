@@ -223,3 +223,14 @@ def test_checksums_and_redaction(spark):
     assert got[0] == "github:4:44" and got[1] == "" and got[2] == "assign:4:23"
     left = {r["doc_id"]: r["text"] for r in secret_scan.redact_secrets(frame(spark, rows)).collect()}
     assert left[0] == "key [secret]." and left[2] == "the [secret], ok" and [left[i + 3] for i in range(len(ODD))] == ODD
+
+
+def test_personal_data_in_one_long_log(spark):
+    """A made-up log of a hundred thousand lines gives each line's spans, moved to its place, without taking ever longer."""
+    line = "2026-02-01 client 10.0.7.9 mailed ann@mail.example as user u77x\n"
+    short, long = (pii.find_personal_data(frame(spark, [(1, line * times)])).first() for times in (1, 100_000))
+    own = [(kind, int(start), int(end)) for kind, start, end in (span.split(":") for span in short["spans"].split(","))]
+    assert len(own) == 2 and long["n_ip"] == long["n_email"] == 100_000
+    spans = long["spans"].split(",")
+    base = [span for span in spans if not span.startswith("context")]
+    assert base == [f"{kind}:{start + at}:{end + at}" for at in range(0, 100_000 * len(line), len(line)) for kind, start, end in own]

@@ -113,10 +113,14 @@ def _candidates(text: str, formats: list[Span]) -> Iterator[dict]:
     """Format spans, and other words with a digit, with each pattern that introduces them."""
     places = [(start, end, True) for start, _, end in formats]
     if _DIGIT.search(text):
+        # Words and spans both come in order, so one walk along both finds the words that no span touches.
+        ahead, taken = sorted(formats, reverse=True), 0
         for match in _VALUE.finditer(text):
+            while ahead and ahead[-1][0] < match.end():
+                taken = max(taken, ahead.pop()[2])
             value = match[0].strip(_EDGES)
-            start = match.start() + match[0].index(value)
-            if value and not any(s < match.end() and match.start() < e for s, _, e in formats):
+            if value and taken <= match.start():
+                start = match.start() + match[0].index(value)
                 places.append((start, start + len(value), False))
     for start, end, known in places:
         for pattern in patterns_before(text, start):
