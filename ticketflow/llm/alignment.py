@@ -38,13 +38,13 @@ from ticketflow.llm.storage import write_and_read
 from ticketflow.llm.words import distinct, plain_strings, slices, spans
 
 # Documents are encoded and counted in blocks of about this many bytes of text.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 
 # Words handed to a tokenizer at once; its results are larger than the ids taken from them.
 ENCODED_AT_ONCE = 20_000
 
 # Words whose pairs are told apart at once.
-COUNTED_AT_ONCE = 200_000
+COUNTED_AT_ONCE = 50_000
 
 SPACE_MARK = "▁"
 
@@ -165,12 +165,6 @@ def common_ends(first: pa.ListArray, second: pa.ListArray) -> tuple[np.ndarray,
     return np.where(swapped, low, place), np.where(swapped, place, low) - a[-1]
 
 
-def _one_list(column: pa.ChunkedArray) -> pa.ListArray:
-    """The column in one piece, with offsets from 0."""
-    lists = column.combine_chunks()
-    return lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-
-
 def _ends(ids: pa.ListArray, sizes: np.ndarray) -> pa.ListArray:
     """Where each token ends, in bytes from the start of its row."""
     at = np.asarray(ids.offsets)
@@ -271,17 +265,20 @@ def align(codecs: tuple[Codec, Codec], part: pa.RecordBatch, block: int) -> pa.R
     documents = pa.table({
         "doc_id": part.column("doc_id"), "groups_sha256": pa.array(digests, pa.string()),
         "words": pa.ListArray.from_arrays(ends, pa.array(order.astype(np.int32)))})
+    # Lengths and ids on their own compress better than lists, whose offsets never repeat.
+    parts = [documents, pa.table([own.value_lengths() for own in ids], ["a", "b"]), *(pa.table([own.values], ["id"]) for own in ids)]
     return pa.RecordBatch.from_arrays(
-        [pa.array([block]), pa.array([packed(documents)]), pa.array([packed(pa.table(list(ids), ["a", "b"]))]),
-         key_list(found[amount > 0], amount[amount > 0])],
-        ["block", "documents", "words", "pairs"])
+        [pa.array([block]), *(pa.array([packed(part)]) for part in parts), key_list(found[amount > 0], amount[amount > 0])],
+        ["block", "documents", "lengths", "a", "b", "pairs"])
 
 
 
 def _finish(block: dict[str, pa.Table], found: pa.Table, best: np.ndarray, sizes: tuple[np.ndarray, np.ndarray]) -> pa.Table:
     """The finished rows of a block, from the corpus-wide count of each of its id pairs and the highest of each first id."""
     documents = block["documents"].combine_chunks()
-    ids = tuple(_one_list(block["words"].column(side)) for side in ("a", "b"))
+    ids = tuple(pa.ListArray.from_arrays(
+        pa.array(np.concatenate([[0], np.cumsum(block["lengths"].column(side))]), pa.int32()),
+        block[side].column("id").combine_chunks()) for side in ("a", "b"))
     groups = group_tokens(ids, sizes)
     row, pair, amount = links(ids, groups)
     total = np.zeros(len(pair), np.int64)
@@ -290,7 +287,7 @@ def _finish(block: dict[str, pa.Table], found: pa.Table, best: np.ndarray, sizes
         place = np.searchsorted(found.column("key").to_numpy()[order], pair)
         # Pairs only of words whose documents have no tokens were not counted, and are not used below.
         total = found.column("total").to_numpy()[order][np.minimum(place, len(order) - 1)]
-    words = _one_list(documents.column("words"))
+    words = documents.column("words").combine_chunks()
     upto = np.searchsorted(row, np.arange(len(ids[0]) + 1))
     columns = {
         "n_a": ids[0].value_lengths().to_numpy(), "n_b": ids[1].value_lengths().to_numpy(), "n_groups": groups.counts,
@@ -323,7 +320,7 @@ def align_tokens(documents: DataFrame, byte_level_model: str, piece_model: bytes
 
     blocks = write_and_read(map_batches(
         documents.select("doc_id", "text"), encode,
-        f"block long, documents binary, words binary, pairs {KEY_SCHEMA}"), "aligned")
+        f"block long, documents binary, lengths binary, a binary, b binary, pairs {KEY_SCHEMA}"), "aligned")
     counts = blocks.select(F.inline("pairs")).groupBy("key").agg(F.sum("amount").alias("total"))
     # One row for each id of the first tokenizer that occurs, so never more than its vocabulary holds.
     highest = counts.groupBy(F.shiftright("key", ID_BITS).alias("id")).agg(F.max("total").alias("total")).toArrow()
