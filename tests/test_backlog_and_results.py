@@ -171,8 +171,8 @@ def test_retry_outcomes(spark, request, which):
 
 def test_interrupted_load_is_invisible_and_written_again(spark, sf0001, scratch):
     rows = st.read_results(spark, sf0001).limit(3)
-    # An interrupted write: the attempt's partition without its commit marker.
-    rows.withColumn("load_id", F.lit("x~1")).write.partitionBy("load_id").parquet(f"{scratch}/triage_results")
+    # An interrupted write never left the folder where loads are prepared.
+    rows.write.parquet(f"{scratch}/triage_results/{st.STAGED}/1")
     assert st.read_results(spark, scratch).count() == 0
     assert st.append_to_store(rows, scratch, "triage_results", "x").count() == 3
     assert st.append_to_store(rows, scratch, "triage_results", "x").count() == 3

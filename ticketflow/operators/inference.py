@@ -10,17 +10,24 @@ NULL, ``error`` set) rather than stopping the job, so the ticket simply stays
 pending. Pacing (``sleep_seconds`` between calls) is per partition, so the
 overall request rate grows with ``parallelism``.
 
-Model calls are not idempotent and Spark may rerun a task, so callers should
-write the output once (see ``run_experiment``) and parse from the stored copy.
+Model calls are not idempotent and Spark may rerun a task. Callers should write
+the output once (see ``run_experiment``) and parse from the stored copy, and name
+a ``journal`` folder that all executors share: each reply is noted there as it
+comes in, and a task that is tried again takes over the replies it already has.
 """
 
 from __future__ import annotations
 
+import json
+import re
 import time
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
+import pyarrow.fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -105,6 +112,36 @@ def call_with_retries(
     return body, latency_ms, attempts, error
 
 
+class Journal:
+    """The outcomes of one task's model calls, one JSON line each, kept for the case that the task is tried again.
+
+    Needs a file system that keeps what was flushed to an open file (local or
+    mounted disks, HDFS). Files of earlier attempts are read, never changed.
+    """
+
+    def __init__(self, folder: str) -> None:
+        # Hadoop writes local addresses with one slash, pyarrow with three or none.
+        files, path = pyarrow.fs.FileSystem.from_uri(re.sub("^file:/+", "/", folder))
+        files.create_dir(path)
+        task = f"{path}/{TaskContext.get().partitionId()}-"
+        self.outcomes: dict[int, list] = {}
+        for found in files.get_file_info(pyarrow.fs.FileSelector(path)):
+            if found.path.startswith(task):
+                with files.open_input_stream(found.path) as lines:
+                    # A line that was cut off has no line end; its reply did not get through whole.
+                    for line in lines.read().decode().split("\n")[:-1]:
+                        key, *outcome = json.loads(line)
+                        self.outcomes[key] = outcome
+        self.out = files.open_output_stream(f"{task}{uuid.uuid4().hex}")
+
+    def note(self, key: int, outcome: list) -> None:
+        self.out.write((json.dumps([key, *outcome]) + "\n").encode())
+        self.out.flush()
+
+    def close(self) -> None:
+        self.out.close()
+
+
 CALL_FIELDS = [
     T.StructField("body", T.StringType()),
     T.StructField("latency_ms", T.LongType()),
@@ -121,6 +158,8 @@ def classify(
     settings: CallSettings | None = None,
     parallelism: int | None = None,
     prompt_col: str = "prompt",
+    journal: str | None = None,
+    key_col: str = "call_id",
 ) -> DataFrame:
     """Send each prompt to the model; add ``body, latency_ms, attempts, error, requested_at``.
 
@@ -129,7 +168,9 @@ def classify(
     body that ``chat_request`` builds for ``model``; its module must be importable
     there (see ``ticketflow.session.ship_packages``). The rows are spread over
     ``parallelism`` partitions first (round-robin), which is also the number
-    of concurrent callers.
+    of concurrent callers. With ``journal``, a new folder for this call, rows need a
+    unique integer ``key_col``, and a task that is tried again sends only the
+    prompts it has no outcome for.
     """
     import ticketflow
     from ticketflow.session import ship_packages
@@ -141,27 +182,30 @@ def classify(
         prompts = prompts.repartition(int(parallelism))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        send = client_factory()
+        send, notes = client_factory(), Journal(journal) if journal else None
         first = True
         for pdf in batches:
-            out = {name: [] for name in ("body", "latency_ms", "attempts", "error", "requested_at")}
-            for prompt in pdf[prompt_col]:
+            outcomes = []
+            for key, prompt in zip(pdf[key_col] if notes else [None] * len(pdf), pdf[prompt_col]):
+                if notes and int(key) in notes.outcomes:
+                    outcomes.append(notes.outcomes[int(key)])
+                    continue
                 if not first and settings.sleep_seconds > 0:
                     time.sleep(settings.sleep_seconds)
                 first = False
-                requested = pd.Timestamp.now(tz="UTC")
-                body, latency, attempts, error = call_with_retries(send, chat_request(model, prompt), settings)
-                out["body"].append(body)
-                out["latency_ms"].append(latency)
-                out["attempts"].append(attempts)
-                out["error"].append(error)
-                out["requested_at"].append(requested)
+                requested = pd.Timestamp.now(tz="UTC").isoformat()
+                outcomes.append([*call_with_retries(send, chat_request(model, prompt), settings), requested])
+                if notes:
+                    notes.note(int(key), outcomes[-1])
+            out = dict(zip(("body", "latency_ms", "attempts", "error", "requested_at"), zip(*outcomes)))
             result = pdf.copy()
-            for name, values in out.items():
-                result[name] = pd.Series(values, index=pdf.index, dtype="object")
+            for field in CALL_FIELDS:
+                result[field.name] = pd.Series(out.get(field.name, ()), index=pdf.index, dtype="object")
             result["latency_ms"] = result["latency_ms"].astype("int64")
             result["attempts"] = result["attempts"].astype("int32")
             result["requested_at"] = pd.to_datetime(result["requested_at"], utc=True)
             yield result
+        if notes:
+            notes.close()
 
     return prompts.mapInPandas(run, schema)

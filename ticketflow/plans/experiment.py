@@ -1,8 +1,8 @@
 """The resumable scoring job and its scheduled and draining forms.
 
 ``run_experiment`` works through the pending tickets of one ``(provider, model)``
-in batches. Each batch picks keys first, joins text and template to the chosen
-ones, numbers the prompts and calls the model once per prompt; the raw responses
+in batches, which it ranks once at the start. Each batch joins text and template to
+its keys, numbers the prompts and calls the model once per prompt; the raw responses
 are stored in ``completions`` before they are parsed, and the batch's results are
 appended to the log before the next batch starts. A run that breaks off keeps
 everything it has stored. A second run of a finished experiment finds no pending
@@ -25,7 +25,7 @@ from ticketflow.operators.barriers import materialize
 from ticketflow.operators.inference import CallSettings, Reply, classify
 from ticketflow.operators.ordering import add_positions
 from ticketflow.plans.inputs import Tables
-from ticketflow.plans.results import append_results, store_status_snapshot
+from ticketflow.plans.results import append_results, store_processed
 from ticketflow.sources import tables as st
 
 ClientFactory = Callable[[], Callable[[dict, int], Reply]]
@@ -43,28 +43,71 @@ SCHEDULED_VARIANTS = ("zero_shot", "few_shot", "both")
 BATCH_SIZE = 5000
 
 
-def select_work(
+def pending_keys(
     spark: SparkSession, store: str, provider: str, model: str, variant: str = "both", limit: int | None = None,
-    tickets: DataFrame | None = None, skip: DataFrame | None = None,
+    tickets: DataFrame | None = None,
 ) -> DataFrame:
-    """Rendered prompts of the pending work: ``id, variant, prompt``.
-
-    ``limit`` keeps the lowest pending ids per variant (None or <= 0: all),
-    ``skip`` leaves out its ``ticket_id, variant`` rows.
-    """
+    """``id, variant`` of the pending work; ``limit`` keeps the lowest ids per variant (None or <= 0: all)."""
     t = Tables(spark, store)
-    results, source = t.results(), t.tickets() if tickets is None else tickets
+    results, source = t.results(), t.ticket_texts() if tickets is None else tickets
     if tickets is not None:
         # A given set of tickets (a micro-batch) is small: filter the log to it before the
         # anti-join instead of shuffling every stored key.
         results = results.join(tickets.select(F.col("id").alias("ticket_id")).distinct(), "ticket_id", "left_semi")
     variants = F.array(*[F.lit(name) for name in bl.selected_variants(variant)])
     keys = bl.pending_work(source.select("id", F.explode(variants).alias("variant")), results, provider, model)
-    if skip is not None:
-        keys = keys.join(skip.select(F.col("ticket_id").alias("id"), "variant"), ["id", "variant"], "left_anti")
-    chosen = bl.next_batch(keys, limit)
-    work = bl.expand_variants(source.join(chosen.select("id").distinct(), "id", "left_semi"), t.templates(), variant)
-    return bl.render_prompts(work.join(chosen, ["id", "variant"], "left_semi")).select("id", "variant", "prompt")
+    return bl.next_batch(keys, limit)
+
+
+def select_work(
+    spark: SparkSession, store: str, provider: str, model: str, variant: str = "both", limit: int | None = None,
+    tickets: DataFrame | None = None,
+) -> DataFrame:
+    """Rendered prompts of the pending work: ``id, variant, prompt`` (see ``pending_keys``)."""
+    t = Tables(spark, store)
+    chosen = pending_keys(spark, store, provider, model, variant, limit, tickets)
+    return _render(t.ticket_texts() if tickets is None else tickets, t.templates(), chosen, variant)
+
+
+def _render(tickets: DataFrame, templates: DataFrame, keys: DataFrame, variant: str) -> DataFrame:
+    work = bl.expand_variants(tickets.join(keys.select("id").distinct(), "id", "left_semi"), templates, variant)
+    return bl.render_prompts(work.join(keys, ["id", "variant"], "left_semi")).select("id", "variant", "prompt")
+
+
+class GrowingTable:
+    """A store table that a run adds to: read once as it was at the start, then only what came since."""
+
+    def __init__(self, spark: SparkSession, store: str, name: str, id_column: str) -> None:
+        self.spark, self.store, self.name, self.id_column = spark, store, name, id_column
+        self.known = st.loads_of(spark, store, name)
+        self.top = self._largest(st.read_table(spark, store, name))
+
+    def _largest(self, rows: DataFrame) -> int:
+        return rows.agg(F.max(self.id_column)).first()[0] or 0
+
+    def since(self) -> DataFrame:
+        """Rows added since the start, by this run or another."""
+        return st.read_loads_since(self.spark, self.store, self.name, self.known)
+
+    def next_id(self) -> int:
+        return max(self.top, self._largest(self.since())) + 1
+
+
+def rank_work(
+    spark: SparkSession, store: str, keys: DataFrame, batch_size: int, run_id: str
+) -> DataFrame:
+    """Deal the pending keys into batches of ``batch_size`` ids per variant, in ascending id, and store the list.
+
+    ``scored`` holds the variants of the ticket that any model has scored before.
+    The list is sorted by batch, so that reading one batch skips the others.
+    """
+    placed = add_positions(materialize(keys), "id", group_cols=["variant"], out="place",
+                           bucket=F.floor(F.col("id") / bl.ID_RANGE))
+    log = Tables(spark, store).results().select(F.col("ticket_id").alias("id"), F.col("variant").alias("before"))
+    scored = log.join(keys.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.collect_set("before").alias("scored"))
+    batch = F.floor((F.col("place") - 1) / batch_size).alias("batch")
+    listed = placed.join(scored, "id", "left").select("id", "variant", batch, "scored")
+    return st.append_to_store(listed.repartitionByRange("batch").sortWithinPartitions("batch", "id"), store, "work_lists", run_id)
 
 
 def call_and_store(
@@ -76,6 +119,7 @@ def call_and_store(
     settings: CallSettings,
     parallelism: int | None,
     load_id: str,
+    first_id: int,
 ) -> DataFrame:
     """Call the model once for every prompt and append the raw calls to ``completions``.
 
@@ -83,9 +127,9 @@ def call_and_store(
     twice. Returns the stored calls of this load, read back from the store.
     """
     keyed = prompts.withColumn("_h", F.xxhash64("id", "variant"))
-    numbered = materialize(add_positions(keyed, "_h", tie_cols=["id", "variant"], out="call_id",
-                                         start=_next_call_id(prompts.sparkSession, store)).drop("_h"))
-    calls = classify(numbered, client_factory, model, settings, parallelism)
+    numbered = materialize(add_positions(keyed, "_h", tie_cols=["id", "variant"], out="call_id", start=first_id).drop("_h"))
+    journal = f"{st.table_dir(prompts.sparkSession, store, 'completions')}/_journal/{load_id}"
+    calls = classify(numbered, client_factory, model, settings, parallelism, journal=journal)
     rows = calls.select(
         "call_id",
         F.col("id").alias("ticket_id"),
@@ -101,25 +145,6 @@ def call_and_store(
     return st.append_to_store(rows, store, "completions", load_id)
 
 
-def _next_call_id(spark: SparkSession, store: str) -> int:
-    top = Tables(spark, store).completions().agg(F.max("call_id")).collect()[0][0]
-    return 1 if top is None else int(top) + 1
-
-
-def store_new_results(
-    spark: SparkSession, store: str, calls: DataFrame, threshold: float, load_id: str
-) -> DataFrame:
-    """Parse stored calls and append their results to the log; return the rows added."""
-    t = Tables(spark, store)
-    stored = t.results()
-    new_rows = materialize(cp.score_completions(calls, stored, t.tickets(), threshold))
-    if new_rows.isEmpty():
-        return spark.createDataFrame([], schemas.TRIAGE_RESULTS)
-    added = append_results(spark, store, new_rows, load_id, stored)
-    store_status_snapshot(spark, store, added, load_id)
-    return added
-
-
 def run_experiment(
     spark: SparkSession,
     store: str,
@@ -140,31 +165,44 @@ def run_experiment(
     The provider name is lower-cased. With ``tickets`` only those tickets are
     considered (the streaming form passes each micro-batch). ``limit`` bounds the
     tickets per variant, ``batch_size`` how many of them are committed together.
+    The backlog is compared with the log and ranked once; each batch then reads its
+    own range of tickets and what was stored since the run began.
+
     A failed call is stored with its error and its ticket stays pending
-    (``on_error='keep'``); with ``on_error='fail'`` the run raises after storing
-    every call and result, so nothing already paid for is lost.
+    (``on_error='keep'``). With ``on_error='fail'`` the run stores the first batch in
+    which a call failed, sends nothing more and raises, so a dead service costs one
+    batch and nothing already paid for is lost.
     """
     unknown = set(bl.selected_variants(variant)).difference(schemas.VARIANTS)
     if unknown:
         raise ValueError(f"The result log has no variant {', '.join(sorted(unknown))}.")
-    provider = provider.lower()
-    settings = settings or CallSettings()
-    run_id, number, left = st.new_load_id(), 0, limit if limit and limit > 0 else None
-    while left is None or left > 0:
-        size = batch_size if left is None else min(batch_size, left)
-        tried = st.read_loads(spark, store, "completions", run_id)
-        prompts = materialize(select_work(spark, store, provider, model, variant, size, tickets, tried))
-        if prompts.isEmpty():
-            break
+    provider, settings, run_id = provider.lower(), settings or CallSettings(), st.new_load_id()
+    calls_made = GrowingTable(spark, store, "completions", "call_id")
+    log = GrowingTable(spark, store, "triage_results", "id")
+    t = Tables(spark, store)
+    source = t.ticket_texts() if tickets is None else tickets.select("id", "text")
+    work = rank_work(spark, store, pending_keys(spark, store, provider, model, variant, limit, tickets), batch_size, run_id)
+    last = work.agg(F.max("batch")).first()[0]
+    for number in range(0 if last is None else last + 1):
         load_id = f"{run_id}-{number}"
-        calls = call_and_store(prompts, store, client_factory, provider, model, settings, parallelism, load_id)
-        store_new_results(spark, store, calls, threshold, load_id)
-        number, left = number + 1, None if left is None else left - size
-    if on_error == "fail":
-        calls = st.read_loads(spark, store, "completions", run_id)
+        # At most batch_size rows per variant, without those that another run has scored in the meantime.
+        keys = bl.pending_work(work.where(F.col("batch") == number), log.since(), provider, model)
+        ends = keys.agg(F.min("id").alias("low"), F.max("id").alias("high")).first()
+        if ends["low"] is None:
+            continue
+        texts = source.where(F.col("id").between(ends["low"], ends["high"]))
+        prompts = materialize(_render(texts, t.templates(), keys.select("id", "variant"), variant))
+        calls = call_and_store(prompts, store, client_factory, provider, model, settings, parallelism, load_id,
+                               calls_made.next_id())
+        new_rows = materialize(cp.score_completions(calls, log.since(), keys.select("id").distinct(), threshold))
+        if not new_rows.isEmpty():
+            append_results(spark, store, new_rows, load_id, log.next_id())
+            before = keys.select(F.col("id").alias("ticket_id"), F.explode("scored").alias("variant"))
+            since = log.since().join(keys.select(F.col("id").alias("ticket_id")), "ticket_id", "left_semi")
+            store_processed(before.union(since.select("ticket_id", "variant")), store, load_id)
         failed = calls.where(F.col("error").isNotNull()).select("ticket_id", "variant", "error").take(5)
-        if failed:
-            raise ModelCallError(f"Model calls failed (first {len(failed)} shown): {failed}")
+        if failed and on_error == "fail":
+            raise ModelCallError(f"Stopped after batch {number + 1} of {last + 1}, in which calls failed: {failed}")
     return st.read_loads(spark, store, "triage_results", run_id)
 
 

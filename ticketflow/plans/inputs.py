@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketflow import schemas
 from ticketflow.sources.raw import read_raw_tickets
@@ -19,7 +20,23 @@ class Tables:
     folder: str
 
     def tickets(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "tickets", schemas.TICKETS)
+        """The tickets with their latest status.
+
+        Jobs that score tickets store which ones became processed beside the table;
+        a ticket never goes back, so one such row is enough.
+        """
+        stored = read_table(self.spark, self.folder, "tickets", schemas.TICKETS)
+        if table_path(self.spark, self.folder, "ticket_status") is None:
+            return stored
+        done = read_table(self.spark, self.folder, "ticket_status", schemas.TICKET_STATUS)
+        done = done.where("status = 'processed'").select(F.col("id").alias("done_id")).distinct()
+        status = F.when(F.col("done_id").isNotNull(), "processed").otherwise(F.col("status"))
+        return stored.join(done, stored["id"] == done["done_id"], "left").select(
+            *[status.alias(name) if name == "status" else stored[name] for name in stored.columns])
+
+    def ticket_texts(self) -> DataFrame:
+        """``id, text`` of the tickets, for jobs that need no status."""
+        return read_table(self.spark, self.folder, "tickets", schemas.TICKETS).select("id", "text")
 
     def results(self) -> DataFrame:
         return read_results(self.spark, self.folder)

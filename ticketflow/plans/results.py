@@ -100,33 +100,37 @@ def merge_completions(
     load_id = load_id or st.new_load_id()
     if new_rows.isEmpty():
         return new_rows.limit(0)
-    added = append_results(spark, store, new_rows, load_id, results)
+    added = append_results(spark, store, new_rows, load_id, rs.next_result_id(results))
     store_status_snapshot(spark, store, added, load_id)
     return added
 
 
 def append_results(
-    spark: SparkSession, store: str, new_rows: DataFrame, load_id: str, stored: DataFrame
+    spark: SparkSession, store: str, new_rows: DataFrame, load_id: str, first_id: int
 ) -> DataFrame:
     """Append new result rows to the store's log as load ``load_id``; return them as written.
 
     ``new_rows`` must already exclude stored result keys (``score_completions``
     does). They are checked against the table rules first, then given result
-    ids after the largest id in ``stored`` and a creation time. Writing the
+    ids from ``first_id`` on and a creation time. Writing the
     same load again is skipped, so a retried append leaves one copy.
     """
     rs.check_new_results(new_rows)
-    numbered = rs.number_new_results(new_rows, rs.next_result_id(stored))
+    numbered = rs.number_new_results(new_rows, first_id)
     return st.append_to_store(numbered, store, "triage_results", load_id)
 
 
 def store_status_snapshot(spark: SparkSession, store: str, added: DataFrame, load_id: str) -> None:
-    """Append the refreshed ``id, status`` of the tickets that ``added`` results belong to."""
-    t = Tables(spark, store)
+    """Note which tickets of the ``added`` results are processed now, as ``mark_processed`` defines it."""
     ids = added.select("ticket_id").distinct()
-    status = bl.mark_processed(t.tickets().join(ids, F.col("id") == F.col("ticket_id"), "left_semi"),
-                               t.results().join(ids, "ticket_id", "left_semi"))
-    st.append_to_store(status, store, "ticket_status", load_id)
+    results = Tables(spark, store).results().select("ticket_id", "variant")
+    store_processed(results.join(ids, "ticket_id", "left_semi"), store, load_id)
+
+
+def store_processed(scored: DataFrame, store: str, load_id: str) -> None:
+    """Note the tickets that ``scored`` (``ticket_id, variant``) completes; ``Tables.tickets`` shows them as processed."""
+    done = bl.completed_tickets(scored).select(F.col("ticket_id").alias("id"), F.lit("processed").alias("status"))
+    st.append_to_store(done, store, "ticket_status", load_id)
 
 
 def merged_log(spark: SparkSession, store: str, threshold: float = ev.DEFAULT_THRESHOLD) -> DataFrame:

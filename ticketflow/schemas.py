@@ -47,6 +47,19 @@ TICKETS = T.StructType(
     ]
 )
 
+# What jobs that score tickets add beside the ticket table.
+TICKET_STATUS = T.StructType([T.StructField("id", T.LongType()), T.StructField("status", T.StringType())])
+
+# The batches that a run has dealt its pending work into.
+WORK_LISTS = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("variant", T.StringType()),
+        T.StructField("batch", T.LongType()),
+        T.StructField("scored", T.ArrayType(T.StringType())),
+    ]
+)
+
 TRIAGE_RESULTS = T.StructType(
     [
         T.StructField("id", T.LongType()),
@@ -113,4 +126,6 @@ STORE_SCHEMAS = {
     "tickets": TICKETS,
     "triage_results": TRIAGE_RESULTS,
     "completions": COMPLETIONS,
+    "ticket_status": TICKET_STATUS,
+    "work_lists": WORK_LISTS,
 }

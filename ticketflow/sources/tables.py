@@ -5,10 +5,12 @@ A *table folder* is any folder holding tables either as single Parquet files
 A *store* is a table folder this library writes to, and it is append-only:
 nothing the library writes there is ever deleted or overwritten.
 
-* Every append is written as its own ``load_id=<load>~<attempt>`` partition and
-  then named by a commit marker. Readers skip attempts without a marker, so an
-  interrupted write stays invisible and its load can simply be written again;
-  a load that has a marker (a retried job, a replayed micro-batch) is skipped.
+* Every append is written where no reader looks, under ``_staged``, and then moved
+  in whole as the partition ``load_id=<load>``. Batch readers and file streams
+  thus see complete loads only: an interrupted write stays invisible and its load
+  can simply be written again, and a load that is already there (a retried job, a
+  replayed micro-batch) is skipped. The file system must move a folder in one
+  step, as HDFS and local disks do.
 * Replacing the tickets starts a new *generation*: tickets, results, calls and
   stream checkpoints live under ``<store>/<generation>/``, published by a marker
   in ``<store>/_generations`` once they are complete. Readers use the newest
@@ -32,8 +34,7 @@ from pyspark.sql import types as T
 from ticketflow import schemas
 
 LOAD_COLUMN = "load_id"
-ATTEMPT = "~"
-COMMITTED = "_committed"
+STAGED = "_staged"
 GENERATIONS = "_generations"
 
 # Tables that every generation of a store shares.
@@ -89,16 +90,10 @@ def read_table(
 
 
 def _read_loads(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
-    """The committed rows under ``path``, with their load when it holds loads."""
+    """The rows under ``path``, with their load when it holds loads."""
     if path.endswith(".parquet") or schema is None:
         return spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path)
-    loads = [n.partition("=")[2] for n in names_in(spark, path) if n.startswith(f"{LOAD_COLUMN}=")]
-    committed = set(names_in(spark, f"{path}/{COMMITTED}"))
-    interrupted = [load for load in loads if ATTEMPT in load and load not in committed]
-    rows = spark.read.schema(T.StructType(schema.fields + [T.StructField(LOAD_COLUMN, T.StringType())])).parquet(path)
-    if interrupted:
-        rows = rows.where(F.col(LOAD_COLUMN).isNull() | ~F.col(LOAD_COLUMN).isin(interrupted))
-    return rows
+    return spark.read.schema(T.StructType(schema.fields + [T.StructField(LOAD_COLUMN, T.StringType())])).parquet(path)
 
 
 def read_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +107,7 @@ def read_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_loads(spark: SparkSession, store: str, name: str, load: str, schema: T.StructType | None = None) -> DataFrame:
-    """Committed rows of store table ``name`` whose load id starts with ``load``; empty when there are none."""
+    """Rows of store table ``name`` whose load id starts with ``load``; empty when there are none."""
     schema = schema or schemas.STORE_SCHEMAS[name]
     path = table_dir(spark, store, name)
     if not path_exists(spark, path):
@@ -121,7 +116,7 @@ def read_loads(spark: SparkSession, store: str, name: str, load: str, schema: T.
 
 
 def read_committed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The committed rows of all loads under ``path``; empty when there are none."""
+    """The rows of all loads under ``path``; empty when there are none."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return _read_loads(spark, path, schema).drop(LOAD_COLUMN)
@@ -139,15 +134,38 @@ def append_to_store(df: DataFrame, store: str, name: str, load_id: str, root: st
     """
     spark = df.sparkSession
     schema = schemas.STORE_SCHEMAS.get(name, df.schema)
-    target = f"{root}/{name}" if root else table_dir(spark, store, name)
-    done = [n for n in names_in(spark, f"{target}/{COMMITTED}") if n.startswith(load_id + ATTEMPT)]
-    attempt = done[0] if done else f"{load_id}{ATTEMPT}{uuid.uuid4().hex[:8]}"
-    if not done:
-        _with_load(df, name, attempt).write.mode("append").partitionBy(LOAD_COLUMN).parquet(target)
-        _touch(spark, f"{target}/{COMMITTED}/{attempt}")
-    written = f"{target}/{LOAD_COLUMN}={attempt}"
-    # An append without rows leaves no partition.
-    return spark.read.schema(schema).parquet(written) if path_exists(spark, written) else spark.createDataFrame([], schema)
+    folder = f"{root}/{name}" if root else table_dir(spark, store, name)
+    target = f"{folder}/{LOAD_COLUMN}={load_id}"
+    if not path_exists(spark, target):
+        staged = f"{folder}/{STAGED}/{uuid.uuid4().hex}"
+        df.select(*schema.fieldNames()).write.parquet(staged)
+        _move_in(spark, staged, target)
+    return spark.read.schema(schema).parquet(target)
+
+
+def loads_of(spark: SparkSession, store: str, name: str) -> set[str]:
+    """The ids of the loads that store table ``name`` holds now."""
+    names = names_in(spark, table_dir(spark, store, name))
+    return {found.partition("=")[2] for found in names if found.startswith(f"{LOAD_COLUMN}=")}
+
+
+def read_loads_since(spark: SparkSession, store: str, name: str, known: set[str]) -> DataFrame:
+    """Rows of the loads that came after ``loads_of`` gave ``known``; no other file is read."""
+    schema, folder = schemas.STORE_SCHEMAS[name], table_dir(spark, store, name)
+    added = sorted(loads_of(spark, store, name) - known)
+    if not added:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(f"{folder}/{LOAD_COLUMN}={load}" for load in added))
+
+
+def _move_in(spark: SparkSession, staged: str, target: str) -> None:
+    """Move a finished folder to its place in one step; fails when something is there already."""
+    jvm = spark.sparkContext._jvm
+    fs, source = _file_system(spark, staged)
+    place = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(target))
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(place.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    plain = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    context.rename(fs.makeQualified(source), place, plain)
 
 
 def _touch(spark: SparkSession, path: str) -> None:
@@ -157,8 +175,9 @@ def _touch(spark: SparkSession, path: str) -> None:
 
 def create_table(df: DataFrame, store: str, name: str, load_id: str = "base") -> None:
     """Write the first rows of store table ``name``; fails if the table exists."""
-    target = table_dir(df.sparkSession, store, name)
-    _with_load(df, name, load_id).write.mode("errorifexists").partitionBy(LOAD_COLUMN).parquet(target)
+    if path_exists(df.sparkSession, table_dir(df.sparkSession, store, name)):
+        raise FileExistsError(f"The store already has a table {name!r}.")
+    append_to_store(df, store, name, load_id)
 
 
 def table_dir(spark: SparkSession, store: str, name: str) -> str:
@@ -166,12 +185,6 @@ def table_dir(spark: SparkSession, store: str, name: str) -> str:
     return f"{store_root(spark, store)}/{name}"
 
 
-def _with_load(df: DataFrame, name: str, load_id: str) -> DataFrame:
-    schema = schemas.STORE_SCHEMAS.get(name)
-    out = df.select(*[f.name for f in schema.fields]) if schema else df
-    return out.withColumn(LOAD_COLUMN, F.lit(load_id))
-
-
 def current_generation(spark: SparkSession, store: str) -> str | None:
     """The store's newest generation, or None for a store never replaced.
 

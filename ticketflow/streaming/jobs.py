@@ -33,7 +33,8 @@ from ticketflow.operators import evaluation as ev
 from ticketflow.operators.barriers import materialize
 from ticketflow.plans.experiment import select_work
 from ticketflow.plans.inputs import Tables
-from ticketflow.plans.results import append_results
+from ticketflow.operators.results import next_result_id
+from ticketflow.plans.results import append_results, store_status_snapshot
 from ticketflow.sources import tables as st
 from ticketflow.streaming.sources import read_stream
 
@@ -94,7 +95,8 @@ def score_completions_stream(
         tickets = tickets.join(batch_ids.withColumnRenamed("ticket_id", "id"), "id", "left_semi")
         new_rows = materialize(cp.score_completions(batch, relevant, tickets, threshold))
         if not new_rows.isEmpty():
-            append_results(session, store, new_rows, load_id, stored)
+            added = append_results(session, store, new_rows, load_id, next_result_id(stored))
+            store_status_snapshot(session, store, added, load_id)
 
     writer = calls.writeStream.foreachBatch(score_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()

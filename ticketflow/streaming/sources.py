@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ticketflow.sources.tables import table_path
+from ticketflow.sources.tables import LOAD_COLUMN, SHARED_TABLES, store_root, table_path
 
 
 def read_stream(
@@ -15,20 +15,17 @@ def read_stream(
     schema: StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of table ``name`` under ``folder`` as they land.
+    """Stream the rows of table ``name`` under ``folder``: those there already and those added later.
 
-    A table stored as a single file is streamed through a glob that matches
-    only that file; a table directory (with ``load_id`` partitions) is
-    streamed whole.
+    One pattern covers the file that a table was delivered as and the loads
+    appended beside it, so the stream sees what ``read_table`` sees; loads are
+    moved in whole, so it never sees part of one.
     ``max_files_per_trigger`` bounds the work of each micro-batch.
     """
-    path = table_path(spark, folder, name)
-    if path is None:
+    if table_path(spark, folder, name) is None:
         raise FileNotFoundError(f"no table {name!r} under {folder}")
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if path.endswith(".parquet"):
-        # A glob keeps Spark from treating the single file as the base folder.
-        path = f"{path[:-len('parquet')]}[p]arquet"
-    return reader.parquet(path).select(*[f.name for f in schema.fields])
+    root = folder if name in SHARED_TABLES else store_root(spark, folder)
+    return reader.parquet(f"{root}/{name}{{.parquet,/*.parquet,/{LOAD_COLUMN}=*}}")
