@@ -12,7 +12,8 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from ticketflow.operators.inference import CallSettings, Reply, call_with_retries
+from ticketflow.operators import backlog as bl
+from ticketflow.operators.inference import CallSettings, Reply, call_with_retries, classify
 from ticketflow.plans import experiment as px
 from ticketflow.plans.inputs import Tables
 from ticketflow.sources import tables as st
@@ -202,3 +203,37 @@ def test_fail_on_error_raises_after_storing(spark, sf0001, scratch):
     calls = Tables(spark, store).completions()
     assert calls.count() == 80
     assert Tables(spark, store).results().count() == calls.where(F.col("body").isNotNull()).count()
+
+
+class StopsTheTask(LoggingModel):
+    """Takes its whole task down, as a lost executor would, after six requests of the test."""
+
+    def __call__(self, request, timeout):
+        if len(os.listdir(self.folder)) >= 6:
+            raise SystemExit("made-up loss of an executor")
+        return super().__call__(request, timeout)
+
+
+def test_a_repeated_task_sends_no_prompt_twice(spark, scratch):
+    log, prompts = f"{scratch}/requests", spark.range(20).selectExpr("id as call_id", "concat('p', id) as prompt").coalesce(1)
+    os.mkdir(log)
+    with pytest.raises(Exception):
+        classify(prompts, lambda: StopsTheTask(log), "m", journal=f"{scratch}/journal").collect()
+    rows = classify(prompts, lambda: LoggingModel(log), "m", journal=f"{scratch}/journal").collect()
+    assert len(os.listdir(log)) == 20 == len(rows)
+    plain = {row["prompt"]: row["body"] for row in classify(prompts, fake_factory, "m").collect()}
+    assert {row["prompt"]: row["body"] for row in rows} == plain
+
+
+def test_stops_at_the_first_batch_with_failures_and_shows_the_status(spark, sf0001, scratch):
+    store, log = _small_store(spark, sf0001, scratch), f"{scratch}/requests"
+    os.mkdir(log)
+    with pytest.raises(px.ModelCallError):
+        px.run_experiment(spark, store, lambda: LoggingModel(log), "groq", "m", on_error="fail", batch_size=20)
+    assert len(os.listdir(log)) == 40
+    px.run_experiment(spark, store, lambda: LoggingModel(log), "groq", "m", batch_size=9)
+    t = Tables(spark, store)
+    stored = st.read_table(spark, store, "tickets")
+    want = {tuple(row) for row in bl.mark_processed(stored, t.results()).collect()}
+    assert {tuple(row) for row in t.tickets().select("id", "status").collect()} == want
+    assert sum(status == "processed" for _, status in want) > stored.where("status = 'processed'").count()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from compare import assert_same
 from ticketflow.operators import backlog as bl
 from ticketflow.plans import evaluation as pe
@@ -99,3 +101,52 @@ def test_aggregate_stream_restarts_after_an_uncommitted_batch(spark, sf0001, scr
         os.remove(f"{ckpt}/commits/{name}")
     sj.run_to_end(sj.results_per_hour_stream(spark, sf0001, out, ckpt))
     assert_same(sj.latest_snapshot(spark, out), sf0001, sj.RESULTS_PER_HOUR_SQL)
+
+
+def test_streams_see_what_the_tables_hold(spark, sf0001, scratch):
+    """A delivered file with a load appended beside it, after a first try at that load was interrupted."""
+    store, rows = f"{scratch}/store", st.read_results(spark, sf0001)
+    rows.write.parquet(f"{store}/triage_results.parquet")
+    rows.limit(50).write.parquet(f"{store}/triage_results/{st.STAGED}/broken")
+    more = rows.limit(100).withColumn("id", F.col("id") + 1_000_000)
+    st.append_to_store(more, store, "triage_results", "later")
+    st.create_table(st.read_table(spark, sf0001, "tickets"), store, "tickets")
+    st.read_table(spark, sf0001, "cost_profiles").write.parquet(f"{store}/cost_profiles.parquet")
+    sj.run_to_end(sj.results_per_hour_stream(spark, store, f"{scratch}/h", f"{scratch}/c1"))
+    hourly = sj.latest_snapshot(spark, f"{scratch}/h")
+    assert hourly.agg(F.sum("results")).first()[0] == st.read_results(spark, store).count() == rows.count() + 100
+    # What is appended while the stream rests is picked up when it goes on.
+    st.append_to_store(more.withColumn("id", F.col("id") + 1_000_000), store, "triage_results", "last")
+    sj.run_to_end(sj.results_per_hour_stream(spark, store, f"{scratch}/h", f"{scratch}/c1"))
+    assert sj.latest_snapshot(spark, f"{scratch}/h").agg(F.sum("results")).first()[0] == rows.count() + 200
+    sj.run_to_end(sj.escalation_alerts_stream(spark, store, store, f"{scratch}/a", f"{scratch}/c2"))
+    want = pe.escalation_queue(spark, store)
+    got = sj.read_output(spark, f"{scratch}/a", want.schema.toDDL())
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_ingest_stream_adds_each_ticket_once(spark, sf0001, scratch):
+    """Made-up raw rows: repeats far apart, in other files and after restarts, and an unfilled placeholder."""
+    raw, store, ckpt = f"{scratch}/raw", f"{scratch}/store", f"{scratch}/ckpt"
+    st.create_table(st.read_table(spark, sf0001, "tickets").limit(5), store, "tickets")
+    before = {row["id"]: row for row in st.read_table(spark, store, "tickets").collect()}
+    columns = "ticket_description string, product_purchased string, ticket_type string, ticket_priority string, ticket_channel string"
+    a = ("My {Product_Purchased} broke ", "Hub", " Refund request", None, "Chat")
+    b = ("My Hub broke", "Hub", "Refund request", "", "Chat")
+    held = ("See {product_purchased}", "{PRODUCT_purchased}", "Refund request", None, "Chat")
+    for name, rows in (("one", [a, a, b, held, (None, "Hub", "x", None, None)]), ("two", [b, a, ("new", None, "y", "Low", None)])):
+        spark.createDataFrame(rows, columns).coalesce(1).write.parquet(f"{raw}/raw_tickets/load_id={name}")
+        sj.run_to_end(sj.ingest_stream(spark, raw, store, ckpt, max_files_per_trigger=1))
+    # The last batch runs again as if the stream had broken off before it was noted as done.
+    last = max(int(name) for name in os.listdir(f"{ckpt}/commits") if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(f"{ckpt}/commits/{name}")
+    sj.run_to_end(sj.ingest_stream(spark, raw, store, ckpt))
+    added = [row for row in st.read_table(spark, store, "tickets").collect() if row["id"] not in before]
+    assert sorted((row["text"], row["true_category"], str(row["true_priority"]), str(row["source"])) for row in added) == [
+        ("My Hub broke", "Refund request", "", "Chat"), ("My Hub broke", "Refund request", "None", "Chat"),
+        ("new", "y", "Low", "None")]
+    assert {row["status"] for row in added} == {"pending"} and min(row["id"] for row in added) > max(before)
+    assert len({row["id"] for row in added}) == 3
+    aside = spark.read.parquet(f"{store}/unfilled_tickets").select("text").collect()
+    assert [row["text"].lower() for row in aside] == ["see {product_purchased}"]

@@ -28,12 +28,15 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketflow import schemas
+from ticketflow.functions.text import contains_token
 from ticketflow.operators import completions as cp
 from ticketflow.operators import evaluation as ev
+from ticketflow.operators import ingest as ig
+from ticketflow.operators import sampling as sm
 from ticketflow.operators.barriers import materialize
+from ticketflow.operators.results import next_result_id
 from ticketflow.plans.experiment import select_work
 from ticketflow.plans.inputs import Tables
-from ticketflow.operators.results import next_result_id
 from ticketflow.plans.results import append_results, store_status_snapshot
 from ticketflow.sources import tables as st
 from ticketflow.streaming.sources import read_stream
@@ -102,6 +105,45 @@ def score_completions_stream(
     return _trigger(writer, available_now, interval).start()
 
 
+def ingest_stream(
+    spark: SparkSession,
+    raw_folder: str,
+    store: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str = "30 seconds",
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Clean help-desk rows as they arrive and add each new ticket to ``store`` once, as pending.
+
+    A ticket is new when no earlier row of the stream had the same four cleaned
+    fields, however long ago that was. The stream therefore keeps a digest of every
+    ticket it has seen for good: 32 bytes each, spread over the shuffle partitions
+    that it started with. Rows whose text still holds the product placeholder go to
+    the store's ``unfilled_tickets`` table instead. Tickets stored before the stream
+    began are not compared.
+    """
+    raw = read_stream(spark, raw_folder, "raw_tickets",
+                      T.StructType([T.StructField(name, T.StringType()) for name in schemas.RAW_REQUIRED_COLUMNS]),
+                      max_files_per_trigger)
+    # JSON leaves NULL fields out, so a missing value and an empty one have different digests.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*schemas.CLEAN_TICKET_COLUMNS)), 256))
+    tickets = ig.drop_blank_tickets(ig.normalize_tickets(raw)).withColumn("digest", digest).dropDuplicates(["digest"])
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        load_id = f"stream-{_stream_id(session, checkpoint)}-{batch_id}"
+        unfilled = contains_token("text", schemas.PRODUCT_PLACEHOLDER)
+        rows = materialize(batch.select(*schemas.CLEAN_TICKET_COLUMNS, unfilled.alias("unfilled")))
+        st.append_to_store(rows.where("unfilled").drop("unfilled"), store, "unfilled_tickets", load_id)
+        start = sm.next_ticket_id(st.read_table(session, store, "tickets"))
+        numbered = sm.assign_ids(rows.where("not unfilled").drop("unfilled"), start=start, materialize=False)
+        st.append_to_store(numbered.withColumn("status", F.lit("pending")), store, "tickets", load_id)
+
+    writer = tickets.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
 def pending_prompts_stream(
     spark: SparkSession,
     tickets_folder: str,
