@@ -150,23 +150,55 @@ def category_accuracy(scored: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_counts(joined: DataFrame, keys: Sequence[str], rank_within: Sequence[str]) -> DataFrame:
-    counts = (
-        joined.where(F.col("pred_category").isNotNull())
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("tickets"))
+# Sums and counts that every metric of the report can be computed from.
+CELL_KEYS = (*EXPERIMENT, "true_category", "pred_category")
+CELL_MEANS = ("confidence", "escalated", "latency_ms", "total_tokens")
+
+
+def result_cells(scored_priced: DataFrame) -> DataFrame:
+    """One row per experiment, true and predicted label, with the sums and counts behind all report metrics."""
+    means = [(F.sum(name).cast("double").alias(f"{name}_sum"), F.count(name).alias(f"{name}_count")) for name in CELL_MEANS]
+    return scored_priced.groupBy(*CELL_KEYS).agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_if("category_correct").alias("category_right"),
+        F.count_if("priority_correct").alias("priority_right"),
+        F.sum("estimated_cost_usd").alias("cost"),
+        *[column for pair in means for column in pair],
     )
+
+
+def summarise_cells(cells: DataFrame, *keys: str) -> DataFrame:
+    """The columns of ``variant_summary`` for each value of ``keys``, from ``result_cells``."""
+    def mean(name: str, out: str) -> Column:
+        return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(out)
+
+    return cells.groupBy(*keys).agg(
+        F.sum("tickets").alias("tickets"),
+        (F.sum("category_right") / F.sum("tickets")).alias("category_accuracy"),
+        (F.sum("priority_right") / F.sum("tickets")).alias("priority_accuracy"),
+        mean("confidence", "avg_confidence"),
+        mean("escalated", "escalation_rate"),
+        mean("latency_ms", "avg_latency_ms"),
+        mean("total_tokens", "avg_tokens"),
+        F.sum("cost").alias("total_estimated_cost_usd"),
+    )
+
+
+def _ranked_counts(joined: DataFrame, keys: Sequence[str], rank_within: Sequence[str]) -> DataFrame:
+    # Rows of result_cells stand for several results each.
+    amount = F.sum("tickets") if "tickets" in joined.columns else F.count(F.lit(1))
+    counts = joined.where(F.col("pred_category").isNotNull()).groupBy(*keys).agg(amount.alias("tickets"))
     order = Window.partitionBy(*rank_within).orderBy(F.desc("tickets"), F.asc("pred_category"))
     return counts.withColumn("rank", F.row_number().over(order))
 
 
 def prediction_distribution(joined: DataFrame) -> DataFrame:
-    """Predictions per experiment and exact label, ranked by count then label."""
+    """Predictions per experiment and exact label, ranked by count then label; also takes ``result_cells``."""
     return _ranked_counts(joined, [*EXPERIMENT, "pred_category"], EXPERIMENT)
 
 
 def confusion_rows(joined: DataFrame) -> DataFrame:
-    """Long-form confusion matrix: results per experiment, true and predicted label."""
+    """Long-form confusion matrix: results per experiment, true and predicted label; also takes ``result_cells``."""
     keys = [*EXPERIMENT, "true_category", "pred_category"]
     return _ranked_counts(joined, keys, [*EXPERIMENT, "true_category"])
 

@@ -73,18 +73,6 @@ def clean_tickets(raw: DataFrame, token: str = PRODUCT_PLACEHOLDER) -> DataFrame
     return dedupe_tickets(drop_blank_tickets(normalize_tickets(raw, token)))
 
 
-def clean_with_residue(raw: DataFrame, token: str = PRODUCT_PLACEHOLDER) -> DataFrame:
-    """Distinct normalized rows, each with ``residue``: its raw rows still holding ``token``.
-
-    Blank rows are kept (the caller filters them) so the residue of every raw
-    row is counted, and the residue check and the dedupe share one pass over
-    the export and one shuffle.
-    """
-    normalized = normalize_tickets(raw, token)
-    flag = F.coalesce(contains_token("text", token), F.lit(False)).cast("long")
-    return normalized.withColumn("_res", flag).groupBy(*CLEAN_TICKET_COLUMNS).agg(F.sum("_res").alias("residue"))
-
-
 def placeholder_residue(texts: DataFrame, token: str = PRODUCT_PLACEHOLDER, text_col: str = "text") -> DataFrame:
     """One row: ``rows`` checked and ``residue``, those still holding ``token``."""
     return texts.agg(

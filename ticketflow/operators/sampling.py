@@ -42,38 +42,28 @@ def check_strata(clean: DataFrame, size: int, by: str = "true_category") -> int:
     return share
 
 
-def stratified_sample(
-    clean: DataFrame,
-    size: int = 200,
-    seed: int = 42,
-    by: str = "true_category",
-    validate: bool = True,
-    materialize: bool = True,
-) -> DataFrame:
-    """Exactly ``size / k`` distinct rows from each of the ``k`` strata.
+def stratified_sample(rows: DataFrame, size: int = 200, seed: int = 42, by: str = "true_category") -> DataFrame:
+    """Exactly ``size / k`` distinct rows from each of the ``k`` strata; repeated rows count once.
 
     Rows with the smallest seeded hash in each stratum are kept. A size of 0
-    or less returns every row. With ``validate`` the strata are checked first
-    and a clear error is raised when the draw is impossible. With
-    ``materialize`` the input is computed once (checkpointed when the session
-    has a checkpoint folder), so the check and the draw do not each recompute it.
+    or less returns every distinct row. The strata are checked first and a clear
+    error is raised when the draw is impossible.
 
-    The draw ranks only the hash buckets that its last row can lie in (see
-    ``add_positions``), so no task holds a whole stratum.
+    Rows are told apart, counted and ranked by 128 bits of hashes and their stratum
+    alone; the whole rows are read again for the few that were drawn. The draw ranks
+    only the hash buckets that its last row can lie in (see ``add_positions``), so no
+    task holds a whole stratum.
     """
-    cols = list(clean.columns)
+    cols = list(rows.columns)
     if size <= 0:
-        return clean
-    if materialize:
-        clean = compute_once(clean)
-    if validate:
-        per = check_strata(clean, size, by)
-    else:
-        k = clean.select(by).distinct().count()
-        per = size // max(k, 1)
-    hashed = clean.withColumn("_h", seeded_hash(seed, SAMPLE_SALT, cols))
-    chosen = add_positions(hashed, "_h", tie_cols=cols, group_cols=[by], out="_rank", keep_first=per)
-    return chosen.select(*cols)
+        return rows.dropDuplicates(cols)
+    hashed = rows.select("*", seeded_hash(seed, SAMPLE_SALT, cols).alias("_h"), seeded_hash(seed, "row", cols).alias("_row"))
+    keys = compute_once(hashed.select(by, "_h", "_row").distinct())
+    share = check_strata(keys, size, by)
+    chosen = add_positions(keys, "_h", tie_cols=["_row"], group_cols=[by], out="_rank", keep_first=share)
+    # As many rows as the caller asked for.
+    drawn = hashed.join(F.broadcast(chosen.select("_h", "_row")), ["_h", "_row"], "left_semi")
+    return drawn.select(*cols).dropDuplicates(cols)
 
 
 def seeded_shuffle(

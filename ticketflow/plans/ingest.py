@@ -29,10 +29,6 @@ class PlaceholderResidueError(ValueError):
     """Cleaned descriptions still hold the product placeholder."""
 
 
-def _unfilled(rows: int) -> PlaceholderResidueError:
-    return PlaceholderResidueError(f"The product name was not filled in everywhere: {rows} descriptions keep the token.")
-
-
 def read_raw_tickets(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).raw()
 
@@ -75,7 +71,7 @@ def conflicting_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_sample(spark: SparkSession, folder: str, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
-    return sm.stratified_sample(dedupe_tickets(spark, folder), size=size, seed=seed)
+    return sm.stratified_sample(drop_blank_tickets(spark, folder), size=size, seed=seed)
 
 
 def seeded_shuffle(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
@@ -92,7 +88,8 @@ def check_residue(raw: DataFrame) -> None:
     """Fail when any filled description still holds the placeholder."""
     row = ig.placeholder_residue(ig.fill_placeholders(raw, keep=())).collect()[0]
     if row["residue"] > 0:
-        raise _unfilled(row["residue"])
+        raise PlaceholderResidueError(
+            f"The product name was not filled in everywhere: {row['residue']} descriptions keep the token.")
 
 
 def ingest_tickets(
@@ -114,13 +111,8 @@ def ingest_tickets(
     written as headed CSV to ``sample_path``. Returns the rows written.
     """
     raw = read_raw_export(spark, raw_path, fmt=raw_format)
-    # One pass over the export: normalize, count placeholder residue and dedupe together.
-    groups = materialize(ig.clean_with_residue(raw))
-    residue = groups.agg(F.sum("residue")).first()[0] or 0
-    if residue > 0:
-        raise _unfilled(residue)
-    clean = ig.drop_blank_tickets(groups).select(*CLEAN_TICKET_COLUMNS)
-    sample = sm.stratified_sample(clean, size=size, seed=seed, materialize=False)
+    check_residue(raw)
+    sample = sm.stratified_sample(ig.drop_blank_tickets(ig.normalize_tickets(raw)), size=size, seed=seed)
     start = 1 if replace else sm.next_ticket_id(read_table(spark, store, "tickets"))
     numbered = materialize(sm.assign_ids(sample.select(*CLEAN_TICKET_COLUMNS), seed=seed, start=start))
     drawn = numbered.count()
