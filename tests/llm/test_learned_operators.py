@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -84,3 +85,18 @@ def test_pipeline_on_odd_tables(spark, odd_dir):
         if name != corpus_pipeline.STAGES[-1][0]:
             assert left.columns == columns, name
     assert 0.5 * docs.count() < left.count() < docs.count()
+
+
+def test_query_scores_ignore_held_out_labels_and_row_order(spark, labelled, tmp_path):
+    rows, labels = labelled
+    fold = lambda doc_id, folds: crc32(str(doc_id).encode()) % folds
+    got = []
+    for place, (own, flip) in enumerate((((rows, labels), False), ((rows[::-1], labels[::-1]), True))):
+        folder = f"{tmp_path}/{place}"
+        frame(spark, own[0]).repartition(1 + 4 * place).write.parquet(f"{folder}/documents.parquet")
+        known = [(i, good ^ (flip and fold(i, 5) == 0), toxic ^ (flip and fold(i, 4) == 2)) for i, good, toxic in own[1]]
+        _labels(spark, known).write.parquet(f"{folder}/labels.parquet")
+        got.append([sorted(map(tuple, query(spark, folder).collect())) for query in (queries.document_quality, queries.document_toxicity)])
+    assert got[0] == got[1]
+    for found, folds, held in zip(got[0], (5, 4), (0, 2)):
+        assert all(out == (fold(i, folds) == held) and guess == (score >= 0.3) for i, out, score, guess in found)

@@ -30,6 +30,11 @@ def labelled_sample(
     return texts.join(F.broadcast(chosen), texts["doc_id"] == chosen["labelled_id"]).select("doc_id", "text", "label")
 
 
+def in_fixed_order(sample: DataFrame) -> DataFrame:
+    """``text, label`` of a bounded sample in one partition, sorted by what they hold, so that every fit gives one model."""
+    return sample.select("text", "label").repartition(1).sortWithinPartitions(F.xxhash64("text"), "label")
+
+
 def fit_sigmoid(margins: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[float, float]:
     """Slope and offset that turn margins into probabilities of label 1 (the slope is never negative).
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketflow.llm.batches import map_batches
-from ticketflow.llm.labelled import fit_sigmoid, labelled_sample, probability
+from ticketflow.llm.labelled import fit_sigmoid, in_fixed_order, labelled_sample, probability
 from ticketflow.llm.words import (buffer_of, distinct, hash_runs, hash_strings, mix, slices, split_words, strings_from,
                                   whole_runs)
 
@@ -121,14 +121,14 @@ def scores(texts: pa.Array, weights: np.ndarray, squares: np.ndarray) -> np.ndar
 
 
 def train(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Fit the model on ``text, label`` rows, a bounded number of them, in one task."""
+    """Fit the model on ``text, label`` rows, a bounded number of them, in one task and in an order of their own."""
 
     def run(batches):
         parts = pa.Table.from_batches(list(batches), pa.schema([("text", pa.string()), ("label", pa.int32())]))
         model = fit(parts["text"].combine_chunks(), parts["label"].to_numpy().astype(np.int64))
         yield pa.RecordBatch.from_arrays([pa.array([m.astype("<f4").tobytes()]) for m in model], ["weights", "squares"])
 
-    row = map_batches(sample.select("text", "label").repartition(1), run, "weights binary, squares binary").first()
+    row = map_batches(in_fixed_order(sample), run, "weights binary, squares binary").first()
     return (np.frombuffer(row["weights"], "<f4"), np.frombuffer(row["squares"], "<f4")) if row else fit(
         pa.array([], pa.string()), np.zeros(0, np.int64))
 

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketflow.llm.batches import map_batches
-from ticketflow.llm.labelled import fit_sigmoid, labelled_sample, probability
+from ticketflow.llm.labelled import fit_sigmoid, in_fixed_order, labelled_sample, probability
 from ticketflow.llm.words import Words, distinct, hash_words, plain_strings, slices, split_words
 
 # Words are hashed into this many slots, so that the models' size is fixed.
@@ -127,7 +127,7 @@ def train(sample: DataFrame, shared: np.ndarray) -> tuple[np.ndarray, tuple[floa
         yield pa.RecordBatch.from_arrays(
             [pa.array([differences.tobytes()]), *(pa.array([float(x)]) for x in scale)], ["model", "slope", "offset"])
 
-    row = map_batches(sample.select("text", "label").repartition(1), run,
+    row = map_batches(in_fixed_order(sample), run,
                       "model binary, slope double, offset double").first()
     return (np.frombuffer(row["model"], "<f4"), (row["slope"], row["offset"])) if row else fit([], shared)
 
