@@ -128,6 +128,8 @@ EDGE_REPLIES = [
     ('{"confidence": true}', True, 1.0),
     ('{"confidence": false}', True, 0.0),
     ('{"confidence": 85}', True, 85.0),
+    ('{"confidence": 1e400}', False, None),
+    ('{"confidence": "1e400"}', False, None),
     ('{"confidence": null}', True, 0.0),
     ('{"confidence": ""}', True, 0.0),
     ('{"confidence": "high"}', False, None),

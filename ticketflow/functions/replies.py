@@ -59,12 +59,16 @@ def confidence_value(value: Column) -> Column:
     return F.variant_get(value, "$.confidence", "variant")
 
 
+def _finite(value: Column) -> Column:
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def reply_confidence(c: Column) -> Column:
     """Numeric confidence from the variant ``c``, NULL when it is unusable.
 
     Absent, null, empty string and false give 0; true gives 1; numbers keep
     their value; a string holding a finite decimal gives its value. Any other
-    string, an object or an array is unusable.
+    string, an object, an array or a number too large for a double is unusable.
     """
     kind = variant_type(c)
     as_text = F.try_variant_get(c, "$", "string")
@@ -73,9 +77,9 @@ def reply_confidence(c: Column) -> Column:
     return (
         F.when(c.isNull() | (kind == "VOID"), F.lit(0.0))
         .when(kind == "BOOLEAN", F.when(F.try_variant_get(c, "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
-        .when(kind.isin(numeric_kinds), F.try_variant_get(c, "$", "double"))
+        .when(kind.isin(numeric_kinds), _finite(F.try_variant_get(c, "$", "double")))
         .when((kind == "STRING") & (as_text == ""), F.lit(0.0))
-        .when((kind == "STRING") & stripped.rlike(DECIMAL_PATTERN), stripped.cast("double"))
+        .when((kind == "STRING") & stripped.rlike(DECIMAL_PATTERN), _finite(stripped.cast("double")))
     )
 
 
