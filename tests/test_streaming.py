@@ -68,7 +68,18 @@ def test_hourly_counts_and_summary_streams(spark, sf001, scratch):
     sj.run_to_end(sj.results_per_hour_stream(spark, sf001, f"{scratch}/h", f"{scratch}/c1"))
     assert_same(sj.latest_snapshot(spark, f"{scratch}/h"), sf001, hourly)
     sj.run_to_end(sj.variant_summary_stream(spark, sf001, sf001, f"{scratch}/s", f"{scratch}/c2"))
-    assert_same(sj.latest_snapshot(spark, f"{scratch}/s"), sf001, pe.VARIANT_SUMMARY_SQL)
+    assert_same(sj.live_summary(spark, f"{scratch}/s"), sf001, pe.VARIANT_SUMMARY_SQL)
+
+
+def test_live_summary_counts_results_of_tickets_stored_later(spark, sf0001, scratch):
+    store, tickets = f"{scratch}/store", st.read_table(spark, sf0001, "tickets")
+    results = st.read_results(spark, sf0001)
+    spark.read.parquet(f"{sf0001}/cost_profiles.parquet").write.parquet(f"{store}/cost_profiles.parquet")
+    for part in (0, 1):
+        st.append_to_store(tickets.where(f"id % 2 = {part}"), store, "tickets", f"half{part}")
+        st.append_to_store(results.where(f"ticket_id % 2 = {part}"), store, "triage_results", f"half{part}")
+        sj.run_to_end(sj.variant_summary_stream(spark, store, store, f"{scratch}/s", f"{scratch}/c"))
+    assert_same(sj.live_summary(spark, f"{scratch}/s"), sf0001, pe.VARIANT_SUMMARY_SQL)
 
 
 def test_pending_prompts_stream(spark, sf001, scratch):

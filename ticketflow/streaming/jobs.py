@@ -6,8 +6,9 @@ micro-batch. Exactly-once output comes from the sink:
 * appended rows (results, prompts, alerts) go through ``foreachBatch`` and land
   in a load named after the stream and the batch; a replayed batch finds its
   load committed and adds nothing, an interrupted one is written again;
-* running aggregates (hourly counts, the experiment summary) keep their
-  state in the checkpoint and write their small, complete result table in a new
+* the experiment summary appends each batch's sums and counts in the same way, and
+  is added up when it is read;
+* running aggregates (hourly counts) keep their state in the checkpoint and write their small, complete result table in a new
   folder for every attempt at a batch; ``latest_snapshot`` reads the newest complete one.
 
 Stored tables that a batch is compared with are read inside the batch, so rows
@@ -252,20 +253,29 @@ def variant_summary_stream(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Keep the per-experiment comparison current while results stream in."""
+    """Keep the per-experiment comparison current while results stream in.
+
+    Each batch is joined to its own tickets as they are stored by then, and adds its
+    sums and counts to ``out_path``; ``live_summary`` turns them into the comparison.
+    """
     results = read_stream(spark, results_folder, "triage_results", schemas.TRIAGE_RESULTS)
-    t = Tables(spark, tickets_folder)
-    p, c = ev.cost_rates(t.cost_profiles(), profile)
-    scored = ev.with_cost(ev.with_scores(ev.join_labels(results, t.tickets())), p, c)
-    summary = ev.variant_summary(scored)
-    writer = (
-        summary.writeStream.outputMode("complete")
-        .foreachBatch(_snapshot_each_batch(out_path))
-        .option("checkpointLocation", checkpoint)
-    )
+    p, c = ev.cost_rates(Tables(spark, tickets_folder).cost_profiles(), profile)
+
+    def cells(batch: DataFrame) -> DataFrame:
+        ids = batch.select(F.col("ticket_id").alias("id")).distinct()
+        tickets = st.read_table(batch.sparkSession, tickets_folder, "tickets").join(ids, "id", "left_semi")
+        return ev.result_cells(ev.with_cost(ev.with_scores(ev.join_labels(batch, tickets)), p, c))
+
+    writer = results.writeStream.foreachBatch(_append_each_batch(cells, out_path, checkpoint)).option(
+        "checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
+def live_summary(spark: SparkSession, out_path: str) -> DataFrame:
+    """The comparison of ``variant_summary`` over all results that ``variant_summary_stream`` has seen."""
+    return ev.summarise_cells(spark.read.parquet(out_path), *schemas.EXPERIMENT)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` stream to consume everything, then raise its error if any."""
     query.awaitTermination()
