@@ -46,6 +46,18 @@ def test_repeated_passages_go(spark, passages):
     assert sum(r["n_removed"] for r in got) > 1000
 
 
+def test_repeated_passages_go_when_ids_repeat(spark):
+    """Texts under one id count as documents of their own, one after the other; a whole repeated row counts once."""
+    rng = random.Random(8)
+    shared, own = sentence(rng, 30, 30), [sentence(rng, 25, 25) for _ in range(3)]
+    rows = [(1, shared), (5, f"{own[0]} {shared}"), (5, f"{shared} {own[1]}"), (7, f"{own[2]} {shared}"), (7, f"{own[2]} {shared}"),
+            (9, own[2]), (9, own[1]), (None, own[0])]
+    got = sorted(((r["doc_id"], r["n_words"], r["n_removed"]) for r in
+                  substring_dedup.remove_repeated_passages(frame(spark, rows)).collect()), key=str)
+    assert got == sorted([(1, 30, 0), (5, 55, 55), (5, 55, 30), (7, 55, 30), (7, 55, 30), (9, 25, 25), (9, 25, 25), (None, 25, 0)],
+                         key=str)
+
+
 def _fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i : i + 4]) for i in range(max(len(words) - 3, 1))] if words else []

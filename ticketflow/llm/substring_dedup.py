@@ -14,7 +14,8 @@ up more windows travel than need to, with the same result. And of equal
 super-k-mers in one slice of documents only the earliest is sent.
 
 Windows are told apart by 128 bits of hashes. NULL and empty texts have no words.
-Rows that share an id and a text count as one document; a NULL id comes first.
+Rows that share an id and a text count as one document. Other rows with the same
+id come in the order of a hash of their texts; a NULL id comes first.
 """
 
 from __future__ import annotations
@@ -127,15 +128,16 @@ def _super_kmers(part: pa.RecordBatch, bitmap: np.ndarray, window: int) -> pa.Re
     starts, least = starts[kept], least[kept]
     rows = words.rows[starts]
     first, length = _runs(starts, rows, least)
-    ids, place = part.column("id").to_numpy()[rows[first]], starts[first] - words.firsts[rows[first]]
+    ids, digests = (part.column(name).to_numpy()[rows[first]] for name in ("id", "digest"))
+    place = starts[first] - words.firsts[rows[first]]
     packed = _packed(words, starts[first], length + window - 1)
-    order = np.lexsort((place, ids))
+    order = np.lexsort((place, digests, ids))
     codes = packed.dictionary_encode().indices.to_numpy()[order] if len(order) else order
     earliest = order[np.unique(codes, return_index=True)[1]]
     return pa.RecordBatch.from_arrays(
-        [pa.array(least[first][earliest].view(np.int64)), pa.array(ids[earliest]), pa.array(place[earliest]),
+        [pa.array(least[first][earliest].view(np.int64)), *(pa.array(own[earliest]) for own in (ids, digests, place)),
          packed.take(pa.array(earliest))],
-        ["minimiser", "id", "place", "packed"])
+        ["minimiser", "id", "digest", "place", "packed"])
 
 
 def _first_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -163,7 +165,8 @@ def _first_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
             row = rows[first][begin]
             place = part.column("place").to_numpy()[row] + starts[first][begin] - words.firsts[row]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(part.column("id").to_numpy()[row]), pa.array(place), pa.array(length)], ["id", "place", "length"])
+                [*(pa.array(part.column(name).to_numpy()[row]) for name in ("id", "digest")), pa.array(place), pa.array(length)],
+                ["id", "digest", "place", "length"])
 
 
 def _removed_words(part: pa.RecordBatch, bitmap: np.ndarray, window: int, firsts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -198,7 +201,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
     Returns ``doc_id``, ``n_words``, ``n_removed``, ``text`` (the kept words
     joined by single spaces). ``doc_id`` must be an integer column.
     """
-    texts = documents.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("id"), "text")
+    texts = documents.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("id"),
+                             F.xxhash64("text").alias("digest"), "text")
     repeated = documents.sparkSession.sparkContext.broadcast(repeated_minimisers(documents, window))
 
     def pack(batches):
@@ -217,12 +221,13 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
 
     firsts = (
         map_batches(
-            map_batches(texts.select("id", "text"), pack, "minimiser long, id long, place long, packed string")
+            map_batches(texts.select("id", "digest", "text"), pack,
+                        "minimiser long, id long, digest long, place long, packed string")
             .repartition("minimiser")
-            .sortWithinPartitions("minimiser", "id", "place"),
-            lambda batches: _first_windows(batches, window), "id long, place long, length long")
-        .groupBy("id").agg(F.collect_list(F.struct("place", "length")).alias("firsts"))
+            .sortWithinPartitions("minimiser", "id", "digest", "place"),
+            lambda batches: _first_windows(batches, window), "id long, digest long, place long, length long")
+        .groupBy("id", "digest").agg(F.collect_list(F.struct("place", "length")).alias("firsts"))
     )
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return map_batches(texts.join(firsts, "id", "left").select("doc_id", "text", "firsts"), finish,
+    return map_batches(texts.join(firsts, ["id", "digest"], "left").select("doc_id", "text", "firsts"), finish,
                        f"doc_id {kind}, n_words long, n_removed long, text string")
