@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
 
 from rows import ODD, frame, sentence
-from ticketflow.llm import byte_bpe, decontamination, pii, quality_rules, secret_scan, simhash, substring_dedup, token_counts
+from ticketflow.llm import (byte_bpe, corpus_counts, decontamination, pii, quality_rules, secret_scan, simhash,
+                            substring_dedup, token_counts)
 from ticketflow.llm.queries import PIECE_FILE, RANK_FILE, tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -31,7 +34,8 @@ def passages():
     return numbered([*texts, *texts[:5], *ODD, *ODD])
 
 
-def test_repeated_passages_go(spark, passages):
+@pytest.mark.parametrize("frequent", [0, 5, substring_dedup.FREQUENT])
+def test_repeated_passages_go(spark, passages, frequent):
     seen, want = set(), {}
     for doc_id, text in passages:
         words, gone = WORD.findall(text or ""), set()
@@ -41,11 +45,29 @@ def test_repeated_passages_go(spark, passages):
                 gone.update(range(start, start + 20))
             seen.add(window)
         want[doc_id] = (len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone))
-    got = substring_dedup.remove_repeated_passages(frame(spark, passages)).collect()
+    got = substring_dedup.remove_repeated_passages(frame(spark, passages), frequent=frequent).collect()
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in got} == want
     assert sum(r["n_removed"] for r in got) > 1000
 
 
+def test_a_phrase_in_ever_different_surroundings_is_spread_over_buckets(monkeypatch):
+    """The phrase holds the minimiser of most windows; its windows must not all meet in one bucket."""
+    monkeypatch.setattr(substring_dedup, "block_numbers", itertools.count)
+    phrases = (" ".join(f"{sign}{i}" for i in range(5)) for sign in itertools.count())
+    window = substring_dedup.WINDOW
+    phrase = min(itertools.islice(phrases, 500), key=lambda text: substring_dedup.hash_runs(
+        substring_dedup.hash_words(substring_dedup.split_words(pa.array([text]))), 5)[0])
+    texts = [" ".join([*(f"a{i}x{k}" for k in range(15)), phrase, *(f"b{i}x{k}" for k in range(15))]) for i in range(300)]
+    rows = pa.record_batch({"doc_id": range(300), "id": range(300), "digest": range(300), "text": texts})
+    block = next(substring_dedup.gather(iter([rows]), window))
+    documents = corpus_counts.unpacked(block.column("documents")[0])
+    found = block.column("minimisers")[0].values
+    shared = pa.table({"key": found.field("key"), "total": found.field("amount")})
+    largest = [Counter(substring_dedup._super_kmers(documents, shared, window, frequent).column("bucket").to_pylist()).most_common(1)[0][1]
+               for frequent in (1000, 100)]
+    assert largest[0] >= 300 and largest[1] < 5
+
+
 def test_repeated_passages_go_when_ids_repeat(spark):
     """Texts under one id count as documents of their own, one after the other; a whole repeated row counts once."""
     rng = random.Random(8)

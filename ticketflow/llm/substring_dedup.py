@@ -7,11 +7,13 @@ Equal windows have equal minimisers, so they meet in one bucket, where sorting
 finds each window's first occurrence. A word is removed when a window that covers
 it also starts earlier: in a document with a smaller id, or further up in its own.
 
-Two steps spare most of the traffic. A minimiser seen once in the whole corpus
-cannot belong to a repeated window, so only windows whose minimiser is marked in
-a bitmap of repeated ones travel; the bitmap has a fixed size, and when it fills
-up more windows travel than need to, with the same result. And of equal
-super-k-mers in one slice of documents only the earliest is sent.
+Documents are gathered in blocks, and two steps spare most of the traffic. A
+minimiser that stands at one place in the whole corpus cannot belong to a repeated
+window, so each block first learns which of its minimisers stand elsewhere; only
+numbers are shuffled for that. And of equal windows in one block only the earliest
+is sent. Windows whose minimiser is very frequent (a common phrase in ever different
+surroundings) go to the buckets of their smallest longer run instead, which the
+surroundings tell apart, so that no bucket grows with a phrase.
 
 Windows are told apart by 128 bits of hashes. NULL and empty texts have no words.
 Rows that share an id and a text count as one document. Other rows with the same
@@ -29,14 +31,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketflow.llm.batches import map_batches
+from ticketflow.llm.corpus_counts import (KEY_SCHEMA, apply_to_blocks, block_numbers, corpus_totals, key_list, packed,
+                                          summed)
+from ticketflow.llm.storage import write_and_read
 from ticketflow.llm.words import (Words, buffer_of, hash_runs, hash_words, slices, spans, split_words, strings_from,
                                   whole_runs)
 
 WINDOW = 20
 SEED_WORDS = 5
 
-# The bitmap of repeated minimisers has this many bits (16 MB).
-FILTER_BITS = 27
+# Documents are gathered in blocks of about this many bytes of text.
+BLOCK_BYTES = 4_000_000
+
+# A minimiser that stands at more places than this is too frequent for one bucket.
+FREQUENT = 10_000
 
 
 def _slide(pick: np.ufunc, values: np.ndarray, reach: int) -> np.ndarray:
@@ -67,16 +75,6 @@ def minimiser_places(words: Words, hashes: np.ndarray, window: int) -> np.ndarra
     return seeds[(_slide(np.maximum, padded, reach) == seeds) & (seeds != 0)] if len(seeds) else seeds
 
 
-def _slot(minimiser: np.ndarray) -> np.ndarray:
-    # Minimisers are small by choice, so their low bits are the evenly spread ones.
-    return minimiser & np.uint64(2**FILTER_BITS - 1)
-
-
-def _marked(minimiser: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
-    slot = _slot(minimiser)
-    return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-
-
 def _runs(starts: np.ndarray, rows: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where runs of consecutive starts with equal row (and equal ``same``) begin, and their lengths."""
     new = np.ones(len(starts), bool)
@@ -87,31 +85,58 @@ def _runs(starts: np.ndarray, rows: np.ndarray, *same: np.ndarray) -> tuple[np.n
     return first, np.diff(first, append=len(starts))
 
 
-def repeated_minimisers(documents: DataFrame, window: int) -> np.ndarray:
-    """A bitmap of the slots of minimisers that stand at more than one place in the corpus."""
+def _document_ranks(documents: pa.Table) -> np.ndarray:
+    """The place of each row in the order of documents; rows with the same id and text share one."""
+    ids, digests = (documents.column(name).to_numpy() for name in ("id", "digest"))
+    order = np.lexsort((digests, ids))
+    ranks = np.zeros(len(order), np.int64)
+    ranks[order[1:]] = np.cumsum((np.diff(ids[order]) != 0) | (np.diff(digests[order]) != 0))
+    return ranks
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                words = split_words(part.column("text"))
-                slots = np.sort(_slot(minimiser_places(words, hash_words(words), window)))
-                once = np.flatnonzero(np.diff(slots, prepend=np.uint64(2**63)))
-                many = np.diff(once, append=len(slots)) > 1
-                yield pa.RecordBatch.from_arrays([pa.array(slots[once].astype(np.int32)), pa.array(many)], ["slot", "many"])
 
-    slots = map_batches(documents.select("text"), run, "slot int, many boolean")
-    words = (
-        slots.groupBy("slot").agg((F.max("many") | (F.count("*") > 1)).alias("many")).where("many")
-        .groupBy(F.shiftright("slot", 6).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, slot & 63)")).alias("bits"))
-        .toArrow()
-    )
-    bitmap = np.zeros(2 ** (FILTER_BITS - 6), np.uint64)
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    return bitmap
+def _found_before(documents: pa.Table, words: Words, hashes: np.ndarray, window: int) -> np.ndarray:
+    """For each word, whether the window that starts there also starts earlier in these documents."""
+    starts, least = minimisers(words, hashes, window)
+    keys, rows = hash_runs(hashes, window)[starts], words.rows[starts]
+    at = (_document_ranks(documents)[rows] << 32) | (starts - words.firsts[rows])
+    order = np.lexsort((at, least, keys))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(keys[order]) != 0) | (np.diff(least[order]) != 0)
+    earliest = at[order][new][np.cumsum(new) - 1]
+    before = np.zeros(len(words.values), bool)
+    before[starts[order]] = at[order] != earliest
+    return before
+
+
+def gather(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of documents with their different minimisers, and how often each stands there."""
+    numbers, parts, size = block_numbers(), [], 0
+
+    def block() -> pa.RecordBatch:
+        documents = pa.Table.from_batches(parts).combine_chunks()
+        words = split_words(documents.column("text"))
+        hashes = hash_words(words)
+        places = minimiser_places(words, hashes, window).view(np.int64)
+        before = pa.ListArray.from_arrays(pa.array(words.firsts, pa.int32()),
+                                          pa.array(_found_before(documents, words, hashes, window)))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([next(numbers)]), pa.array([packed(documents.append_column("before", before))]),
+             key_list(*summed(places, np.ones(len(places), np.int64))),
+             key_list(*(documents.column(name).to_numpy() for name in ("id", "digest")))],
+            ["block", "documents", "minimisers", "names"])
 
+    for batch in batches:
+        for part in slices(batch):
+            parts.append(part)
+            size += part.column("text").nbytes
+            if size >= BLOCK_BYTES:
+                yield block()
+                parts, size = [], 0
+    if parts:
+        yield block()
 
-def _packed(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.StringArray:
+
+def _strings_of(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.StringArray:
     """Runs of words as strings, each word followed by a space."""
     data, at = buffer_of(words.values)
     spaced = np.full(len(data) + len(words.values), 32, np.uint8)
@@ -121,27 +146,37 @@ def _packed(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.StringA
     return strings_from(spaced[spans(at[starts], sizes)], sizes)
 
 
-def _super_kmers(part: pa.RecordBatch, bitmap: np.ndarray, window: int) -> pa.RecordBatch:
-    words = split_words(part.column("text"))
-    starts, least = minimisers(words, hash_words(words), window)
-    kept = _marked(least, bitmap)
-    starts, least = starts[kept], least[kept]
+def _flags(documents: pa.Table) -> np.ndarray:
+    """What ``_found_before`` noted for each word of a gathered block."""
+    return documents.column("before").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+
+def _super_kmers(documents: pa.Table, shared: pa.Table, window: int, frequent: int) -> pa.Table:
+    """The runs of windows that may occur in other blocks; ``shared`` lists the minimisers that stand elsewhere too."""
+    words = split_words(documents.column("text"))
+    hashes = hash_words(words)
+    starts, least = minimisers(words, hashes, window)
+    keys, totals = shared.column("key").to_numpy().view(np.uint64), shared.column("total").to_numpy()
+    order = np.argsort(keys)
+    keys, totals = np.append(keys[order], np.uint64(0)), np.append(totals[order], 0)
+    found = np.searchsorted(keys[:-1], least)
+    longer = (window + SEED_WORDS) // 2
+    bucket = np.where(totals[found] > frequent,
+                      _slide(np.minimum, hash_runs(hashes, longer), window - longer + 1)[starts], least)
+    once = np.zeros(documents.num_rows, bool)
+    once[np.unique(_document_ranks(documents), return_index=True)[1]] = True
+    sent = (keys[found] == least) & ~_flags(documents)[starts] & once[words.rows[starts]]
+    starts, bucket = starts[sent], bucket[sent]
     rows = words.rows[starts]
-    first, length = _runs(starts, rows, least)
-    ids, digests = (part.column(name).to_numpy()[rows[first]] for name in ("id", "digest"))
-    place = starts[first] - words.firsts[rows[first]]
-    packed = _packed(words, starts[first], length + window - 1)
-    order = np.lexsort((place, digests, ids))
-    codes = packed.dictionary_encode().indices.to_numpy()[order] if len(order) else order
-    earliest = order[np.unique(codes, return_index=True)[1]]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(least[first][earliest].view(np.int64)), *(pa.array(own[earliest]) for own in (ids, digests, place)),
-         packed.take(pa.array(earliest))],
-        ["minimiser", "id", "digest", "place", "packed"])
-
-
-def _first_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Runs of windows that occur first, from super-k-mers sorted by minimiser, document and place."""
+    first, length = _runs(starts, rows, bucket)
+    row = rows[first]
+    return pa.table({
+        "bucket": bucket[first].view(np.int64), **{name: documents.column(name).to_numpy()[row] for name in ("id", "digest")},
+        "place": starts[first] - words.firsts[row], "packed": _strings_of(words, starts[first], length + window - 1)})
+
+
+def _judge_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Runs of windows and whether they occur first, from super-k-mers sorted by bucket, document and place."""
     seen, last = np.zeros(0, np.uint64), None
     for batch in batches:
         for part in slices(batch, "packed"):
@@ -149,42 +184,41 @@ def _first_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
             starts = np.flatnonzero(whole_runs(words, window))
             rows = words.rows[starts]
             keys = hash_runs(hash_words(words), window)[starts]
-            least = part.column("minimiser").to_numpy()
-            group = np.cumsum(np.diff(least, prepend=least[0]) != 0)[rows]
+            bucket = part.column("bucket").to_numpy()
+            group = np.cumsum(np.diff(bucket, prepend=bucket[0]) != 0)[rows]
             order = np.lexsort((keys, group))
             new = np.ones(len(order), bool)
             new[1:] = (np.diff(keys[order]) != 0) | (np.diff(group[order]) != 0)
             first = np.zeros(len(order), bool)
             first[order[new]] = True
-            if last == least[0]:
+            if last == bucket[0]:
                 first[(group == 0) & np.isin(keys, seen)] = False
             own = keys[first & (group == group[-1])]
-            seen = np.concatenate([seen, own]) if last == least[0] == least[-1] else own
-            last = least[-1]
-            begin, length = _runs(starts[first], rows[first])
-            row = rows[first][begin]
-            place = part.column("place").to_numpy()[row] + starts[first][begin] - words.firsts[row]
+            seen = np.concatenate([seen, own]) if last == bucket[0] == bucket[-1] else own
+            last = bucket[-1]
+            begin, length = _runs(starts, rows, first)
+            row = rows[begin]
+            place = part.column("place").to_numpy()[row] + starts[begin] - words.firsts[row]
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(part.column(name).to_numpy()[row]) for name in ("id", "digest")), pa.array(place), pa.array(length)],
-                ["id", "digest", "place", "length"])
-
-
-def _removed_words(part: pa.RecordBatch, bitmap: np.ndarray, window: int, firsts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The words of each document, and which of them go: ``firsts`` lists its windows that occur nowhere earlier."""
-    words = split_words(part.column("text"))
-    starts, least = minimisers(words, hash_words(words), window)
-    marked = starts[_marked(least, bitmap)]
-    repeated = np.zeros(len(words.values) + window + 1, bool)
-    repeated[marked] = True
-    lists = pc.fill_null(firsts, pa.scalar([], firsts.type))
-    counts = lists.value_lengths().to_numpy()
-    flat = lists.flatten()
-    begin = np.repeat(words.firsts[:-1], counts) + flat.field("place").to_numpy()
-    repeated[spans(begin, flat.field("length").to_numpy())] = False
-    cover = np.flatnonzero(repeated)
-    change = np.bincount(cover, minlength=len(repeated)).astype(np.int64)
-    change[window:] -= change[:-window].copy()
-    return words, np.cumsum(change)[: len(words.values)] > 0
+                [*(pa.array(part.column(name).to_numpy()[row]) for name in ("id", "digest")), pa.array(place), pa.array(length),
+                 pa.array(first[begin])],
+                ["id", "digest", "place", "length", "first"])
+
+
+def _removed_words(documents: pa.Table, words: Words, judged: pa.Table, window: int) -> np.ndarray:
+    """Which words go: those in windows found before in their block, or ``judged`` to occur earlier in another."""
+    repeated = np.zeros(len(words.values) + window, bool)
+    repeated[: len(words.values)] = _flags(documents)
+    names = documents.select(["id", "digest"]).append_column("begin", pa.array(words.firsts[:-1]))
+    runs = names.join(judged.select(["id", "digest", "place", "length", "first"]), ["id", "digest"], join_type="inner")
+    begin, place, length, first = (runs.column(name).to_numpy() for name in ("begin", "place", "length", "first"))
+    # Copies of a row in several blocks were judged one by one: a window that is first in one of them is first in all.
+    for verdict in (False, True):
+        own = first == verdict
+        repeated[spans(begin[own] + place[own], length[own])] = not verdict
+    change = repeated.astype(np.int64)
+    change[window:] -= repeated[:-window]
+    return np.cumsum(change)[: len(words.values)] > 0
 
 
 def _texts_without(words: Words, removed: np.ndarray) -> tuple[np.ndarray, pa.Array]:
@@ -195,39 +229,33 @@ def _texts_without(words: Words, removed: np.ndarray) -> tuple[np.ndarray, pa.Ar
     return gone, pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), kept), " ")
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, frequent: int = FREQUENT) -> DataFrame:
     """Every document without the passages that occur earlier.
 
     Returns ``doc_id``, ``n_words``, ``n_removed``, ``text`` (the kept words
-    joined by single spaces). ``doc_id`` must be an integer column.
+    joined by single spaces). ``doc_id`` must be an integer column. Minimisers
+    at more than ``frequent`` places are spread over many buckets.
     """
     texts = documents.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("id"),
                              F.xxhash64("text").alias("digest"), "text")
-    repeated = documents.sparkSession.sparkContext.broadcast(repeated_minimisers(documents, window))
-
-    def pack(batches):
-        for batch in batches:
-            for part in slices(batch):
-                yield _super_kmers(part, repeated.value, window)
-
-    def finish(batches):
-        for batch in batches:
-            for part in slices(batch):
-                words, removed = _removed_words(part, repeated.value, window, part.column("firsts"))
-                gone, kept = _texts_without(words, removed)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(words.counts), pa.array(gone), kept],
-                    ["doc_id", "n_words", "n_removed", "text"])
-
-    firsts = (
-        map_batches(
-            map_batches(texts.select("id", "digest", "text"), pack,
-                        "minimiser long, id long, digest long, place long, packed string")
-            .repartition("minimiser")
-            .sortWithinPartitions("minimiser", "id", "digest", "place"),
-            lambda batches: _first_windows(batches, window), "id long, digest long, place long, length long")
-        .groupBy("id", "digest").agg(F.collect_list(F.struct("place", "length")).alias("firsts"))
-    )
+    blocks = write_and_read(map_batches(
+        texts, lambda batches: gather(batches, window),
+        f"block long, documents binary, minimisers {KEY_SCHEMA}, names {KEY_SCHEMA}"), "passages")
+    contents = blocks.select("block", "documents")
+
+    def finish(block: dict[str, pa.Table], judged: pa.Table) -> pa.Table:
+        words = split_words(block["documents"].column("text"))
+        gone, kept = _texts_without(words, _removed_words(block["documents"], words, judged, window))
+        return pa.table({"doc_id": block["documents"].column("doc_id"), "n_words": words.counts, "n_removed": gone, "text": kept})
+
+    judged = map_batches(
+        apply_to_blocks(contents, corpus_totals(blocks, "minimisers").where("total > 1"),
+                        lambda block, shared: _super_kmers(block["documents"], shared, window, frequent),
+                        "bucket long, id long, digest long, place long, packed string")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket", "id", "digest", "place"),
+        lambda batches: _judge_windows(batches, window), "id long, digest long, place long, length long, first boolean")
+    homes = blocks.select("block", F.inline("names")).toDF("block", "id", "digest").distinct()
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return map_batches(texts.join(firsts, ["id", "digest"], "left").select("doc_id", "text", "firsts"), finish,
-                       f"doc_id {kind}, n_words long, n_removed long, text string")
+    return apply_to_blocks(contents, judged.join(homes, ["id", "digest"]), finish,
+                           f"doc_id {kind}, n_words long, n_removed long, text string")
