@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import re
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -47,6 +49,26 @@ def test_scores_order_held_out_texts(spark, labelled, score, label):
     assert none == {0.5}
 
 
+def test_shared_counts_are_different_contexts_in_the_corpus(spark):
+    rng = random.Random(12)
+    rows = [(i, text) for i, text in enumerate([*(sentence(rng, 0, 40) for _ in range(60)), *ODD])]
+    sample = spark.createDataFrame(rows[:20], "doc_id long, text string")
+    vocabulary = toxicity.sample_vocabulary(sample)
+    known = {word for _, text in rows[:20] for word in text.lower().split()}
+    contexts = {word: set() for word in known}
+    for _, text in rows:
+        before = None
+        for word in re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower()):
+            contexts.get(word, set()).add(before)
+            before = word
+    got = toxicity.shared_backoff(frame(spark, rows), vocabulary)
+    places = {word: toxicity._placed_words(pa.array([word]), vocabulary)[2][0] for word in known}
+    total = sum(map(len, contexts.values())) + 0.5 * (len(known) + 1)
+    assert len(got) == len(known) + 1
+    assert {word: got[place] for word, place in places.items()} == pytest.approx(
+        {word: (len(own) + 0.5) / total for word, own in contexts.items()})
+
+
 def test_rules_keep_good_texts(spark, labelled):
     rows, labels = labelled
     got = {r["doc_id"]: r for r in quality_rules.judge_quality(frame(spark, rows), _labels(spark, labels[:400])).collect()}

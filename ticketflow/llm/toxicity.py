@@ -2,26 +2,28 @@
 
 Each model takes an absolute discount off its class's word counts and gives the
 freed probability to words in proportion to backoff counts that both classes
-share: in how many different contexts a word occurs anywhere in the corpus. (Their
-square root is used, so that the commonest words do not take all of it.) Rare
+share: in how many different contexts a word occurs anywhere in the corpus. Rare
 expressions are thereby judged alike by both models, and words that are typical
-of one class stand out. (Class models of word pairs were tried and rank held-out
-texts far worse: pairs are too rare in toxic text to tell the classes apart.)
+of one class stand out.
 
-A text's margin is the mean, over its different words, of the cubed difference
-of the two log-likelihoods. The mean makes long and short texts comparable; the
-cube lets a few clearly toxic words show in a long text of ordinary ones, whose
-small differences would otherwise drown them. A sigmoid fitted on rows kept
-apart turns margins into probabilities.
+Toxic texts are mostly made of ordinary words. Their likelihood therefore comes
+from the toxic model for a small share of the words and from the ordinary model
+for the others; chance differences between the two models on common words then
+hardly count. A text's margin is the difference of its toxic and its ordinary
+log-likelihood divided by its number of words, so that long and short texts are
+comparable. A sigmoid fitted on rows kept apart turns margins into probabilities.
 
 The class models are fitted on a bounded sample of labelled documents; the
-shared counts cover every document. Words are compared in lower case. NULL and
-empty texts get the score of the offset alone; without labels of both classes
-every score is the share of label 1 (0.5 without rows).
+shared counts cover every document. Words are compared in lower case; all words
+that the sample lacks have the same margin. NULL and empty texts get the score of
+the offset alone; without labels of both classes every score is the share of
+label 1 (0.5 without rows).
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,53 +32,78 @@ from pyspark.sql import functions as F
 
 from ticketflow.llm.batches import map_batches
 from ticketflow.llm.labelled import fit_sigmoid, in_fixed_order, labelled_sample, probability
-from ticketflow.llm.words import Words, distinct, hash_words, plain_strings, slices, split_words
+from ticketflow.llm.storage import materialize
+from ticketflow.llm.words import Words, distinct, hash_strings, plain_strings, slices, split_words
 
-# Words are hashed into this many slots, so that the models' size is fixed.
-SLOT_BITS = 21
-SIZE = 2**SLOT_BITS
 MAX_TRAINING_ROWS = 10_000
 
+# The share of a toxic text's words that the toxic model explains.
+TOXIC_SHARE = 0.01
+
+# A context is the word before, hashed to 28 bits. Pairs of word and context are packed into one number: the upper bits
+# of the context, which say where the pair is counted, then the word's place in the vocabulary, then the lower bits.
+UPPER_BITS, PLACE_BITS, LOWER_BITS = 10, 30, 18
+
 
-def _lower_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
+def _placed_words(texts: pa.Array, vocabulary: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words of the texts, their hashes, and their places in the sorted vocabulary (its length: not there)."""
     words = split_words(pc.utf8_lower(plain_strings(texts)))
-    return words, (hash_words(words) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    coded = words.values.dictionary_encode()
+    hashes = hash_strings(coded.dictionary)
+    places = np.searchsorted(vocabulary, hashes)
+    places[np.append(vocabulary, np.uint64(0))[places] != hashes] = len(vocabulary)
+    each = coded.indices.to_numpy()
+    return words, hashes[each], places[each]
 
 
-def different_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Row and slot of every different word of each text."""
-    words, slots = _lower_words(texts)
-    keys = distinct((words.rows << SLOT_BITS) | slots)
-    return keys >> SLOT_BITS, keys & (SIZE - 1)
+def sample_vocabulary(sample: DataFrame) -> np.ndarray:
+    """The hashes of all words of a bounded sample, in ascending order."""
+
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch):
+                hashes = _placed_words(part.column("text"), np.zeros(0, np.uint64))[1]
+                yield pa.RecordBatch.from_arrays([pa.array(distinct(hashes).view(np.int64))], ["word"])
+
+    return np.sort(map_batches(sample.select("text"), run, "word long").distinct().toArrow()["word"].to_numpy().view(np.uint64))
 
 
-def contexts_of(texts: pa.Array) -> np.ndarray:
-    """Every different pair of a word's slot (the upper bits) and the slot of the word before it."""
-    words, slots = _lower_words(texts)
-    before = np.concatenate([[SIZE], slots[:-1]])[: len(slots)]
-    before[words.firsts[:-1][words.counts > 0]] = SIZE
-    return distinct((slots << (SLOT_BITS + 1)) | before)
+def contexts_of(texts: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
+    """Every different pair of a vocabulary word and the word before it (or the text's start), in ascending order."""
+    words, hashes, places = _placed_words(texts, vocabulary)
+    before = np.concatenate([[np.uint64(0)], hashes[:-1]])[: len(hashes)]
+    before[words.firsts[:-1][words.counts > 0]] = 0
+    context = (before >> np.uint64(64 - UPPER_BITS - LOWER_BITS)).astype(np.int64)
+    pairs = ((context >> LOWER_BITS) << (PLACE_BITS + LOWER_BITS)) | (places << LOWER_BITS) | (context & (2**LOWER_BITS - 1))
+    return distinct(pairs[places < len(vocabulary)])
 
 
-def shared_backoff(documents: DataFrame) -> np.ndarray:
-    """Each word slot's share of the freed probability, from its different contexts in the corpus.
+def shared_backoff(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """Each vocabulary word's share of the freed probability, from its different contexts in the corpus.
 
-    Spark counts the different pairs of all documents; only the table of at
-    most ``2^SLOT_BITS`` counts reaches the driver.
+    A last entry stands for words outside the vocabulary. Pairs travel in lists, one
+    for each range of contexts, and Spark counts the different ones of all documents.
     """
+    known = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches):
         for batch in batches:
-            # Larger slices give denser sorted pairs, which compress better on their way.
             for part in slices(batch, size=6_000_000):
-                yield pa.RecordBatch.from_arrays([pa.array(contexts_of(part.column("text")))], ["pair"])
-
-    rows = map_batches(documents.select("text"), run, "pair long").distinct().groupBy(
-        F.shiftright("pair", SLOT_BITS + 1).cast("int").alias("slot")).count().toArrow()
-    counts = np.full(SIZE, 0.5)
-    counts[rows["slot"].to_numpy()] += rows["count"].to_numpy()
-    damped = np.sqrt(counts)
-    return damped / damped.sum()
+                pairs = contexts_of(part.column("text"), known.value)
+                ends = np.searchsorted(pairs >> (PLACE_BITS + LOWER_BITS), np.arange(2**UPPER_BITS + 1))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(2**UPPER_BITS, dtype=np.int32)),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pairs))], ["range", "pairs"])
+
+    place = F.shiftright("pair", LOWER_BITS).bitwiseAND(2**PLACE_BITS - 1)
+    rows = (
+        map_batches(documents.select("text"), run, "range int, pairs array<long>")
+        .repartition("range").select("range", F.explode("pairs").alias("pair")).distinct()
+        .groupBy(place.alias("place")).count().toArrow()
+    )
+    counts = np.full(len(vocabulary) + 1, 0.5)
+    counts[rows["place"].to_numpy()] += rows["count"].to_numpy()
+    return counts / counts.sum()
 
 
 def _discount(counts: np.ndarray) -> float:
@@ -86,50 +113,65 @@ def _discount(counts: np.ndarray) -> float:
 
 
 def log_probabilities(counts: np.ndarray, shared: np.ndarray) -> np.ndarray:
-    """The log-likelihood of each word slot under the model with these counts."""
+    """The log-likelihood of each word under the model with these counts."""
     off = _discount(counts)
     return np.log((np.maximum(counts - off, 0) + off * (counts > 0).sum() * shared) / max(counts.sum(), 1))
 
 
-def margins(texts: pa.Array, differences: np.ndarray) -> np.ndarray:
-    """``differences`` holds each word slot's toxic less its ordinary log-likelihood."""
-    rows, slots = different_words(texts)
-    count = np.bincount(rows, minlength=len(texts))
-    return np.bincount(rows, differences[slots].astype(float) ** 3, minlength=len(texts)) / np.maximum(count, 1)
+@dataclass
+class ToxicityModel:
+    """What the executors need to score texts."""
+
+    vocabulary: np.ndarray
+    differences: np.ndarray  # each word's log-likelihood in a toxic text less that in an ordinary one
+    slope: float = 0.0
+    offset: float = 0.0
+
+    def margins(self, texts: pa.Array) -> np.ndarray:
+        """The mean difference over all words of each text."""
+        words, _, places = _placed_words(texts, self.vocabulary)
+        return np.bincount(words.rows, self.differences[places], minlength=len(texts)) / np.maximum(words.counts, 1)
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        return probability(self.margins(texts), self.slope, self.offset)
 
 
-def fit(batches: list[pa.RecordBatch], shared: np.ndarray) -> tuple[np.ndarray, tuple[float, float]]:
-    """The models' difference by word slot, and the sigmoid's slope and offset, from ``text, label`` rows."""
+def fit(batches: list[pa.RecordBatch], vocabulary: np.ndarray, shared: np.ndarray) -> ToxicityModel:
+    """The model of ``text, label`` rows; every fifth row is kept apart for the sigmoid."""
+    size = len(vocabulary) + 1
     labels = np.concatenate([b.column("label").to_numpy() for b in batches] or [np.zeros(0, np.int64)])
     if len(labels) == 0 or labels.min() == labels.max():
         share = (labels.sum() + 1) / (len(labels) + 2)
-        return np.zeros(SIZE, "<f4"), (0.0, float(np.log(share / (1 - share))))
-    counts, apart = np.zeros((2, SIZE)), []
+        return ToxicityModel(vocabulary, np.zeros(size), 0.0, float(np.log(share / (1 - share))))
+    counts, apart = np.zeros((2, size)), []
     for batch in batches:
         checked = np.arange(batch.num_rows) % 5 == 0
         apart.append(batch.filter(pa.array(checked)))
-        rows, slots = different_words(batch.column("text"))
+        words, _, places = _placed_words(batch.column("text"), vocabulary)
         for label in (0, 1):
             use = ~checked & (batch.column("label").to_numpy() == label)
-            counts[label] += np.bincount(slots[use[rows]], minlength=SIZE)
+            counts[label] += np.bincount(places[use[words.rows]], minlength=size)
     ordinary, toxic = (log_probabilities(own, shared) for own in counts)
-    differences = (toxic - ordinary).astype("<f4")
-    found = np.concatenate([margins(b.column("text"), differences) for b in apart])
-    return differences, fit_sigmoid(found, np.concatenate([b.column("label").to_numpy() for b in apart]))
+    model = ToxicityModel(vocabulary, np.log(1 - TOXIC_SHARE + TOXIC_SHARE * np.exp(toxic - ordinary)))
+    found = np.concatenate([model.margins(b.column("text")) for b in apart])
+    model.slope, model.offset = fit_sigmoid(found, np.concatenate([b.column("label").to_numpy() for b in apart]))
+    return model
 
 
-def train(sample: DataFrame, shared: np.ndarray) -> tuple[np.ndarray, tuple[float, float]]:
+def train(sample: DataFrame, vocabulary: np.ndarray, shared: np.ndarray) -> ToxicityModel:
     """Fit both models on ``text, label`` rows, a bounded number of them, in one task."""
-    given = sample.sparkSession.sparkContext.broadcast(shared)
+    given = sample.sparkSession.sparkContext.broadcast((vocabulary, shared))
 
     def run(batches):
-        differences, scale = fit([part for batch in batches for part in slices(batch)], given.value)
+        model = fit([part for batch in batches for part in slices(batch)], *given.value)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([differences.tobytes()]), *(pa.array([float(x)]) for x in scale)], ["model", "slope", "offset"])
+            [pa.array([model.differences.tobytes()]), pa.array([model.slope]), pa.array([model.offset])],
+            ["differences", "slope", "offset"])
 
-    row = map_batches(in_fixed_order(sample), run,
-                      "model binary, slope double, offset double").first()
-    return (np.frombuffer(row["model"], "<f4"), (row["slope"], row["offset"])) if row else fit([], shared)
+    row = map_batches(in_fixed_order(sample), run, "differences binary, slope double, offset double").first()
+    if row is None:
+        return fit([], vocabulary, shared)
+    return ToxicityModel(vocabulary, np.frombuffer(row["differences"]), row["slope"], row["offset"])
 
 
 def score_toxicity(
@@ -144,15 +186,15 @@ def score_toxicity(
     ``usable`` says which label rows may be learned from; the class models use
     at most ``max_training_rows`` of them.
     """
-    sample = labelled_sample(documents, labels, label, max_training_rows, usable)
-    model = documents.sparkSession.sparkContext.broadcast(train(sample, shared_backoff(documents)))
+    sample = materialize(labelled_sample(documents, labels, label, max_training_rows, usable))
+    vocabulary = sample_vocabulary(sample)
+    model = documents.sparkSession.sparkContext.broadcast(train(sample, vocabulary, shared_backoff(documents, vocabulary)))
 
     def run(batches):
-        differences, scale = model.value
         for batch in batches:
             for part in slices(batch):
-                found = probability(margins(part.column("text"), differences), *scale)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found)], ["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(model.value.scores(part.column("text")))], ["doc_id", "score"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return map_batches(documents.select("doc_id", "text"), run, f"doc_id {kind}, score double")
