@@ -41,7 +41,7 @@ WINDOW = 20
 SEED_WORDS = 5
 
 # Documents are gathered in blocks of about this many bytes of text.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 3_000_000
 
 # A minimiser that stands at more places than this is too frequent for one bucket.
 FREQUENT = 10_000
