@@ -40,9 +40,8 @@ MAX_TRAINING_ROWS = 10_000
 # The share of a toxic text's words that the toxic model explains.
 TOXIC_SHARE = 0.01
 
-# A context is the word before, hashed to 28 bits. Pairs of word and context are packed into one number: the upper bits
-# of the context, which say where the pair is counted, then the word's place in the vocabulary, then the lower bits.
-UPPER_BITS, PLACE_BITS, LOWER_BITS = 10, 30, 18
+# Pairs of a vocabulary word and the word before it are counted in this many ranges of the hash of the word before.
+RANGE_BITS = 13
 
 
 def _placed_words(texts: pa.Array, vocabulary: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -68,38 +67,46 @@ def sample_vocabulary(sample: DataFrame) -> np.ndarray:
     return np.sort(map_batches(sample.select("text"), run, "word long").distinct().toArrow()["word"].to_numpy().view(np.uint64))
 
 
-def contexts_of(texts: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
-    """Every different pair of a vocabulary word and the word before it (or the text's start), in ascending order."""
+def contexts_of(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every different pair of a vocabulary word and the word before it (or the text's start), range by range.
+
+    Returns where each range starts (and the last one ends) and the pairs: 32 bits that hold
+    the word's place in the vocabulary and, below it, as many more bits of the other word's hash as fit.
+    """
     words, hashes, places = _placed_words(texts, vocabulary)
     before = np.concatenate([[np.uint64(0)], hashes[:-1]])[: len(hashes)]
     before[words.firsts[:-1][words.counts > 0]] = 0
-    context = (before >> np.uint64(64 - UPPER_BITS - LOWER_BITS)).astype(np.int64)
-    pairs = ((context >> LOWER_BITS) << (PLACE_BITS + LOWER_BITS)) | (places << LOWER_BITS) | (context & (2**LOWER_BITS - 1))
-    return distinct(pairs[places < len(vocabulary)])
+    lower = 32 - _place_bits(vocabulary)
+    context = (before >> np.uint64(64 - RANGE_BITS - lower)).astype(np.int64)
+    pairs = ((context >> lower) << 32) | (places << lower) | (context & (2**lower - 1))
+    pairs = distinct(pairs[places < len(vocabulary)])
+    return np.searchsorted(pairs, np.arange(2**RANGE_BITS + 1) << 32), pairs.astype(np.uint32).view(np.int32)
+
+
+def _place_bits(vocabulary: np.ndarray) -> int:
+    return max(len(vocabulary).bit_length(), 1)
 
 
 def shared_backoff(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     """Each vocabulary word's share of the freed probability, from its different contexts in the corpus.
 
     A last entry stands for words outside the vocabulary. Pairs travel in lists, one
-    for each range of contexts, and Spark counts the different ones of all documents.
+    for each range, and Spark counts the different ones of all documents.
     """
     known = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches):
         for batch in batches:
             for part in slices(batch, size=6_000_000):
-                pairs = contexts_of(part.column("text"), known.value)
-                ends = np.searchsorted(pairs >> (PLACE_BITS + LOWER_BITS), np.arange(2**UPPER_BITS + 1))
+                ends, pairs = contexts_of(part.column("text"), known.value)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(2**UPPER_BITS, dtype=np.int32)),
+                    [pa.array(np.arange(2**RANGE_BITS, dtype=np.int32)),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pairs))], ["range", "pairs"])
 
-    place = F.shiftright("pair", LOWER_BITS).bitwiseAND(2**PLACE_BITS - 1)
     rows = (
-        map_batches(documents.select("text"), run, "range int, pairs array<long>")
+        map_batches(documents.select("text"), run, "range int, pairs array<int>")
         .repartition("range").select("range", F.explode("pairs").alias("pair")).distinct()
-        .groupBy(place.alias("place")).count().toArrow()
+        .groupBy(F.shiftrightunsigned("pair", 32 - _place_bits(vocabulary)).alias("place")).count().toArrow()
     )
     counts = np.full(len(vocabulary) + 1, 0.5)
     counts[rows["place"].to_numpy()] += rows["count"].to_numpy()
