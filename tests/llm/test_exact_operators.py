@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 import re
 from collections import Counter
@@ -181,6 +182,36 @@ def test_token_counts_equal_a_search_of_all_segmentations(spark):
     assert counts[6] == (3000, 3000 * token_counts.count_sorted(["▁same"], table)[0])
 
 
+def test_learned_piece_scores_equal_counts_over_all_words(spark, passages):
+    letters = {letter for _, text in passages for letter in text or ""}
+    pieces = sorted({"▁", "▁ba", "▁co", "ra", "lo.", "▁bara", "same", "▁sa", "me", *letters} - {"x", " "})
+    given = want = {piece: -3.0 - 0.0137 * i for i, piece in enumerate(pieces)}
+
+    def best(word, scores):
+        """The score and the pieces of the best segmentation; of equal ones, that with the longest last piece."""
+        found = [(0.0, [])]
+        for end in range(1, len(word) + 1):
+            own = [(found[i][0] + scores[word[i:end]], i) for i in range(end) if word[i:end] in scores]
+            score, start = max(own, key=lambda x: (x[0], -x[1])) if own else (
+                found[-1][0] + token_counts.BYTE_SCORE * len(word[end - 1].encode()), end - 1)
+            found.append((score, [*found[start][1], word[start:end]]))
+        return found[-1][1]
+
+    words = Counter(word for _, text in passages for word in WORD.findall(text or "") if len(word) < 1000)
+    for _ in range(2):
+        used = Counter()
+        for word, amount in words.items():
+            for piece in best(token_counts.MARK + word, want):
+                used[piece] += amount
+        # The long words made of the letter x alone, which is no piece, use the word mark only.
+        used["▁"] += sum(len(word) >= 1000 for _, text in passages for word in WORD.findall(text or ""))
+        total = sum(used[piece] for piece in pieces) + len(pieces)
+        want = {piece: math.log((used[piece] + 1) / total) for piece in pieces}
+    got = token_counts.learn_scores(frame(spark, passages), given, rounds=2)
+    assert got == pytest.approx(want)
+    assert token_counts.learn_scores(frame(spark, []), given, rounds=1) == pytest.approx({p: -math.log(len(pieces)) for p in pieces})
+
+
 def test_document_statistics():
     rng = random.Random(8)
     texts = ["".join(rng.choice(["a ", "b", "é", "\n", " ", "|", "a b c d e ", "x y\n"]) for _ in range(rng.randint(0, 40)))

@@ -65,10 +65,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The number of words and of unigram tokens of each document."""
+    """The number of words and of unigram tokens of each document, with piece scores learned from all documents."""
+    documents = table(spark, folder, "documents")
     with open(tokenizer_file(PIECE_FILE), "rb") as model:
-        scores = token_counts.read_scores(model.read())
-    return token_counts.count_tokens(table(spark, folder, "documents"), scores)
+        scores = token_counts.learn_scores(documents, token_counts.read_scores(model.read()))
+    return token_counts.count_tokens(documents, scores)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

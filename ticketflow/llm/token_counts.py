@@ -7,10 +7,12 @@ and only the new end of each pre-token is computed. The best segmentation is the
 one with the highest total score of its pieces; the number of its tokens is
 stored where a pre-token ends, and documents sum the numbers of their words.
 
-Piece scores come from a sentencepiece vocabulary. One that stores ranks rather
-than probabilities (as BPE vocabularies do) is read by Zipf's law: the
-probability of a piece falls as one over its rank. Characters that no piece
-covers cost one token per UTF-8 byte. Among equally good segmentations the one
+Pieces come from a sentencepiece vocabulary. One that stores ranks rather than
+probabilities (as BPE vocabularies do) says nothing about how often a piece is
+used, so ``learn_scores`` finds that out from the corpus: it segments all words,
+counts the pieces used, and repeats this with the probabilities found. It starts
+from Zipf's law, by which a piece's probability falls as one over its rank.
+Characters that no piece covers cost one token per UTF-8 byte. Among equally good segmentations the one
 with the longest last piece counts.
 
 NULL and empty texts have no tokens.
@@ -19,14 +21,17 @@ NULL and empty texts have no tokens.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ticketflow.llm.batches import map_batches
+from ticketflow.llm.storage import materialize
 from ticketflow.llm.words import slices, split_words
 
 MARK = "▁"
@@ -34,6 +39,9 @@ MARK = "▁"
 # Added to the score of each byte of a character without a piece, so that bytes are the last resort.
 BYTE_SCORE = -30.0
 
+# How often all words are segmented to learn piece scores.
+ROUNDS = 3
+
 
 def read_scores(model: bytes) -> dict[str, float]:
     """Log-probabilities of the pieces of a serialised sentencepiece model."""
@@ -48,10 +56,13 @@ def read_scores(model: bytes) -> dict[str, float]:
     return {piece: -math.log(rank) - total for rank, piece in enumerate(by_rank, 1)}
 
 
-def count_sorted(pretokens: Iterable[str], scores: dict[str, float]) -> list[int]:
-    """The number of tokens of each pre-token; equal prefixes must follow one another, as sorting makes them."""
+def segment_sorted(pretokens: Iterable[str], scores: dict[str, float]) -> Iterator[tuple[int, list[int]]]:
+    """The number of tokens of each pre-token, and for each end within it where the last piece up to there begins.
+
+    Equal prefixes must follow one another, as sorting makes them. The list is reused: read it before going on.
+    """
     longest = max(map(len, scores), default=1)
-    best, tokens, before, out = [0.0], [0], "", []
+    best, tokens, begins, before = [0.0], [0], [0], ""
     find = scores.get
     for pretoken in pretokens:
         shared = 0
@@ -59,21 +70,69 @@ def count_sorted(pretokens: Iterable[str], scores: dict[str, float]) -> list[int
             if a != b:
                 break
             shared += 1
-        del best[shared + 1 :], tokens[shared + 1 :]
+        del best[shared + 1 :], tokens[shared + 1 :], begins[shared + 1 :]
         for end in range(shared + 1, len(pretoken) + 1):
-            top, count = -math.inf, 0
+            top, count, begin = -math.inf, 0, end - 1
             for start in range(max(end - longest, 0), end):
                 score = find(pretoken[start:end])
                 if score is not None and best[start] + score > top:
-                    top, count = best[start] + score, tokens[start] + 1
+                    top, count, begin = best[start] + score, tokens[start] + 1, start
             if count == 0:
                 size = len(pretoken[end - 1].encode())
                 top, count = best[end - 1] + size * BYTE_SCORE, tokens[end - 1] + size
             best.append(top)
             tokens.append(count)
-        out.append(tokens[-1])
+            begins.append(begin)
+        yield tokens[-1], begins
         before = pretoken
-    return out
+
+
+def count_sorted(pretokens: Iterable[str], scores: dict[str, float]) -> list[int]:
+    """The number of tokens of each pre-token."""
+    return [count for count, _ in segment_sorted(pretokens, scores)]
+
+
+def word_counts(documents: DataFrame) -> DataFrame:
+    """``word, amount``: how often each word occurs in the corpus."""
+
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch, size=6_000_000):
+                found = split_words(part.column("text")).values.value_counts()
+                yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "amount"])
+
+    return map_batches(documents.select("text"), run, "word string, amount long").groupBy("word").agg(F.sum("amount").alias("amount"))
+
+
+def learn_scores(documents: DataFrame, scores: dict[str, float], rounds: int = ROUNDS) -> dict[str, float]:
+    """Log-probabilities of the same pieces by how often the best segmentations of all words use them.
+
+    Each use counts as often as its word occurs, and every piece once more. Only
+    one number for each piece reaches the driver.
+    """
+    words = materialize(word_counts(documents).sortWithinPartitions("word"))
+    for _ in range(rounds):
+        given = documents.sparkSession.sparkContext.broadcast(scores)
+
+        def run(batches, given=given):
+            for batch in batches:
+                used = Counter()
+                pretokens = [MARK + word for word in batch.column("word").to_pylist()]
+                amounts = batch.column("amount").to_pylist()
+                for pretoken, amount, (_, begins) in zip(pretokens, amounts, segment_sorted(pretokens, given.value)):
+                    end = len(pretoken)
+                    while end:
+                        used[pretoken[begins[end] : end]] += amount
+                        end = begins[end]
+                pieces = [piece for piece in used if piece in given.value]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(pieces, pa.string()), pa.array([used[piece] for piece in pieces], pa.int64())], ["piece", "amount"])
+
+        found = map_batches(words, run, "piece string, amount long").groupBy("piece").agg(F.sum("amount").alias("amount")).toArrow()
+        used = dict(zip(found["piece"].to_pylist(), found["amount"].to_pylist()))
+        total = math.log(sum(used.values()) + len(scores))
+        scores = {piece: math.log(used.get(piece, 0) + 1) - total for piece in scores}
+    return scores
 
 
 def count_tokens(documents: DataFrame, scores: dict[str, float]) -> DataFrame:
