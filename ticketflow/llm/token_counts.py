@@ -39,6 +39,9 @@ MARK = "▁"
 # Added to the score of each byte of a character without a piece, so that bytes are the last resort.
 BYTE_SCORE = -30.0
 
+# Below the score of any segmentation.
+LOWEST = -1e300
+
 # How often all words are segmented to learn piece scores.
 ROUNDS = 3
 
@@ -56,14 +59,19 @@ def read_scores(model: bytes) -> dict[str, float]:
     return {piece: -math.log(rank) - total for rank, piece in enumerate(by_rank, 1)}
 
 
-def segment_sorted(pretokens: Iterable[str], scores: dict[str, float]) -> Iterator[tuple[int, list[int]]]:
+def piece_ends(scores: dict[str, float]) -> dict[str, float]:
+    """The pieces with their scores, and all other strings in which a piece ends with minus infinity."""
+    return {piece[start:]: -math.inf for piece in scores for start in range(1, len(piece))} | scores
+
+
+def segment_sorted(pretokens: Iterable[str], ends: dict[str, float]) -> Iterator[tuple[int, list[int]]]:
     """The number of tokens of each pre-token, and for each end within it where the last piece up to there begins.
 
-    Equal prefixes must follow one another, as sorting makes them. The list is reused: read it before going on.
+    ``ends`` comes from ``piece_ends``. Equal prefixes must follow one another, as sorting makes them.
+    The list is reused: read it before going on.
     """
-    longest = max(map(len, scores), default=1)
     best, tokens, begins, before = [0.0], [0], [0], ""
-    find = scores.get
+    find = ends.get
     for pretoken in pretokens:
         shared = 0
         for a, b in zip(before, pretoken):
@@ -72,10 +80,12 @@ def segment_sorted(pretokens: Iterable[str], scores: dict[str, float]) -> Iterat
             shared += 1
         del best[shared + 1 :], tokens[shared + 1 :], begins[shared + 1 :]
         for end in range(shared + 1, len(pretoken) + 1):
-            top, count, begin = -math.inf, 0, end - 1
-            for start in range(max(end - longest, 0), end):
+            top, count, begin = LOWEST, 0, end - 1
+            for start in range(end - 1, -1, -1):
                 score = find(pretoken[start:end])
-                if score is not None and best[start] + score > top:
+                if score is None:
+                    break
+                if best[start] + score >= top:
                     top, count, begin = best[start] + score, tokens[start] + 1, start
             if count == 0:
                 size = len(pretoken[end - 1].encode())
@@ -89,7 +99,7 @@ def segment_sorted(pretokens: Iterable[str], scores: dict[str, float]) -> Iterat
 
 def count_sorted(pretokens: Iterable[str], scores: dict[str, float]) -> list[int]:
     """The number of tokens of each pre-token."""
-    return [count for count, _ in segment_sorted(pretokens, scores)]
+    return [count for count, _ in segment_sorted(pretokens, piece_ends(scores))]
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
@@ -115,11 +125,12 @@ def learn_scores(documents: DataFrame, scores: dict[str, float], rounds: int = R
         given = documents.sparkSession.sparkContext.broadcast(scores)
 
         def run(batches, given=given):
+            ends = piece_ends(given.value)
             for batch in batches:
                 used = Counter()
                 pretokens = [MARK + word for word in batch.column("word").to_pylist()]
                 amounts = batch.column("amount").to_pylist()
-                for pretoken, amount, (_, begins) in zip(pretokens, amounts, segment_sorted(pretokens, given.value)):
+                for pretoken, amount, (_, begins) in zip(pretokens, amounts, segment_sorted(pretokens, ends)):
                     end = len(pretoken)
                     while end:
                         used[pretoken[begins[end] : end]] += amount
@@ -140,6 +151,7 @@ def count_tokens(documents: DataFrame, scores: dict[str, float]) -> DataFrame:
     given = documents.sparkSession.sparkContext.broadcast(scores)
 
     def run(batches):
+        ends = piece_ends(given.value)
         for batch in batches:
             for part in slices(batch, size=6_000_000):
                 words = split_words(part.column("text"))
@@ -147,7 +159,7 @@ def count_tokens(documents: DataFrame, scores: dict[str, float]) -> DataFrame:
                 pretokens = [MARK + word for word in coded.dictionary.to_pylist()]
                 order = sorted(range(len(pretokens)), key=pretokens.__getitem__)
                 counts = np.zeros(len(order), np.int64)
-                counts[order] = count_sorted([pretokens[i] for i in order], given.value)
+                counts[order] = [count for count, _ in segment_sorted((pretokens[i] for i in order), ends)]
                 upto = np.concatenate([[0], np.cumsum(counts[coded.indices.to_numpy()])])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(words.counts), pa.array(np.diff(upto[words.firsts]))],
