@@ -237,3 +237,37 @@ def test_stops_at_the_first_batch_with_failures_and_shows_the_status(spark, sf00
     want = {tuple(row) for row in bl.mark_processed(stored, t.results()).collect()}
     assert {tuple(row) for row in t.tickets().select("id", "status").collect()} == want
     assert sum(status == "processed" for _, status in want) > stored.where("status = 'processed'").count()
+
+
+def test_batches_grow_with_the_backlog(spark, scratch):
+    keys = spark.range(1, 200_001).selectExpr("id", "'zero_shot' as variant")
+    sizes = px.rank_work(spark, f"{scratch}/store", keys, None, "run").groupBy("batch").agg(
+        F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high")).orderBy("batch").collect()
+    assert [row["batch"] for row in sizes] == list(range(11))  # 40 of a fixed size
+    assert abs(sizes[0]["n"] - 5000) <= 1 and all(b["n"] <= 1.25 * a["n"] + 2 for a, b in zip(sizes, sizes[1:]))
+    assert all(a["high"] + 1 == b["low"] for a, b in zip(sizes, sizes[1:])) and sum(row["n"] for row in sizes) == 200_000
+
+
+def test_replies_of_a_batch_that_breaks_off_are_stored_and_scored(spark, sf0001, scratch):
+    store, log = _small_store(spark, sf0001, scratch), f"{scratch}/requests"
+    os.mkdir(log)
+    with pytest.raises(Exception):
+        px.run_experiment(spark, store, lambda: StopsTheTask(log), "groq", "m", parallelism=1)
+    t = Tables(spark, store)
+    answered = t.completions().where("body is not null").count()
+    assert t.completions().count() == 6 and t.results().count() == answered > 0
+    px.run_experiment(spark, store, lambda: LoggingModel(log), "groq", "m")
+    assert len(os.listdir(log)) == 80 + 6 - answered
+
+
+def test_replies_of_a_lost_process_are_taken_over(spark, sf0001, scratch, monkeypatch):
+    store, log = _small_store(spark, sf0001, scratch), f"{scratch}/requests"
+    os.mkdir(log)
+    with monkeypatch.context() as lost, pytest.raises(SystemExit):
+        lost.setattr(px, "store_noted_calls", lambda *_: sys.exit("made-up loss of the process"))
+        px.run_experiment(spark, store, lambda: StopsTheTask(log), "groq", "m", parallelism=1)
+    assert Tables(spark, store).completions().count() == 0
+    added = px.take_over_calls(spark, store)
+    calls = Tables(spark, store).completions()
+    assert calls.count() == 6 and added.count() == calls.where("body is not null").count() > 0
+    assert px.take_over_calls(spark, store).count() == 0 and calls.count() == 6

@@ -29,17 +29,29 @@ def expand_variants(tickets: DataFrame, templates: DataFrame, variant: str | Seq
     """One work row per ticket and selected variant, carrying that variant's template.
 
     Each ticket is exploded into the selected variant names (a narrow step),
-    then equi-joined to the selected templates. They are broadcast after a check
-    that there is exactly one for each selected variant, since a missing one
-    would lose work and a repeated one would pay for each prompt again.
+    then equi-joined to the selected templates.
+    """
+    return add_templates(ticket_variants(tickets, variant), templates, variant).select("id", "text", "variant", "template")
+
+
+def ticket_variants(tickets: DataFrame, variant: str | Sequence[str] = "both") -> DataFrame:
+    """``id, text, variant``: one row per ticket and selected variant."""
+    return tickets.select("id", "text", F.explode(F.array(*[F.lit(v) for v in selected_variants(variant)])).alias("variant"))
+
+
+def add_templates(work: DataFrame, templates: DataFrame, variant: str | Sequence[str] = "both") -> DataFrame:
+    """``work`` with the ``template`` of each row's variant.
+
+    The selected templates are broadcast after a check that there is exactly one for
+    each selected variant, since a missing one would lose work and a repeated one
+    would pay for each prompt again.
     """
     names = selected_variants(variant)
     chosen = templates.where(F.col("variant").isin(names)).select("variant", "template")
     found = sorted(row["variant"] for row in chosen.select("variant").take(len(names) + 1))
     if found != sorted(names):
         raise ValueError(f"Expected one prompt template for each of {sorted(names)}, found {found}.")
-    work = tickets.select("id", "text", F.explode(F.array(*[F.lit(v) for v in names])).alias("variant"))
-    return work.join(F.broadcast(chosen), "variant", "inner").select("id", "text", "variant", "template")
+    return work.join(F.broadcast(chosen), "variant", "inner")
 
 
 def render_prompts(work: DataFrame, slot: str = TICKET_SLOT) -> DataFrame:

@@ -22,13 +22,15 @@ import json
 import re
 import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import pandas as pd
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEMPERATURE = 0.1
@@ -115,6 +117,8 @@ def call_with_retries(
 class Journal:
     """The outcomes of one task's model calls, one JSON line each, kept for the case that the task is tried again.
 
+    A line holds the call's key, its outcome (``CALL_FIELDS``) and the labels that tell what was asked.
+
     Needs a file system that keeps what was flushed to an open file (local or
     mounted disks, HDFS). Files of earlier attempts are read, never changed.
     """
@@ -131,7 +135,7 @@ class Journal:
                     # A line that was cut off has no line end; its reply did not get through whole.
                     for line in lines.read().decode().split("\n")[:-1]:
                         key, *outcome = json.loads(line)
-                        self.outcomes[key] = outcome
+                        self.outcomes[key] = outcome[:len(CALL_FIELDS)]
         self.out = files.open_output_stream(f"{task}{uuid.uuid4().hex}")
 
     def note(self, key: int, outcome: list) -> None:
@@ -160,6 +164,7 @@ def classify(
     prompt_col: str = "prompt",
     journal: str | None = None,
     key_col: str = "call_id",
+    label_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Send each prompt to the model; add ``body, latency_ms, attempts, error, requested_at``.
 
@@ -170,7 +175,8 @@ def classify(
     ``parallelism`` partitions first (round-robin), which is also the number
     of concurrent callers. With ``journal``, a new folder for this call, rows need a
     unique integer ``key_col``, and a task that is tried again sends only the
-    prompts it has no outcome for.
+    prompts it has no outcome for. ``noted_calls`` reads the outcomes back with
+    the values of ``label_cols``.
     """
     import ticketflow
     from ticketflow.session import ship_packages
@@ -186,7 +192,8 @@ def classify(
         first = True
         for pdf in batches:
             outcomes = []
-            for key, prompt in zip(pdf[key_col] if notes else [None] * len(pdf), pdf[prompt_col]):
+            labels = zip(*(pdf[name] for name in label_cols)) if label_cols else repeat(())
+            for key, prompt, label in zip(pdf[key_col] if notes else repeat(None), pdf[prompt_col], labels):
                 if notes and int(key) in notes.outcomes:
                     outcomes.append(notes.outcomes[int(key)])
                     continue
@@ -196,7 +203,7 @@ def classify(
                 requested = pd.Timestamp.now(tz="UTC").isoformat()
                 outcomes.append([*call_with_retries(send, chat_request(model, prompt), settings), requested])
                 if notes:
-                    notes.note(int(key), outcomes[-1])
+                    notes.note(int(key), [*outcomes[-1], *(None if pd.isna(value) else str(value) for value in label)])
             out = dict(zip(("body", "latency_ms", "attempts", "error", "requested_at"), zip(*outcomes)))
             result = pdf.copy()
             for field in CALL_FIELDS:
@@ -209,3 +216,14 @@ def classify(
             notes.close()
 
     return prompts.mapInPandas(run, schema)
+
+
+def noted_calls(spark: SparkSession, journal: str, label_cols: Sequence[str] = (), key_col: str = "call_id") -> DataFrame:
+    """The calls noted in a ``journal`` folder of ``classify``, one row per key; labels are strings."""
+    # A line that was cut off is no whole array and reads as NULL.
+    line = F.from_json("value", "array<string>", {"mode": "PERMISSIVE"}).alias("line")
+    names = [key_col, *(f.name for f in CALL_FIELDS), *label_cols]
+    types = ["long", *(f.dataType for f in CALL_FIELDS), *["string"] * len(label_cols)]
+    whole = spark.read.text(journal).select(line).where(F.size("line") == len(names))
+    return whole.select(*[F.col("line")[i].cast(kind).alias(name) for i, (name, kind) in enumerate(zip(names, types))]
+                        ).dropDuplicates([key_col])

@@ -1,17 +1,21 @@
 """The resumable scoring job and its scheduled and draining forms.
 
 ``run_experiment`` works through the pending tickets of one ``(provider, model)``
-in batches, which it ranks once at the start. Each batch joins text and template to
-its keys, numbers the prompts and calls the model once per prompt; the raw responses
+in batches, which it ranks once at the start. Each batch joins the text to its keys,
+numbers them and calls the model once per rendered prompt; the raw responses
 are stored in ``completions`` before they are parsed, and the batch's results are
-appended to the log before the next batch starts. A run that breaks off keeps
-everything it has stored. A second run of a finished experiment finds no pending
+appended to the log before the next batch starts. Every commit has a fixed cost, so
+batches grow by a quarter each: a backlog of any size takes a few dozen commits. A run
+that breaks off keeps everything it has stored, and the replies of its open batch are
+stored from the journal of calls (``take_over_calls`` does it for a run whose process
+was lost). A second run of a finished experiment finds no pending
 work and makes no calls. Calls that fail stay out of the log and are tried once
 per run, so a later run retries them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +26,10 @@ from ticketflow.operators import backlog as bl
 from ticketflow.operators import completions as cp
 from ticketflow.operators import evaluation as ev
 from ticketflow.operators.barriers import materialize
-from ticketflow.operators.inference import CallSettings, Reply, classify
+from ticketflow.operators.inference import CallSettings, Reply, classify, noted_calls
 from ticketflow.operators.ordering import add_positions
 from ticketflow.plans.inputs import Tables
-from ticketflow.plans.results import append_results, store_processed
+from ticketflow.plans.results import append_results, merge_completions, store_processed
 from ticketflow.sources import tables as st
 
 ClientFactory = Callable[[], Callable[[dict, int], Reply]]
@@ -39,8 +43,12 @@ SCHEDULED_PROVIDERS = ("groq", "openai")
 SCHEDULED_VARIANTS = ("zero_shot", "few_shot", "both")
 
 
-# Prompts per variant between two commits.
+# Prompts per variant in a run's first commit, and how much larger each following one is.
 BATCH_SIZE = 5000
+BATCH_GROWTH = 1.25
+
+# What a noted reply must tell besides its outcome.
+CALL_LABELS = ("ticket_id", "provider", "model", "variant")
 
 
 def pending_keys(
@@ -94,10 +102,11 @@ class GrowingTable:
 
 
 def rank_work(
-    spark: SparkSession, store: str, keys: DataFrame, batch_size: int, run_id: str
+    spark: SparkSession, store: str, keys: DataFrame, batch_size: int | None, run_id: str
 ) -> DataFrame:
     """Deal the pending keys into batches of ``batch_size`` ids per variant, in ascending id, and store the list.
 
+    Without ``batch_size`` the first batch has ``BATCH_SIZE`` ids and each next one is ``BATCH_GROWTH`` times as large.
     ``scored`` holds the variants of the ticket that any model has scored before.
     The list is sorted by batch, so that reading one batch skips the others.
     """
@@ -105,44 +114,65 @@ def rank_work(
                            bucket=F.floor(F.col("id") / bl.ID_RANGE))
     log = Tables(spark, store).results().select(F.col("ticket_id").alias("id"), F.col("variant").alias("before"))
     scored = log.join(keys.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.collect_set("before").alias("scored"))
-    batch = F.floor((F.col("place") - 1) / batch_size).alias("batch")
-    listed = placed.join(scored, "id", "left").select("id", "variant", batch, "scored")
-    return st.append_to_store(listed.repartitionByRange("batch").sortWithinPartitions("batch", "id"), store, "work_lists", run_id)
+    before = F.col("place") - 1
+    batch = before / batch_size if batch_size else F.log1p(before * (BATCH_GROWTH - 1) / BATCH_SIZE) / math.log(BATCH_GROWTH)
+    listed = placed.join(scored, "id", "left").select("id", "variant", F.floor(batch).alias("batch"), "scored")
+    return st.append_to_store(listed.repartitionByRange("batch", "id").sortWithinPartitions("batch", "id"), store, "work_lists", run_id)
+
+
+def journal_folder(spark: SparkSession, store: str, load_id: str = "") -> str:
+    """Where the calls of load ``load_id`` are noted as they are answered."""
+    return f"{st.table_dir(spark, store, 'completions')}/_journal/{load_id}"
 
 
 def call_and_store(
-    prompts: DataFrame,
+    work: DataFrame,
+    templates: DataFrame,
     store: str,
     client_factory: ClientFactory,
     provider: str,
     model: str,
+    variant: str,
     settings: CallSettings,
     parallelism: int | None,
     load_id: str,
     first_id: int,
 ) -> DataFrame:
-    """Call the model once for every prompt and append the raw calls to ``completions``.
+    """Call the model once for every row of ``work`` (``id, text, variant``) and append the raw calls to ``completions``.
 
-    Prompts are numbered before the calls, because numbering reads its input
-    twice. Returns the stored calls of this load, read back from the store.
+    Rows are numbered before the calls, because numbering reads its input twice.
+    Prompts are many times longer than the texts, so they are rendered last, by the
+    tasks that send them. Returns the stored calls of this load, read back from the store.
     """
-    keyed = prompts.withColumn("_h", F.xxhash64("id", "variant"))
+    keyed = work.withColumn("_h", F.xxhash64("id", "variant"))
     numbered = materialize(add_positions(keyed, "_h", tie_cols=["id", "variant"], out="call_id", start=first_id).drop("_h"))
-    journal = f"{st.table_dir(prompts.sparkSession, store, 'completions')}/_journal/{load_id}"
-    calls = classify(numbered, client_factory, model, settings, parallelism, journal=journal)
-    rows = calls.select(
-        "call_id",
-        F.col("id").alias("ticket_id"),
-        F.lit(provider).alias("provider"),
-        F.lit(model).alias("model"),
-        "variant",
-        "body",
-        "latency_ms",
-        "attempts",
-        "error",
-        "requested_at",
-    )
-    return st.append_to_store(rows, store, "completions", load_id)
+    if parallelism:
+        numbered = numbered.repartition(int(parallelism))
+    prompts = bl.render_prompts(bl.add_templates(numbered, templates, variant))
+    prompts = prompts.select("call_id", F.col("id").alias("ticket_id"), F.lit(provider).alias("provider"),
+                             F.lit(model).alias("model"), "variant", "prompt")
+    calls = classify(prompts, client_factory, model, settings, label_cols=CALL_LABELS,
+                     journal=journal_folder(work.sparkSession, store, load_id))
+    return st.append_to_store(calls, store, "completions", load_id)
+
+
+def store_noted_calls(spark: SparkSession, store: str, load_id: str) -> DataFrame:
+    """Append the calls that were answered before load ``load_id`` broke off; return them."""
+    journal = journal_folder(spark, store, load_id)
+    if not st.path_exists(spark, journal):
+        return spark.createDataFrame([], schemas.COMPLETIONS)
+    calls = noted_calls(spark, journal, CALL_LABELS)
+    return st.append_to_store(calls.withColumn("ticket_id", F.col("ticket_id").cast("long")), store, "completions", load_id)
+
+
+def take_over_calls(spark: SparkSession, store: str, threshold: float = ev.DEFAULT_THRESHOLD) -> DataFrame:
+    """Store and score the replies that runs had received when their process was lost; return the results added.
+
+    Only for a store on which no run is at work: the open batch of a live run would be closed.
+    """
+    for load_id in sorted(set(st.names_in(spark, journal_folder(spark, store))) - st.loads_of(spark, store, "completions")):
+        store_noted_calls(spark, store, load_id)
+    return merge_completions(spark, store, threshold)
 
 
 def run_experiment(
@@ -158,20 +188,22 @@ def run_experiment(
     parallelism: int | None = None,
     tickets: DataFrame | None = None,
     on_error: str = "keep",
-    batch_size: int = BATCH_SIZE,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Score the pending tickets of one experiment; return the results added.
 
     The provider name is lower-cased. With ``tickets`` only those tickets are
     considered (the streaming form passes each micro-batch). ``limit`` bounds the
-    tickets per variant, ``batch_size`` how many of them are committed together.
+    tickets per variant, ``batch_size`` how many of them are committed together
+    (None: ``BATCH_SIZE`` at first, then a quarter more each time).
     The backlog is compared with the log and ranked once; each batch then reads its
     own range of tickets and what was stored since the run began.
 
     A failed call is stored with its error and its ticket stays pending
     (``on_error='keep'``). With ``on_error='fail'`` the run stores the first batch in
     which a call failed, sends nothing more and raises, so a dead service costs one
-    batch and nothing already paid for is lost.
+    batch and nothing already paid for is lost. When the calls break off altogether,
+    the replies received so far are stored and scored before the error is raised.
     """
     unknown = set(bl.selected_variants(variant)).difference(schemas.VARIANTS)
     if unknown:
@@ -185,21 +217,27 @@ def run_experiment(
     last = work.agg(F.max("batch")).first()[0]
     for number in range(0 if last is None else last + 1):
         load_id = f"{run_id}-{number}"
-        # At most batch_size rows per variant, without those that another run has scored in the meantime.
+        # The batch's rows, without those that another run has scored in the meantime.
         keys = bl.pending_work(work.where(F.col("batch") == number), log.since(), provider, model)
         ends = keys.agg(F.min("id").alias("low"), F.max("id").alias("high")).first()
         if ends["low"] is None:
             continue
         texts = source.where(F.col("id").between(ends["low"], ends["high"]))
-        prompts = materialize(_render(texts, t.templates(), keys.select("id", "variant"), variant))
-        calls = call_and_store(prompts, store, client_factory, provider, model, settings, parallelism, load_id,
-                               calls_made.next_id())
+        asked = bl.ticket_variants(texts, variant).join(keys.select("id", "variant"), ["id", "variant"], "left_semi")
+        broken = None
+        try:
+            calls = call_and_store(asked, t.templates(), store, client_factory, provider, model, variant, settings,
+                                   parallelism, load_id, calls_made.next_id())
+        except Exception as error:
+            calls, broken = store_noted_calls(spark, store, load_id), error
         new_rows = materialize(cp.score_completions(calls, log.since(), keys.select("id").distinct(), threshold))
         if not new_rows.isEmpty():
             append_results(spark, store, new_rows, load_id, log.next_id())
             before = keys.select(F.col("id").alias("ticket_id"), F.explode("scored").alias("variant"))
             since = log.since().join(keys.select(F.col("id").alias("ticket_id")), "ticket_id", "left_semi")
             store_processed(before.union(since.select("ticket_id", "variant")), store, load_id)
+        if broken:
+            raise broken
         failed = calls.where(F.col("error").isNotNull()).select("ticket_id", "variant", "error").take(5)
         if failed and on_error == "fail":
             raise ModelCallError(f"Stopped after batch {number + 1} of {last + 1}, in which calls failed: {failed}")
@@ -213,7 +251,7 @@ def drain_backlog(
     provider: str,
     model: str,
     variant: str = "both",
-    batch_size: int = BATCH_SIZE,
+    batch_size: int | None = None,
     threshold: float = ev.DEFAULT_THRESHOLD,
     settings: CallSettings | None = None,
     parallelism: int | None = None,
