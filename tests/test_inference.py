@@ -271,3 +271,32 @@ def test_replies_of_a_lost_process_are_taken_over(spark, sf0001, scratch, monkey
     calls = Tables(spark, store).completions()
     assert calls.count() == 6 and added.count() == calls.where("body is not null").count() > 0
     assert px.take_over_calls(spark, store).count() == 0 and calls.count() == 6
+
+
+def test_a_batch_is_compared_with_the_results_of_other_runs_only(spark, scratch):
+    def row(key):
+        return spark.range(key, key + 1).selectExpr("id", *(f"cast(null as {f.dataType.simpleString()}) as {f.name}"
+                                                            for f in st.schemas.TRIAGE_RESULTS.fields[1:]))
+
+    st.append_to_store(row(3), f"{scratch}/store", "triage_results", "before")
+    log = px.GrowingTable(spark, f"{scratch}/store", "triage_results", "id")
+    log.add("own", st.append_to_store(row(7), f"{scratch}/store", "triage_results", "own"))
+    assert log.by_others().count() == 0 and log.since().count() == 1 and log.next_id() == 8
+    st.append_to_store(row(9), f"{scratch}/store", "triage_results", "other")
+    assert [r["id"] for r in log.by_others().collect()] == [9] and log.next_id() == 10
+
+
+class NeverAnswers(LoggingModel):
+    """Made up for the test: fails every request."""
+
+    def __call__(self, request, timeout):
+        super().__call__(request, timeout)
+        return Reply(500)
+
+
+def test_a_repeated_ticket_is_in_one_batch(spark, sf0001, scratch):
+    store, log = _small_store(spark, sf0001, scratch), f"{scratch}/requests"
+    os.mkdir(log)
+    twice = Tables(spark, store).ticket_texts().orderBy("id").limit(1)
+    px.run_experiment(spark, store, lambda: NeverAnswers(log), "groq", "m", "zero_shot", tickets=twice.union(twice), batch_size=1)
+    assert len(os.listdir(log)) == 2

@@ -83,11 +83,15 @@ def _render(tickets: DataFrame, templates: DataFrame, keys: DataFrame, variant:
 
 
 class GrowingTable:
-    """A store table that a run adds to: read once as it was at the start, then only what came since."""
+    """A store table that a run adds to: read once as it was at the start, then only what came since.
+
+    No two batches of a run hold the same key, so a batch is compared with what other
+    runs have added, not with the run's own rows, which grow with every batch.
+    """
 
     def __init__(self, spark: SparkSession, store: str, name: str, id_column: str) -> None:
         self.spark, self.store, self.name, self.id_column = spark, store, name, id_column
-        self.known = st.loads_of(spark, store, name)
+        self.known, self.own = st.loads_of(spark, store, name), set()
         self.top = self._largest(st.read_table(spark, store, name))
 
     def _largest(self, rows: DataFrame) -> int:
@@ -97,8 +101,17 @@ class GrowingTable:
         """Rows added since the start, by this run or another."""
         return st.read_loads_since(self.spark, self.store, self.name, self.known)
 
+    def by_others(self) -> DataFrame:
+        """Rows that other runs have added since the start."""
+        return st.read_loads_since(self.spark, self.store, self.name, self.known | self.own)
+
+    def add(self, load_id: str, rows: DataFrame) -> None:
+        """Note that this run has stored ``rows`` as load ``load_id``."""
+        self.own.add(load_id)
+        self.top = max(self.top, self._largest(rows))
+
     def next_id(self) -> int:
-        return max(self.top, self._largest(self.since())) + 1
+        return max(self.top, self._largest(self.by_others())) + 1
 
 
 def rank_work(
@@ -110,7 +123,7 @@ def rank_work(
     ``scored`` holds the variants of the ticket that any model has scored before.
     The list is sorted by batch, so that reading one batch skips the others.
     """
-    placed = add_positions(materialize(keys), "id", group_cols=["variant"], out="place",
+    placed = add_positions(materialize(keys.distinct()), "id", group_cols=["variant"], out="place",
                            bucket=F.floor(F.col("id") / bl.ID_RANGE))
     log = Tables(spark, store).results().select(F.col("ticket_id").alias("id"), F.col("variant").alias("before"))
     scored = log.join(keys.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.collect_set("before").alias("scored"))
@@ -218,7 +231,7 @@ def run_experiment(
     for number in range(0 if last is None else last + 1):
         load_id = f"{run_id}-{number}"
         # The batch's rows, without those that another run has scored in the meantime.
-        keys = bl.pending_work(work.where(F.col("batch") == number), log.since(), provider, model)
+        keys = bl.pending_work(work.where(F.col("batch") == number), log.by_others(), provider, model)
         ends = keys.agg(F.min("id").alias("low"), F.max("id").alias("high")).first()
         if ends["low"] is None:
             continue
@@ -230,9 +243,10 @@ def run_experiment(
                                    parallelism, load_id, calls_made.next_id())
         except Exception as error:
             calls, broken = store_noted_calls(spark, store, load_id), error
-        new_rows = materialize(cp.score_completions(calls, log.since(), keys.select("id").distinct(), threshold))
+        calls_made.add(load_id, calls)
+        new_rows = materialize(cp.score_completions(calls, log.by_others(), keys.select("id").distinct(), threshold))
         if not new_rows.isEmpty():
-            append_results(spark, store, new_rows, load_id, log.next_id())
+            log.add(load_id, append_results(spark, store, new_rows, load_id, log.next_id()))
             before = keys.select(F.col("id").alias("ticket_id"), F.explode("scored").alias("variant"))
             since = log.since().join(keys.select(F.col("id").alias("ticket_id")), "ticket_id", "left_semi")
             store_processed(before.union(since.select("ticket_id", "variant")), store, load_id)
