@@ -6,6 +6,7 @@ import hashlib
 import json
 import os
 import sys
+import tracemalloc
 import uuid
 
 import pytest
@@ -225,6 +226,36 @@ def test_a_repeated_task_sends_no_prompt_twice(spark, scratch):
     assert {row["prompt"]: row["body"] for row in rows} == plain
 
 
+class WeighingModel:
+    """Answers its first request with the number of bytes that the worker's Python objects took up by then."""
+
+    def __init__(self):
+        tracemalloc.start()
+
+    def __call__(self, request, timeout):
+        held = tracemalloc.get_traced_memory()[0]
+        tracemalloc.stop()
+        return Reply(200, str(held))
+
+
+def test_a_task_holds_few_prompts_at_a_time(spark):
+    prompts = spark.range(4000).selectExpr("concat(id, repeat(' made-up prompt', 600)) as prompt").coalesce(1)
+    calls = classify(prompts, WeighingModel, "m")
+    held, answered = calls.agg(F.max(F.col("body").cast("long")), F.count("body")).first()
+    # The batch read from Spark has 36 MB; strings of all its prompts would double that.
+    assert answered == 4000 and 0 < held < 50_000_000
+
+
+def test_calls_keep_every_column_of_the_prompts(spark):
+    prompts = spark.range(1203).selectExpr(
+        "id", "if(id % 3 = 0, null, id + 9007199254740993) as big", "timestamp_micros(id) as at", "array(id, null) as list",
+        "cast(id as decimal(20, 3)) as amount", "if(id = 7, null, concat('p', id)) as prompt")
+    calls = classify(prompts, fake_factory, "m", parallelism=2)
+    assert sorted(calls.select(prompts.columns).collect(), key=lambda row: row["id"]) == prompts.collect()
+    assert calls.where("requested_at between now() - interval 1 hour and now() + interval 1 hour").count() == 1203
+    assert calls.where("(body is null) = (error is null) or attempts <> 1 or latency_ms < 0").count() == 0
+
+
 def test_stops_at_the_first_batch_with_failures_and_shows_the_status(spark, sf0001, scratch):
     store, log = _small_store(spark, sf0001, scratch), f"{scratch}/requests"
     os.mkdir(log)

@@ -14,6 +14,10 @@ Model calls are not idempotent and Spark may rerun a task. Callers should write
 the output once (see ``run_experiment``) and parse from the stored copy, and name
 a ``journal`` folder that all executors share: each reply is noted there as it
 comes in, and a task that is tried again takes over the replies it already has.
+
+A task hands its rows on in slices of ``SLICE_ROWS``. Prompts stay in Spark's Arrow
+batch; only those of one slice become Python strings, so a worker's memory depends
+on the size of a batch, not on the number of prompts.
 """
 
 from __future__ import annotations
@@ -24,9 +28,10 @@ import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 from itertools import repeat
 
-import pandas as pd
+import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEMPERATURE = 0.1
+SLICE_ROWS = 500
 
 
 @dataclass
@@ -153,6 +159,22 @@ CALL_FIELDS = [
     T.StructField("error", T.StringType()),
     T.StructField("requested_at", T.TimestampType()),
 ]
+CALL_TYPES = [pa.string(), pa.int64(), pa.int32(), pa.string(), pa.timestamp("us", "UTC")]
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, at most ``SLICE_ROWS`` at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
+def with_outcomes(rows: pa.RecordBatch, outcomes: list[list]) -> pa.RecordBatch:
+    """``rows`` with the columns of ``CALL_FIELDS``; an outcome's time of request is an ISO string."""
+    *values, requested = zip(*outcomes)
+    columns = [*values, [datetime.fromisoformat(moment) for moment in requested]]
+    added = [pa.array(column, kind) for column, kind in zip(columns, CALL_TYPES)]
+    return pa.RecordBatch.from_arrays([*rows.columns, *added], [*rows.schema.names, *(f.name for f in CALL_FIELDS)])
 
 
 def classify(
@@ -187,35 +209,30 @@ def classify(
     if parallelism:
         prompts = prompts.repartition(int(parallelism))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         send, notes = client_factory(), Journal(journal) if journal else None
         first = True
-        for pdf in batches:
+        for rows in slices(batches):
             outcomes = []
-            labels = zip(*(pdf[name] for name in label_cols)) if label_cols else repeat(())
-            for key, prompt, label in zip(pdf[key_col] if notes else repeat(None), pdf[prompt_col], labels):
+            labels = zip(*(rows[name].to_pylist() for name in label_cols)) if label_cols else repeat(())
+            keys = rows[key_col].to_pylist() if notes else repeat(None)
+            for key, prompt, label in zip(keys, rows[prompt_col].to_pylist(), labels):
                 if notes and int(key) in notes.outcomes:
                     outcomes.append(notes.outcomes[int(key)])
                     continue
                 if not first and settings.sleep_seconds > 0:
                     time.sleep(settings.sleep_seconds)
                 first = False
-                requested = pd.Timestamp.now(tz="UTC").isoformat()
+                requested = datetime.now(timezone.utc).isoformat()
                 outcomes.append([*call_with_retries(send, chat_request(model, prompt), settings), requested])
                 if notes:
-                    notes.note(int(key), [*outcomes[-1], *(None if pd.isna(value) else str(value) for value in label)])
-            out = dict(zip(("body", "latency_ms", "attempts", "error", "requested_at"), zip(*outcomes)))
-            result = pdf.copy()
-            for field in CALL_FIELDS:
-                result[field.name] = pd.Series(out.get(field.name, ()), index=pdf.index, dtype="object")
-            result["latency_ms"] = result["latency_ms"].astype("int64")
-            result["attempts"] = result["attempts"].astype("int32")
-            result["requested_at"] = pd.to_datetime(result["requested_at"], utc=True)
-            yield result
+                    notes.note(int(key), [*outcomes[-1], *(None if value is None or value != value else str(value)
+                                                           for value in label)])  # NaN is noted as NULL
+            yield with_outcomes(rows, outcomes)
         if notes:
             notes.close()
 
-    return prompts.mapInPandas(run, schema)
+    return prompts.mapInArrow(run, schema)
 
 
 def noted_calls(spark: SparkSession, journal: str, label_cols: Sequence[str] = (), key_col: str = "call_id") -> DataFrame:
